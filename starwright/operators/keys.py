@@ -4,57 +4,84 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A dimension projection of (lookup column, key) is broadcast to the fact
-# only below this many rows (about 50 MB of two narrow columns); above it
-# the lookup is a shuffled join, with AQE splitting skewed fact partitions.
+# only below this many rows (two narrow columns, well under 100 MB); above
+# it the lookup is a shuffled join, with AQE splitting skewed fact
+# partitions.
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def surrogate_key(
+def number_rows(
     df: DataFrame,
     order: Sequence[Column],
     name: str,
     num_partitions: int | None = None,
-) -> DataFrame:
-    """Number the rows 1..n densely in ``order``; adds column ``name`` (bigint)
-    in front.
+) -> tuple[DataFrame, int]:
+    """Number the rows 1..n densely in ``order``; returns the numbered frame
+    (column ``name``, bigint, in front) and n.
 
     A global ``row_number()`` window would move every row into a single
     partition. Instead the rows are range-partitioned on the order and
     sorted inside each partition; each partition's row count gives it an
-    offset (one small row per partition, broadcast), and a row's key is its
-    offset plus its position inside the partition. The ranged, sorted data
-    is checkpointed to the shared checkpoint folder once, so the counting
-    pass and the numbering pass see the same partitioning even when an
-    executor is lost and tasks are recomputed.
+    offset, and a row's key is its offset plus its position inside the
+    partition. Only one count per partition reaches the driver, so what
+    travels there is bounded by the partition count, never by the data.
+
+    The ranged, sorted data is checkpointed to the shared checkpoint folder
+    once, so the counting pass and the numbering pass see the same rows in
+    the same partitions even when an executor is lost and tasks rerun.
 
     ``order`` should make the order total (add tiebreak columns); rows
-    equal on all of ``order`` are numbered consecutively in an arbitrary
-    but stable order.
+    equal on all of ``order`` get consecutive keys in an arbitrary order.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(max(1, n), *order)
         .sortWithinPartitions(*order)
-        .withColumn("_sk_pid", F.spark_partition_id())
-        .withColumn("_sk_mid", F.monotonically_increasing_id())
-    )
-    ranged = ranged.checkpoint(eager=True)
-    counts = ranged.groupBy("_sk_pid").agg(F.count(F.lit(1)).alias("_sk_n"))
-    offsets = counts.select(
-        "_sk_pid",
-        (F.sum("_sk_n").over(Window.orderBy("_sk_pid")) - F.col("_sk_n")).alias("_sk_offset"),
+        .select(
+            F.spark_partition_id().alias("_sk_pid"),
+            F.monotonically_increasing_id().alias("_sk_mid"),
+            *[F.col(c) for c in df.columns],
+        )
+    ).checkpoint(eager=True)
+    counts = sorted(
+        (r["_sk_pid"], r["_sk_n"])
+        for r in ranged.groupBy("_sk_pid").agg(F.count(F.lit(1)).alias("_sk_n")).collect()
     )
+    offsets: dict[int, int] = {}
+    total = 0
+    for pid, cnt in counts:
+        offsets[pid] = total
+        total += cnt
+    if offsets:
+        offset = F.element_at(
+            F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))]),
+            F.col("_sk_pid"),
+        )
+    else:
+        offset = F.lit(0)
+    # monotonically_increasing_id puts the partition id in the upper bits
+    # and the row's position inside the partition in the lower 33 bits.
     local_pos = F.col("_sk_mid") - F.shiftleft(F.col("_sk_pid").cast("long"), 33)
-    keyed = ranged.join(F.broadcast(offsets), "_sk_pid").select(
-        (F.col("_sk_offset") + local_pos + F.lit(1)).cast("long").alias(name),
+    keyed = ranged.select(
+        (offset.cast("long") + local_pos + F.lit(1)).alias(name),
         *[F.col(c) for c in df.columns],
     )
-    return keyed
+    return keyed, total
+
+
+def surrogate_key(
+    df: DataFrame,
+    order: Sequence[Column],
+    name: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """``number_rows`` without the row count."""
+    return number_rows(df, order, name, num_partitions)[0]
 
 
 def lookup_key(
@@ -70,7 +97,8 @@ def lookup_key(
     Only the two needed dimension columns travel. Unmatched fact rows keep
     a null key; several matching dimension rows multiply the fact row. The
     dimension side is broadcast only when its row count ``dim_rows`` is
-    known and under ``BROADCAST_MAX_ROWS``.
+    known and under ``BROADCAST_MAX_ROWS``; otherwise both sides shuffle on
+    the key and adaptive execution splits a hot key's fact partition.
     """
     d = dim.select(F.col(dim_col).alias("_lk_on"), F.col(key).alias("_lk_key"))
     if dim_rows is not None and dim_rows <= BROADCAST_MAX_ROWS:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions import clean as C
-from starwright.operators.keys import lookup_key, surrogate_key
+from starwright.operators.keys import lookup_key, number_rows
 from starwright.plans import silver as S
 
 DIM_CUSTOMER_COLUMNS = [
@@ -50,15 +50,23 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
     )
 
 
-def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """Customer dimension numbered 1..n by customer id.
+def dim_customers_counted(
+    customers: DataFrame, demographics: DataFrame, locations: DataFrame
+) -> tuple[DataFrame, int]:
+    """Customer dimension numbered 1..n by customer id, and its row count.
 
     Rows sharing a customer id (ERP repeats) are numbered consecutively,
     ordered by their remaining columns so every build numbers them alike.
     """
     rows = customer_rows(customers, demographics, locations)
     order = [F.col(c).asc_nulls_first() for c in rows.columns]
-    return surrogate_key(rows, order, "customer_key").select(*DIM_CUSTOMER_COLUMNS)
+    keyed, n = number_rows(rows, order, "customer_key")
+    return keyed.select(*DIM_CUSTOMER_COLUMNS), n
+
+
+def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """Customer dimension numbered 1..n by customer id."""
+    return dim_customers_counted(customers, demographics, locations)[0]
 
 
 def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -80,13 +88,20 @@ def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Product dimension numbered 1..n by start date (nulls last), then id."""
+def dim_products_counted(products: DataFrame, categories: DataFrame) -> tuple[DataFrame, int]:
+    """Product dimension numbered 1..n by start date (nulls last), then id,
+    and its row count."""
     rows = product_rows(products, categories)
     order = [F.col("start_date").asc_nulls_last(), F.col("product_id").asc_nulls_last()] + [
         F.col(c).asc_nulls_first() for c in rows.columns if c not in ("start_date", "product_id")
     ]
-    return surrogate_key(rows, order, "product_key").select(*DIM_PRODUCT_COLUMNS)
+    keyed, n = number_rows(rows, order, "product_key")
+    return keyed.select(*DIM_PRODUCT_COLUMNS), n
+
+
+def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Product dimension numbered 1..n by start date (nulls last), then id."""
+    return dim_products_counted(products, categories)[0]
 
 
 def fact_sales(
@@ -117,11 +132,16 @@ def fact_sales(
 
 
 def build_gold(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The three gold relations from the silver relations (dimensions are
-    materialised by their surrogate-key step, the fact stays lazy)."""
-    dc = dim_customers(silver["stg_customers"], silver["stg_demographics"], silver["stg_locations"])
-    dp = dim_products(silver["stg_products"], silver["stg_categories"])
-    fs = fact_sales(silver["stg_sales"], dc, dp)
+    """The three gold relations from the silver relations.
+
+    The dimensions are materialised by their surrogate-key step, so the
+    fact, and every report joining fact and dimensions, sees the same keys.
+    The fact stays lazy; its lookups broadcast a dimension only when the
+    dimension's counted size allows it.
+    """
+    dc, nc = dim_customers_counted(silver["stg_customers"], silver["stg_demographics"], silver["stg_locations"])
+    dp, np_ = dim_products_counted(silver["stg_products"], silver["stg_categories"])
+    fs = fact_sales(silver["stg_sales"], dc, dp, customer_dim_rows=nc, product_dim_rows=np_)
     return {"dim_customers": dc, "dim_products": dp, "fact_sales": fs}
 
 

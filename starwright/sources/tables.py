@@ -6,14 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-RAW_TABLES = (
-    "crm_cust_info",
-    "crm_prd_info",
-    "crm_sales_details",
-    "erp_cust_az12",
-    "erp_loc_a101",
-    "erp_px_cat_g1v2",
-)
+from starwright.sources.schemas import BRONZE_SCHEMAS
+
+RAW_TABLES = tuple(BRONZE_SCHEMAS)
 
 
 def table_path(folder: str, name: str) -> str:
