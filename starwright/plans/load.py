@@ -322,3 +322,23 @@ def build_gold_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     from starwright.plans.star import build_silver_from
 
     return gold_build(spark, build_silver_from(spark, folder), warehouse_store(spark))
+
+
+# Reference SQL (DuckDB dialect): the load reports are row counts of the
+# relations each load writes.
+
+def _counts_sql(layer_sql: str, names, label: str, extra: str = "") -> str:
+    return layer_sql + " UNION ALL ".join(
+        f"SELECT '{n}' AS {label}, count(*) AS rows_written{extra} FROM {n}" for n in names
+    )
+
+
+SILVER_LOAD_SQL = _counts_sql(
+    f"WITH {G.SILVER_CTES}\n", list(S.SILVER_SQL), "relation", ", 'ok' AS status"
+)
+GOLD_BUILD_SQL = G.over_star(
+    " UNION ALL ".join(
+        f"SELECT '{n}' AS relation, count(*) AS rows_written, 'ok' AS status FROM {n}"
+        for n in ("dim_customers", "dim_products", "fact_sales")
+    )
+)
