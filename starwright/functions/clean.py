@@ -112,12 +112,20 @@ def parse_int_date(c) -> Column:
     """Integer ``yyyymmdd`` to a date.
 
     Null when the value is null, zero, not eight characters as decimal text
-    (a minus sign counts), or not a real calendar date. Never raises.
+    (a minus sign counts, so only 10000000..99999999 qualify), or not a real
+    calendar date (month 13, 30 February, day 00). Never raises.
+
+    Year, month and day are taken apart arithmetically and the day is
+    checked against the month's last day, which keeps the whole rule in
+    integer expressions instead of parsing text per row.
     """
-    c = _col(c)
-    text = c.cast("string")
-    ok = (c > 0) & (F.length(text) == 8)
-    return F.when(ok, F.try_to_date(text, "yyyyMMdd"))
+    v = _col(c)
+    year = (v / 10000).cast("int")
+    month = (v / 100).cast("int") % 100
+    day = v % 100
+    plausible = v.between(10000000, 99999999) & month.between(1, 12) & (day >= 1)
+    month_end = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(plausible, F.when(day <= month_end, F.make_date(year, month, day)))
 
 
 def int_date_is_malformed(c) -> Column:

@@ -1,30 +1,43 @@
 """Column profile of the raw extracts.
 
 One aggregate per table computes, for every column at once, the exact
-null count and a HyperLogLog++ estimate of its distinct non-null values,
-so each table is scanned once and only one small row per table leaves the
-executors. The estimate's relative standard deviation is 1%, which keeps
-it within 5% of the true count with overwhelming probability while using
-a few kilobytes of state per column and task.
+null count and a HyperLogLog estimate of its distinct non-null values
+(Apache DataSketches HLL, built into Spark as ``hll_sketch_agg``), so each
+table is scanned once and only one small row per table leaves the
+executors. With ``lgConfigK`` 14 the relative standard error is about
+0.8%, so the 5% tolerance sits six standard errors away, while the sketch
+stays a few kilobytes per column and task and merges across partitions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DateType, IntegerType, LongType, StringType
 
 from starwright.sources.tables import RAW_TABLES, read_table
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# log2 of the number of HLL buckets of the distinct-count sketch.
+SKETCH_LG_K = 14
 
 
-def profile_columns(table_name: str, df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def sketch_input(df: DataFrame, name: str) -> Column:
+    """The column in a type the HLL sketch accepts, one-to-one with its values."""
+    dtype = df.schema[name].dataType
+    c = F.col(name)
+    if isinstance(dtype, (IntegerType, LongType, StringType, BinaryType)):
+        return c
+    if isinstance(dtype, DateType):
+        return F.unix_date(c)
+    return c.cast("string")
+
+
+def profile_columns(table_name: str, df: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """table_name, column_name, rows, nulls, approx_distinct for each column."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(df.columns):
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{i}"))
-        aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"_d{i}"))
+        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(df, c), lg_k)).alias(f"_d{i}"))
     one = df.agg(*aggs)
     per_column = F.array(
         *[
