@@ -22,14 +22,23 @@ SKETCH_LG_K = 14
 
 
 def sketch_input(df: DataFrame, name: str) -> Column:
-    """The column in a type the HLL sketch accepts, one-to-one with its values."""
+    """The column in a type the HLL sketch accepts, one-to-one with its values.
+
+    The sketch skips empty strings and byte arrays, so text and binary
+    values get a one-character prefix: the empty string then counts as a
+    value like any other, and distinct values stay distinct.
+    """
     dtype = df.schema[name].dataType
     c = F.col(name)
-    if isinstance(dtype, (IntegerType, LongType, StringType, BinaryType)):
+    if isinstance(dtype, (IntegerType, LongType)):
         return c
     if isinstance(dtype, DateType):
         return F.unix_date(c)
-    return c.cast("string")
+    if isinstance(dtype, BinaryType):
+        return F.concat(F.lit(b"\x01"), c)
+    if not isinstance(dtype, StringType):
+        c = c.cast("string")
+    return F.concat(F.lit("\u0001"), c)
 
 
 def profile_columns(table_name: str, df: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
