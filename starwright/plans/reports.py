@@ -42,10 +42,19 @@ def _long_sum(c: str):
 # -- wide read -------------------------------------------------------------------
 
 
-def sales_wide(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def sales_wide(
+    fact: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    customer_rows: int | None = None,
+    product_rows: int | None = None,
+) -> DataFrame:
     """Every fact line with customer and product attributes attached."""
-    w = attach(fact, customers, "customer_key", ["customer_number", "country", "gender"])
-    w = attach(w, products, "product_key", ["product_number", "product_name", "category", "subcategory", "product_line"])
+    w = attach(fact, customers, "customer_key", ["customer_number", "country", "gender"], customer_rows)
+    w = attach(
+        w, products, "product_key",
+        ["product_number", "product_name", "category", "subcategory", "product_line"], product_rows,
+    )
     return w.select(
         *G.FACT_COLUMNS,
         "customer_number", "country", "gender",
@@ -56,7 +65,9 @@ def sales_wide(fact: DataFrame, customers: DataFrame, products: DataFrame) -> Da
 def gold_sales_wide(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact of one build with its dimension attributes attached."""
     s = build_star(spark, folder)
-    return sales_wide(s["fact_sales"], s["dim_customers"], s["dim_products"])
+    return sales_wide(
+        s["fact_sales"], s["dim_customers"], s["dim_products"], s.rows("dim_customers"), s.rows("dim_products")
+    )
 
 
 # -- per order / per customer / per product -------------------------------------------
@@ -271,10 +282,10 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     return segment_customers(build_star(spark, folder)["dim_customers"])
 
 
-def sales_by_line_and_year(fact: DataFrame, products: DataFrame) -> DataFrame:
+def sales_by_line_and_year(fact: DataFrame, products: DataFrame, product_rows: int | None = None) -> DataFrame:
     """Units and sales by product line and order year, with each line's
     share of its year's sales."""
-    f = attach(fact, products, "product_key", ["product_line"])
+    f = attach(fact, products, "product_key", ["product_line"], product_rows)
     g = f.groupBy("product_line", F.year("order_date").alias("order_year")).agg(
         F.count(F.lit(1)).alias("lines"),
         _long_sum("quantity").alias("quantity"),
@@ -290,12 +301,12 @@ def sales_by_line_and_year(fact: DataFrame, products: DataFrame) -> DataFrame:
 def sales_by_product_line_year(spark: SparkSession, folder: str) -> DataFrame:
     """Sales by product line and order year with yearly shares."""
     s = build_star(spark, folder)
-    return sales_by_line_and_year(s["fact_sales"], s["dim_products"])
+    return sales_by_line_and_year(s["fact_sales"], s["dim_products"], s.rows("dim_products"))
 
 
-def sales_by_country_and_year(fact: DataFrame, customers: DataFrame) -> DataFrame:
+def sales_by_country_and_year(fact: DataFrame, customers: DataFrame, customer_rows: int | None = None) -> DataFrame:
     """Lines, orders, units and sales by customer country and order year."""
-    f = attach(fact, customers, "customer_key", ["country"]).withColumn("order_year", F.year("order_date"))
+    f = attach(fact, customers, "customer_key", ["country"], customer_rows).withColumn("order_year", F.year("order_date"))
     per_order = f.groupBy("country", "order_year", "order_number").agg(
         F.count(F.lit(1)).alias("_lines"),
         F.sum(F.col("quantity").cast("long")).alias("_qty"),
@@ -312,12 +323,12 @@ def sales_by_country_and_year(fact: DataFrame, customers: DataFrame) -> DataFram
 def sales_by_country_year(spark: SparkSession, folder: str) -> DataFrame:
     """Sales by customer country and order year."""
     s = build_star(spark, folder)
-    return sales_by_country_and_year(s["fact_sales"], s["dim_customers"])
+    return sales_by_country_and_year(s["fact_sales"], s["dim_customers"], s.rows("dim_customers"))
 
 
-def sales_by_category_and_month(fact: DataFrame, products: DataFrame) -> DataFrame:
+def sales_by_category_and_month(fact: DataFrame, products: DataFrame, product_rows: int | None = None) -> DataFrame:
     """Lines, units and sales by product category and order month."""
-    f = attach(fact, products, "product_key", ["category"])
+    f = attach(fact, products, "product_key", ["category"], product_rows)
     return f.groupBy("category", F.trunc("order_date", "month").alias("order_month")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("quantity").cast("long")).alias("quantity"),
@@ -328,7 +339,7 @@ def sales_by_category_and_month(fact: DataFrame, products: DataFrame) -> DataFra
 def sales_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
     """Sales by product category and order month."""
     s = build_star(spark, folder)
-    return sales_by_category_and_month(s["fact_sales"], s["dim_products"])
+    return sales_by_category_and_month(s["fact_sales"], s["dim_products"], s.rows("dim_products"))
 
 
 # Reference SQL (DuckDB dialect), written over the star schema's CTEs.

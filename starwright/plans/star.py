@@ -23,9 +23,22 @@ class Relations(dict):
     """A dict of DataFrames whose missing entries are built on first access
     by the builder registered for them, then kept."""
 
-    def __init__(self, ready: dict[str, DataFrame], builders: dict[str, Callable[[], DataFrame]]):
+    def __init__(
+        self,
+        ready: dict[str, DataFrame],
+        builders: dict[str, Callable[[], DataFrame]],
+        row_counts: dict[str, int] | None = None,
+    ):
         super().__init__(ready)
         self._builders = builders
+        # row counts known without a scan (the dimensions count themselves
+        # while numbering); joins use them to decide on broadcasting
+        self.row_counts = row_counts if row_counts is not None else {}
+
+    def rows(self, name: str) -> int | None:
+        """Row count of a built relation when known, building it if needed."""
+        self[name]
+        return self.row_counts.get(name)
 
     def __missing__(self, name: str) -> DataFrame:
         if name not in self._builders:
@@ -70,7 +83,7 @@ def star_relations(silver: dict[str, DataFrame]) -> Relations:
             customer_dim_rows=counts.get("dim_customers"), product_dim_rows=counts.get("dim_products"),
         )
 
-    rel = Relations(silver, {"dim_customers": customers, "dim_products": products, "fact_sales": fact})
+    rel = Relations(silver, {"dim_customers": customers, "dim_products": products, "fact_sales": fact}, counts)
     return rel
 
 
