@@ -40,16 +40,16 @@ def dedup_latest(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 
 
 def next_start_end(
-    partition: Sequence[Column | str], start: str, tiebreak: Sequence[str]
+    partition: Sequence[Column | str], start: str, tiebreak: Sequence[str], null_starts_first: bool = False
 ) -> Column:
     """End of a validity interval: the next version's start minus one day.
 
-    Versions of one partition are ordered by ``start`` (nulls last) and then
-    by ``tiebreak``; the last version, and a version followed by a null
-    start, stay open (null end). Versions sharing a start date are adjacent,
-    so all but the last of them end the day before their own start.
+    Versions of one partition are ordered by ``start`` (nulls last, or
+    first with ``null_starts_first``) and then by ``tiebreak``; the last
+    version, and a version followed by a null start, stay open (null end).
+    Versions sharing a start date are adjacent, so all but the last of them
+    end the day before their own start.
     """
-    w = Window.partitionBy(*partition).orderBy(
-        F.col(start).asc_nulls_last(), *[F.col(t).asc_nulls_last() for t in tiebreak]
-    )
+    first = F.col(start).asc_nulls_first() if null_starts_first else F.col(start).asc_nulls_last()
+    w = Window.partitionBy(*partition).orderBy(first, *[F.col(t).asc_nulls_last() for t in tiebreak])
     return F.date_sub(F.lead(F.col(start)).over(w), 1)

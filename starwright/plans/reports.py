@@ -451,3 +451,71 @@ SELECT p.category, date_trunc('month', f.order_date)::DATE AS order_month, count
 FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
 GROUP BY 1, 2
 """)
+
+
+# -- cohorts -----------------------------------------------------------------------
+
+
+def cohort_retention(fact: DataFrame) -> DataFrame:
+    """Monthly customer cohorts and how many of them order again.
+
+    A customer key's cohort is the month of its first dated order. For
+    every cohort and every month offset from 0 (the cohort month) to the
+    last month with any order of that cohort: cohort_customers, the
+    customers active in that month (at least one dated fact line) and
+    their share of the cohort. Lines without a customer key or an order
+    date are left out. The work is two aggregates keyed by customer (the
+    per-customer months and the first month share a partitioning), then a
+    small aggregate per cohort and month.
+    """
+    months = (
+        fact.filter(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
+        .select("customer_key", F.trunc("order_date", "month").alias("order_month"))
+        .distinct()
+    )
+    first = months.groupBy("customer_key").agg(F.min("order_month").alias("cohort_month"))
+    active = months.join(first, "customer_key").select(
+        "cohort_month",
+        F.months_between("order_month", "cohort_month").cast("int").alias("month_offset"),
+        "customer_key",
+    )
+    per_cell = active.groupBy("cohort_month", "month_offset").agg(F.count(F.lit(1)).alias("active_customers"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    spine = per_cell.groupBy("cohort_month").agg(F.max("month_offset").alias("_last")).select(
+        "cohort_month", F.explode(F.sequence(F.lit(0), F.col("_last"))).alias("month_offset")
+    )
+    full = spine.join(per_cell, ["cohort_month", "month_offset"], "left").join(sizes, "cohort_month")
+    active_n = F.coalesce(F.col("active_customers"), F.lit(0).cast("long"))
+    return full.select(
+        "cohort_month", "month_offset", "cohort_customers", active_n.alias("active_customers"),
+        (active_n / F.col("cohort_customers")).cast("double").alias("retention"),
+    )
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cohort retention of the customers in the sales fact."""
+    return cohort_retention(build_star(spark, folder)["fact_sales"])
+
+
+CUSTOMER_COHORT_RETENTION_SQL = G.over_star("""
+SELECT * FROM (
+WITH m AS (
+  SELECT DISTINCT customer_key, date_trunc('month', order_date)::DATE AS order_month
+  FROM fact_sales WHERE customer_key IS NOT NULL AND order_date IS NOT NULL),
+f AS (SELECT customer_key, min(order_month) AS cohort_month FROM m GROUP BY customer_key),
+a AS (
+  SELECT f.cohort_month,
+    CAST((year(m.order_month) - year(f.cohort_month)) * 12 + month(m.order_month) - month(f.cohort_month) AS INTEGER)
+      AS month_offset,
+    count(*) AS active_customers
+  FROM m JOIN f USING (customer_key) GROUP BY 1, 2),
+s AS (SELECT cohort_month, count(*) AS cohort_customers FROM f GROUP BY 1),
+spine AS (
+  SELECT cohort_month, CAST(unnest(range(0, max(month_offset) + 1)) AS INTEGER) AS month_offset
+  FROM a GROUP BY cohort_month)
+SELECT spine.cohort_month, spine.month_offset, s.cohort_customers,
+  coalesce(a.active_customers, 0) AS active_customers,
+  coalesce(a.active_customers, 0) / s.cohort_customers AS retention
+FROM spine JOIN s USING (cohort_month)
+LEFT JOIN a ON a.cohort_month = spine.cohort_month AND a.month_offset = spine.month_offset)
+""")

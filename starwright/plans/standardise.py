@@ -15,11 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright.functions import clean as C
-from starwright.operators.history import dedup_latest
+from starwright.operators.history import next_start_end
 from starwright.operators.keys import number_rows
 from starwright.plans import silver as S
 from starwright.sources.tables import read_table
@@ -386,3 +386,61 @@ PRODUCT_SURROGATE_KEYS_SQL = (
     "SELECT prd_id, prd_start_dt, CAST(row_number() OVER (ORDER BY prd_start_dt ASC NULLS LAST, "
     "prd_id ASC NULLS LAST) AS BIGINT) AS product_key FROM iv WHERE valid_to IS NULL"
 )
+
+
+# -- customer record history --------------------------------------------------------
+
+
+def customer_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct CRM record of each customer id as a version with a
+    validity interval: a customer's records are ordered by create date (a
+    null date first, as the oldest), and each version is valid until the
+    day before the next one starts; the latest version is open. Shows how
+    names, marital status and gender of a customer changed over time,
+    which the silver layer collapses to the latest record.
+
+    Rows without a customer id are left out; exact repeats count once.
+    Versions sharing a create date are ordered by their cleaned values.
+    """
+    cust = read_table(spark, folder, "crm_cust_info").filter(F.col("cst_id").isNotNull())
+    cleaned = cust.select(
+        "cst_id",
+        "cst_key",
+        C.trim_blanks("cst_firstname").alias("first_name"),
+        C.trim_blanks("cst_lastname").alias("last_name"),
+        C.marital_status_label("cst_marital_status").alias("marital_status"),
+        C.customer_gender_label("cst_gndr").alias("gender"),
+        F.col("cst_create_date").alias("valid_from"),
+    ).distinct()
+    tiebreak = ["cst_key", "first_name", "last_name", "marital_status", "gender"]
+    ended = cleaned.withColumn(
+        "valid_to", next_start_end([F.col("cst_id")], "valid_from", tiebreak, null_starts_first=True)
+    )
+    w = Window.partitionBy("cst_id").orderBy(
+        F.col("valid_from").asc_nulls_first(), *[F.col(t).asc_nulls_last() for t in tiebreak]
+    )
+    return ended.select(
+        "cst_id", F.row_number().over(w).cast("int").alias("version"), "cst_key", "first_name", "last_name",
+        "marital_status", "gender", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"),
+    )
+
+
+CUSTOMER_NAME_HISTORY_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT cst_id, cst_key, trim(cst_firstname) AS first_name, trim(cst_lastname) AS last_name,
+    {MARITAL_STATUS_LABEL_SQL.format(c='cst_marital_status')} AS marital_status,
+    {CUSTOMER_GENDER_LABEL_SQL.format(c='cst_gndr')} AS gender,
+    cst_create_date AS valid_from
+  FROM crm_cust_info WHERE cst_id IS NOT NULL),
+o AS (
+  SELECT *,
+    CAST(row_number() OVER w AS INTEGER) AS version,
+    CAST(lead(valid_from) OVER w - 1 AS DATE) AS valid_to
+  FROM c
+  WINDOW w AS (PARTITION BY cst_id ORDER BY valid_from ASC NULLS FIRST, cst_key ASC NULLS LAST,
+               first_name ASC NULLS LAST, last_name ASC NULLS LAST, marital_status ASC NULLS LAST,
+               gender ASC NULLS LAST))
+SELECT cst_id, version, cst_key, first_name, last_name, marital_status, gender, valid_from, valid_to,
+       valid_to IS NULL AS is_current
+FROM o
+"""

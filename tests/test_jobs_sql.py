@@ -68,6 +68,8 @@ JOBS = [
     (checks.silver_check_script, checks.SILVER_CHECK_SCRIPT_SQL),
     (checks.gold_check_script, checks.GOLD_CHECK_SCRIPT_SQL),
     (checks.model_test_suite, checks.MODEL_TEST_SUITE_SQL),
+    (standardise.customer_name_history, standardise.CUSTOMER_NAME_HISTORY_SQL),
+    (reports.customer_cohort_retention, reports.CUSTOMER_COHORT_RETENTION_SQL),
 ]
 
 
