@@ -17,9 +17,11 @@ the committed one.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class TableStore:
@@ -51,19 +53,33 @@ class TableStore:
     def _commits(self, layer: str, name: str) -> list[int]:
         return sorted(int(n) for n in self._list_names(layer, name, "_commits") if n.isdigit())
 
-    def last_commit(self, layer: str, name: str) -> dict | None:
-        """Marker of the committed version (run_id, batch_id, rows, version), or None."""
-        commits = self._commits(layer, name)
-        if not commits:
-            return None
-        fs = self._fs()
-        stream = fs.open(self._path(layer, name, "_commits", f"{commits[-1]:08d}"))
+    def _read_marker(self, *parts: str) -> dict:
+        stream = self._fs().open(self._path(*parts))
         try:
             reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
             text = reader.readLine()
         finally:
             stream.close()
-        info = json.loads(text) if text else {}
+        return json.loads(text) if text else {}
+
+    def _create_marker(self, info: dict, *parts: str) -> bool:
+        """Create a marker file; False when it already exists."""
+        fs, p = self._fs(), self._path(*parts)
+        if fs.exists(p):
+            return False
+        out = fs.create(p, False)
+        try:
+            out.write(bytearray(json.dumps(info).encode("utf-8")))
+        finally:
+            out.close()
+        return True
+
+    def last_commit(self, layer: str, name: str) -> dict | None:
+        """Marker of the committed version (run_id, batch_id, rows, version), or None."""
+        commits = self._commits(layer, name)
+        if not commits:
+            return None
+        info = self._read_marker(layer, name, "_commits", f"{commits[-1]:08d}")
         info["version"] = commits[-1]
         return info
 
@@ -73,11 +89,8 @@ class TableStore:
         return max(seen, default=0) + 1
 
     def _commit(self, layer: str, name: str, version: int, info: dict) -> None:
-        out = self._fs().create(self._path(layer, name, "_commits", f"{version:08d}"), False)
-        try:
-            out.write(bytearray(json.dumps(info).encode("utf-8")))
-        finally:
-            out.close()
+        if not self._create_marker(info, layer, name, "_commits", f"{version:08d}"):
+            raise RuntimeError(f"{layer}.{name} version {version} was committed by another writer")
 
     # -- reading and writing --------------------------------------------------
     def exists(self, layer: str, name: str) -> bool:
@@ -127,3 +140,39 @@ class TableStore:
 
     def read_appended(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.location(layer, name)}/rows")
+
+    # -- relations made of parts ----------------------------------------------
+    # A part is written once per id (a streaming batch id, say): each attempt
+    # goes to its own folder and the marker ``_parts/<id>`` names the one that
+    # counts, so a replayed id is skipped and a half-written attempt is
+    # ignored. Nothing is deleted.
+
+    def part_ids(self, layer: str, name: str) -> list[int]:
+        return sorted(int(n) for n in self._list_names(layer, name, "_parts") if n.isdigit())
+
+    def write_part(self, df: DataFrame, layer: str, name: str, part_id: int) -> int:
+        """Write ``df`` as part ``part_id`` unless that part is committed;
+        returns the part's rows."""
+        marker = ("_parts", f"{part_id:012d}")
+        if self._fs().exists(self._path(layer, name, *marker)):
+            return int(self._read_marker(layer, name, *marker)["rows"])
+        folder = f"parts/{part_id:012d}-{uuid.uuid4().hex[:12]}"
+        obs = Observation(f"part_{layer}_{name}_{part_id}_{folder[-12:]}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
+            f"{self.location(layer, name)}/{folder}"
+        )
+        rows = int(obs.get["rows"])
+        if not self._create_marker({"folder": folder, "rows": rows}, layer, name, *marker):
+            return int(self._read_marker(layer, name, *marker)["rows"])
+        return rows
+
+    def read_parts(self, layer: str, name: str, schema: StructType, after: int = -1) -> DataFrame:
+        """The committed parts with an id above ``after``, as one DataFrame."""
+        paths = [
+            f"{self.location(layer, name)}/{self._read_marker(layer, name, '_parts', f'{i:012d}')['folder']}"
+            for i in self.part_ids(layer, name)
+            if i > after
+        ]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)

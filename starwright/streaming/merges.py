@@ -2,25 +2,31 @@
 
 Raw records arrive as files in a folder, read with Structured Streaming.
 
-* ``customers_latest_upsert`` merges each micro-batch into a table holding
-  the latest raw record per customer id; the cleansed customer table is
-  that state passed through the silver cleansing.
+* ``customers_latest_upsert`` keeps the latest raw record per customer
+  id; the cleansed customer table is that state passed through the silver
+  cleansing.
 * ``product_history_merge`` merges each micro-batch into a version history
   keyed by version id and re-derives the validity intervals of the product
   numbers the batch touched; untouched product numbers are carried over.
 * ``sales_stream_to_fact`` cleanses order lines and appends them, keyed
   against dimensions built before the stream starts, to the sales fact.
 
-The two merges write a new whole version of their state per micro-batch
-through ``TableStore.replace`` and record the batch id in its commit
-marker. Structured Streaming replays the last uncommitted batch with the
-same id after a restart; a merge that finds its batch id already committed
-does nothing, so every batch takes effect exactly once. The fact append
-uses the file sink, whose own metadata log gives exactly-once output.
-
-Merging is associative (latest record by a total order; a version id's
-newest arrival wins), so the final state does not depend on how the
-stream is cut into batches.
+Picking the latest record is associative (a maximum under a total
+order), so the customer state never has to be rewritten: each micro-batch
+writes only its own latest records as one part keyed by the batch id
+(``TableStore.write_part``), and readers take the latest over the parts
+after the last compaction and the compacted table. A batch costs what the
+batch holds, not what the table holds; ``compact_customers`` folds the
+parts into one table when readers should scan less.
+
+The product history is small (a few versions per product number) and is
+rewritten as a new whole version per micro-batch, with the batch id in the
+commit marker. Structured Streaming replays the last uncommitted batch
+with the same id after a restart; a part or version already committed for
+that id is not written again, so every batch takes effect exactly once.
+The fact append uses the file sink, whose own metadata log gives
+exactly-once output. No result depends on how the stream is cut into
+batches.
 """
 
 from __future__ import annotations
@@ -58,14 +64,30 @@ def _run(stream: DataFrame, sink, checkpoint: str) -> None:
 
 
 def merge_customer_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    """Merge one batch of raw customer records into the latest-record state."""
-    if _already_applied(store, CUSTOMER_STATE, batch_id):
-        return
+    """Record one batch of raw customer records: its latest record per
+    customer id becomes part ``batch_id`` of the customer state."""
     incoming = batch.filter(F.col("cst_id").isNotNull()).select(*CRM_CUST_INFO.fieldNames())
-    if store.exists(*CUSTOMER_STATE):
-        incoming = store.read(*CUSTOMER_STATE).unionByName(incoming)
-    latest = dedup_latest(incoming, ["cst_id"], "cst_create_date")
-    store.replace(latest, *CUSTOMER_STATE, batch_id=batch_id)
+    store.write_part(dedup_latest(incoming, ["cst_id"], "cst_create_date"), *CUSTOMER_STATE, batch_id)
+
+
+def latest_customers(store: TableStore) -> DataFrame:
+    """The latest raw record per customer id over the compacted table and
+    every part committed after it."""
+    base = store.last_commit(*CUSTOMER_STATE)
+    through = -1 if base is None else int(base["batch_id"])
+    records = store.read_parts(*CUSTOMER_STATE, CRM_CUST_INFO, after=through)
+    if base is not None:
+        records = store.read(*CUSTOMER_STATE).unionByName(records)
+    return dedup_latest(records, ["cst_id"], "cst_create_date")
+
+
+def compact_customers(store: TableStore) -> None:
+    """Fold the committed parts into a new compacted customer table."""
+    parts = store.part_ids(*CUSTOMER_STATE)
+    base = store.last_commit(*CUSTOMER_STATE)
+    if not parts or (base is not None and int(base["batch_id"]) >= parts[-1]):
+        return
+    store.replace(latest_customers(store), *CUSTOMER_STATE, batch_id=parts[-1])
 
 
 def cleansed_customers(latest: DataFrame) -> DataFrame:
@@ -88,7 +110,7 @@ def customers_latest_upsert(
     returns the cleansed customer table after the available files."""
     stream = spark.readStream.schema(CRM_CUST_INFO).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     _run(stream, lambda df, bid: merge_customer_batch(store, df, bid), checkpoint)
-    return cleansed_customers(store.read(*CUSTOMER_STATE))
+    return cleansed_customers(latest_customers(store))
 
 
 # -- products ----------------------------------------------------------------------

@@ -44,9 +44,26 @@ def test_customer_merge_reapplied_batch_changes_nothing(spark, small, tmp_path):
     raw = read_table(spark, small, "crm_cust_info")
     store = TableStore(spark, str(tmp_path / "wh"))
     M.merge_customer_batch(store, raw, 0)
-    first = store.last_commit(*M.CUSTOMER_STATE)
+    before = rows_of(M.latest_customers(store))
     M.merge_customer_batch(store, raw, 0)  # replay after a restart
-    assert store.last_commit(*M.CUSTOMER_STATE)["version"] == first["version"]
+    assert store.part_ids(*M.CUSTOMER_STATE) == [0]
+    assert rows_of(M.latest_customers(store)) == before
+
+
+def test_customer_compaction_keeps_the_result(spark, odd, tmp_path):
+    raw = read_table(spark, odd, "crm_cust_info").withColumn("_row", F.monotonically_increasing_id())
+    store = TableStore(spark, str(tmp_path / "wh"))
+    expected = rows_of(S.stg_customers(raw.drop("_row")))
+    cuts = raw.approxQuantile("_row", [0.3, 0.6], 0.0)
+    bounds = [float("-inf"), *cuts, float("inf")]
+    for i in range(3):
+        part = raw.filter((F.col("_row") > bounds[i]) & (F.col("_row") <= bounds[i + 1])).drop("_row")
+        M.merge_customer_batch(store, part, i)
+        if i == 1:
+            M.compact_customers(store)
+    assert rows_of(M.cleansed_customers(M.latest_customers(store))) == expected
+    M.compact_customers(store)
+    assert rows_of(M.cleansed_customers(M.latest_customers(store))) == expected
 
 
 def test_customer_stream_restart_resumes(spark, small, tmp_path):
