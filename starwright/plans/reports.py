@@ -464,23 +464,27 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
     last month with any order of that cohort: cohort_customers, the
     customers active in that month (at least one dated fact line) and
     their share of the cohort. Lines without a customer key or an order
-    date are left out. The work is two aggregates keyed by customer (the
-    per-customer months and the first month share a partitioning), then a
-    small aggregate per cohort and month.
+    date are left out. The distinct (customer, month) pairs are reduced
+    before the shuffle, the first month comes from a window per customer
+    over those pairs, and the rest are small aggregates per cohort and month.
     """
     months = (
         fact.filter(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
         .select("customer_key", F.trunc("order_date", "month").alias("order_month"))
         .distinct()
     )
-    first = months.groupBy("customer_key").agg(F.min("order_month").alias("cohort_month"))
-    active = months.join(first, "customer_key").select(
-        "cohort_month",
-        F.months_between("order_month", "cohort_month").cast("int").alias("month_offset"),
+    # after the distinct a customer has at most one row per calendar month,
+    # so the window per customer is small even for the busiest customer
+    first_month = F.min("order_month").over(Window.partitionBy("customer_key"))
+    active = months.select(
+        first_month.alias("cohort_month"),
+        F.months_between("order_month", first_month).cast("int").alias("month_offset"),
         "customer_key",
     )
     per_cell = active.groupBy("cohort_month", "month_offset").agg(F.count(F.lit(1)).alias("active_customers"))
-    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    sizes = active.filter(F.col("month_offset") == 0).groupBy("cohort_month").agg(
+        F.count(F.lit(1)).alias("cohort_customers")
+    )
     spine = per_cell.groupBy("cohort_month").agg(F.max("month_offset").alias("_last")).select(
         "cohort_month", F.explode(F.sequence(F.lit(0), F.col("_last"))).alias("month_offset")
     )

@@ -248,7 +248,7 @@ WITH ids AS (
   UNION ALL
   SELECT DISTINCT 'erp_loc_a101', cid, replace(cid, '-', '') FROM erp_loc_a101)
 SELECT source, raw_value, customer_number,
-       customer_number IN (SELECT cst_key FROM crm_cust_info WHERE cst_key IS NOT NULL) AS matched
+       coalesce(customer_number IN (SELECT cst_key FROM crm_cust_info WHERE cst_key IS NOT NULL), false) AS matched
 FROM ids
 """
 
