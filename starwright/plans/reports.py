@@ -501,6 +501,77 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return cohort_retention(build_star(spark, folder)["fact_sales"])
 
 
+
+# -- repeat purchases --------------------------------------------------------------
+
+# Bands of days between consecutive order days of a customer: label and the
+# first day of each band, in ascending order (the last band is open-ended).
+GAP_BANDS = [("1-30", 1), ("31-90", 31), ("91-180", 91), ("181-365", 181), ("366+", 366)]
+
+
+def _gap_band(days):
+    label = F.lit(GAP_BANDS[-1][0])
+    floor = F.lit(GAP_BANDS[-1][1])
+    for (name, start), (_, nxt) in reversed(list(zip(GAP_BANDS, GAP_BANDS[1:]))):
+        label = F.when(days < nxt, F.lit(name)).otherwise(label)
+        floor = F.when(days < nxt, F.lit(start)).otherwise(floor)
+    return label, floor
+
+
+def repeat_purchase_gaps(fact: DataFrame, customers: DataFrame, customer_rows: int | None = None) -> DataFrame:
+    """Days between consecutive order days of each customer, banded per country.
+
+    A customer's order days are the distinct dates of its dated fact lines;
+    each day after the first gives one gap, the days since the previous
+    order day. Gaps are grouped by the customer's country (null when the
+    customer key has no dimension row) and by band (GAP_BANDS): gaps,
+    customers with at least one gap in the band, average, shortest and
+    longest gap, and the band's share of the country's gaps.
+
+    The (customer, day) pairs are made distinct before the window, so the
+    window per customer holds at most one row per calendar day even for a
+    customer with a large share of all lines; the country is attached to
+    the gaps, not the lines, and the aggregates are partial before the
+    shuffle.
+    """
+    days = (
+        fact.filter(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
+        .select("customer_key", "order_date")
+        .distinct()
+    )
+    prev = F.lag("order_date").over(Window.partitionBy("customer_key").orderBy("order_date"))
+    gaps = (
+        days.select("customer_key", F.datediff("order_date", prev).alias("gap_days"))
+        .filter(F.col("gap_days").isNotNull())
+    )
+    label, floor = _gap_band(F.col("gap_days"))
+    banded = attach(gaps, customers, "customer_key", ["country"], customer_rows).select(
+        "country", label.alias("gap_band"), floor.alias("band_floor_days"), "customer_key", "gap_days"
+    )
+    per_customer = banded.groupBy("country", "gap_band", "band_floor_days", "customer_key").agg(
+        F.count(F.lit(1)).alias("_gaps"),
+        F.sum("gap_days").alias("_days"),
+        F.min("gap_days").alias("_min"),
+        F.max("gap_days").alias("_max"),
+    )
+    per_band = per_customer.groupBy("country", "gap_band", "band_floor_days").agg(
+        F.sum("_gaps").alias("gaps"),
+        F.count(F.lit(1)).alias("customers"),
+        (F.sum("_days") / F.sum("_gaps")).alias("avg_gap_days"),
+        F.min("_min").alias("min_gap_days"),
+        F.max("_max").alias("max_gap_days"),
+    )
+    # one row per country and band, so this window is at most five rows wide
+    country_gaps = F.sum("gaps").over(Window.partitionBy("country"))
+    return per_band.withColumn("share_of_country_gaps", (F.col("gaps") / country_gaps).cast("double"))
+
+
+def customer_repeat_purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Days between repeat purchases of customers, banded per country."""
+    s = build_star(spark, folder)
+    return repeat_purchase_gaps(s["fact_sales"], s["dim_customers"], s.rows("dim_customers"))
+
+
 CUSTOMER_COHORT_RETENTION_SQL = G.over_star("""
 SELECT * FROM (
 WITH m AS (
@@ -523,3 +594,26 @@ SELECT spine.cohort_month, spine.month_offset, s.cohort_customers,
 FROM spine JOIN s USING (cohort_month)
 LEFT JOIN a ON a.cohort_month = spine.cohort_month AND a.month_offset = spine.month_offset)
 """)
+
+CUSTOMER_REPEAT_PURCHASE_GAPS_SQL = G.over_star("""
+SELECT * FROM (
+WITH d AS (
+  SELECT DISTINCT customer_key, order_date FROM fact_sales
+  WHERE customer_key IS NOT NULL AND order_date IS NOT NULL),
+g AS (
+  SELECT customer_key,
+    datediff('day', lag(order_date) OVER (PARTITION BY customer_key ORDER BY order_date), order_date) AS gap_days
+  FROM d),
+b AS (
+  SELECT c.country, g.customer_key, g.gap_days,
+    CASE WHEN gap_days <= 30 THEN '1-30' WHEN gap_days <= 90 THEN '31-90' WHEN gap_days <= 180 THEN '91-180'
+         WHEN gap_days <= 365 THEN '181-365' ELSE '366+' END AS gap_band,
+    CASE WHEN gap_days <= 30 THEN 1 WHEN gap_days <= 90 THEN 31 WHEN gap_days <= 180 THEN 91
+         WHEN gap_days <= 365 THEN 181 ELSE 366 END AS band_floor_days
+  FROM g LEFT JOIN dim_customers c ON g.customer_key = c.customer_key
+  WHERE g.gap_days IS NOT NULL)
+SELECT country, gap_band, band_floor_days, count(*) AS gaps, count(DISTINCT customer_key) AS customers,
+  avg(gap_days) AS avg_gap_days, min(gap_days) AS min_gap_days, max(gap_days) AS max_gap_days,
+  count(*) / sum(count(*)) OVER (PARTITION BY country) AS share_of_country_gaps
+FROM b GROUP BY country, gap_band, band_floor_days)
+""")

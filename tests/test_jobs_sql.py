@@ -70,6 +70,7 @@ JOBS = [
     (checks.model_test_suite, checks.MODEL_TEST_SUITE_SQL),
     (standardise.customer_name_history, standardise.CUSTOMER_NAME_HISTORY_SQL),
     (reports.customer_cohort_retention, reports.CUSTOMER_COHORT_RETENTION_SQL),
+    (reports.customer_repeat_purchase_gaps, reports.CUSTOMER_REPEAT_PURCHASE_GAPS_SQL),
 ]
 
 
