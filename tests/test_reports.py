@@ -73,3 +73,15 @@ def test_repeat_purchase_gaps_matches_brute_force(spark):
     }
     assert rows == _brute_gaps(fact, customers)
     assert got.count() == len(rows)
+
+
+def test_gap_bands_on_every_edge(spark):
+    from pyspark.sql import functions as F
+
+    edges = [1, 30, 31, 90, 91, 180, 181, 365, 366, 5000]
+    label, floor = reports._gap_band(F.col("d"))
+    got = {r.d: (r.gap_band, r.floor) for r in spark.createDataFrame([(d,) for d in edges], "d int")
+           .select("d", label.alias("gap_band"), floor.alias("floor")).collect()}
+    assert got == {d: _band(d) for d in edges}
+    assert got[30] == ("1-30", 1) and got[31] == ("31-90", 31) and got[365] == ("181-365", 181)
+    assert got[366] == ("366+", 366)
