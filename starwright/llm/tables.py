@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwright.session import scratch_path
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of ``folder``, stored as ``<name>.parquet``."""
@@ -16,8 +18,15 @@ def keep(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
 
     Cuts the lineage: later steps read files that every executor sees and
-    that outlive any of them.
+    that outlive any of them. The shuffle files behind the write are not
+    needed any more, so Spark is told to drop them at once.
     """
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    before = spark.conf.get(_DROP_SHUFFLE_FILES, "false")
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+    return spark.read.schema(df.schema).parquet(path)

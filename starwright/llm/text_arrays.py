@@ -32,7 +32,7 @@ def slices(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch,
     """Cut a batch into runs of whole rows of about ``SLICE_BYTES`` of text:
     (rows, bytes, offsets). A null text counts as empty; a text longer than
     the target makes a slice of its own and is never cut."""
-    texts = pc.fill_null(batch.column(column), "").cast(pa.large_binary())
+    texts = pc.fill_null(batch.column(column).cast(pa.large_binary()), b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
