@@ -3,11 +3,48 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from . import byte_bpe
 from .jaccard_join import similar_components
+from .repeated_spans import remove_repeated_spans
+from .retrieval_packing import pack
+from .sharding import balanced_shards
 from .tables import read_table
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by similar 4-word shingles (Jaccard of 0.85 or more)."""
     return similar_components(read_table(spark, folder, "documents"), n=4, similarity=85)
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the bytes that
+    they decode to, to compare tokenised corpora without moving them."""
+    out = byte_bpe.decode(byte_bpe.encode(read_table(spark, folder, "documents")))
+    return out.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def repeated_span_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What the removal of 50-byte strings held by earlier documents takes
+    from every document, with a digest of what is left."""
+    out = remove_repeated_spans(read_table(spark, folder, "documents"), length=50)
+    return out.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents dealt into 16 contiguous shards of nearly equal bytes."""
+    out = balanced_shards(read_table(spark, folder, "documents"), shards=16)
+    return out.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The pieces of all documents in sequences of 4096 tokens, with a
+    checksum of each piece's ids."""
+    out = pack(read_table(spark, folder, "documents"), window=4096)
+    return out.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
