@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from . import byte_bpe
 from .jaccard_join import similar_components
+from .quality_rules import judge_quality
 from .repeated_spans import remove_repeated_spans
 from .retrieval_packing import pack
 from .sharding import balanced_shards
@@ -48,3 +49,9 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     checksum of each piece's ids."""
     out = pack(read_table(spark, folder, "documents"), window=4096)
     return out.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text measures of every document and whether the quality rules keep it."""
+    out = judge_quality(read_table(spark, folder, "documents"))
+    return out.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
