@@ -238,3 +238,11 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     return out.join(smallest, "component", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("id")).alias("component_id")
     )
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, similarity: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of similar ones, the one with
+    the smallest id. Rows that repeat an id go or stay together; rows without
+    an id stay."""
+    groups = similar_components(docs, id_col, text_col, n, similarity)
+    return docs.join(groups.where(F.col("component_id") < F.col(id_col)).select(id_col), id_col, "left_anti").select(*docs.columns)

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from . import byte_bpe
 from .jaccard_join import similar_components
+from .main_text import extract_main_text
+from .quality_model import learns, score_quality, train
 from .quality_rules import judge_quality
 from .repeated_spans import remove_repeated_spans
 from .retrieval_packing import pack
 from .sharding import balanced_shards
+from .spot_signatures import fingerprints
 from .tables import read_table
 
 
@@ -55,3 +58,23 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text measures of every document and whether the quality rules keep it."""
     out = judge_quality(read_table(spark, folder, "documents"))
     return out.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A learned quality score of every document. A fifth of the labelled
+    documents is held out of the learning, to measure it."""
+    docs = read_table(spark, folder, "documents")
+    out = score_quality(docs.select("doc_id", "text"), train(docs, read_table(spark, folder, "labels")))
+    return out.select("row.doc_id", "score").select("doc_id", (~learns("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Spot-signature fingerprints of all documents, with their likeness to an
+    edited copy and to the next document, to see how well they tell both apart."""
+    return fingerprints(read_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    out = extract_main_text(read_table(spark, folder, "pages"))
+    return out.select("row.page_id", "row.url", "text", F.char_length("text").cast("long").alias("n_chars"))

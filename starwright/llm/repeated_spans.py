@@ -10,12 +10,11 @@ compared only where the text around two equal samples differs.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .tables import keep
@@ -180,7 +179,7 @@ def _open_strings(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(emit, "string long, doc long")
 
 
-def _cut(docs: DataFrame, length: int) -> DataFrame:
+def _cut(docs: DataFrame, length: int, whole_characters: bool) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in slices(batch, "text"):
@@ -194,6 +193,9 @@ def _cut(docs: DataFrame, length: int) -> DataFrame:
                 np.add.at(change, starts, 1)
                 np.add.at(change, ends, -1)
                 gone = np.cumsum(change)[:-1] > 0
+                if whole_characters and len(data):
+                    at = np.flatnonzero((data & 0xC0) != 0x80)
+                    gone = np.repeat(np.logical_or.reduceat(gone, at), np.diff(np.append(at, len(data))))
                 edge = gone & ~np.append(False, gone[:-1])[: len(gone)]
                 edge[offsets[:-1][offsets[:-1] < len(data)]] |= gone[offsets[:-1][offsets[:-1] < len(data)]]
                 at = np.flatnonzero(edge)
@@ -209,15 +211,32 @@ def _cut(docs: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         rows.column("id"),
+                        rows.column("row"),
                         pa.array(np.diff(offsets)),
                         pa.array(np.diff(total[offsets])),
                         pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n_spans)), pa.int32()), spans),
                         kept.cast(pa.binary()),
                     ],
-                    ["id", "n_bytes", "n_removed", "spans", "kept"],
+                    ["id", "row", "n_bytes", "n_removed", "spans", "kept"],
                 )
 
-    return docs.mapInArrow(cut, "id long, n_bytes long, n_removed long, spans array<struct<start:long,end:long>>, kept binary")
+    row = docs.schema["row"].dataType.simpleString()
+    return docs.mapInArrow(cut, f"id long, row {row}, n_bytes long, n_removed long, spans array<struct<start:long,end:long>>, kept binary")
+
+
+def find_repeated_spans(docs: DataFrame, id_col: str, text_col: str, length: int, row: Column, whole_characters: bool) -> DataFrame:
+    """(id, row, n_bytes, n_removed, spans, kept); see ``remove_repeated_spans``."""
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), row.alias("row"))
+    named = docs.where("id is not null").select("id", "text")
+    verdicts = keep(_judged(_samples(named, length)), "repeats")
+    lists = verdicts.groupBy(F.col("doc").alias("id")).agg(
+        F.collect_set(F.when(~F.col("open"), F.col("run"))).alias("runs"), F.collect_set(F.when(F.col("open"), F.col("run"))).alias("open_runs")
+    )
+    open_docs = named.join(lists.where(F.size("open_runs") > 0).select("id", "open_runs"), "id")
+    strings = keep(_open_strings(open_docs, length).distinct(), "open-strings")
+    least = strings.groupBy("string").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least < most").select("string", "least")
+    repeated = strings.join(least, "string").where("doc > least").groupBy(F.col("doc").alias("id")).agg(F.collect_list("string").alias("strings"))
+    return _cut(docs.join(lists.join(repeated, "id", "left"), "id", "left"), length, whole_characters)
 
 
 def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
@@ -233,20 +252,13 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     holds. Rows without an id cannot be ordered and stay whole. Other columns
     are not read; an empty table gives an empty result.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    named = docs.where("id is not null")
-    verdicts = keep(_judged(_samples(named, length)), "repeats")
-    lists = verdicts.groupBy(F.col("doc").alias("id")).agg(
-        F.collect_set(F.when(~F.col("open"), F.col("run"))).alias("runs"), F.collect_set(F.when(F.col("open"), F.col("run"))).alias("open_runs")
-    )
-    open_docs = named.join(lists.where(F.size("open_runs") > 0).select("id", "open_runs"), "id")
-    strings = keep(_open_strings(open_docs, length).distinct(), "open-strings")
-    least = strings.groupBy("string").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least < most").select("string", "least")
-    repeated = strings.join(least, "string").where("doc > least").groupBy(F.col("doc").alias("id")).agg(F.collect_list("string").alias("strings"))
-    found = lists.join(repeated, "id", "left")
-    return _cut(docs.join(found, "id", "left"), length).withColumnRenamed("id", id_col)
+    found = find_repeated_spans(docs, id_col, text_col, length, F.struct(F.lit(True).alias("none")), False)
+    return found.drop("row").withColumnRenamed("id", id_col)
 
 
-def with_kept_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
-    """``docs`` with the repeated spans cut out of the text."""
-    raise NotImplementedError
+def without_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
+    """``docs`` with the repeated spans cut out of the texts, and with them
+    any character that they cover in part. All columns stay as they are."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
+    found = find_repeated_spans(docs, id_col, text_col, length, F.struct(*others), True)
+    return found.select(*[F.col("kept").cast("string").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
