@@ -25,6 +25,9 @@ from .text_arrays import LOWER_ASCII, mix, prefix_hash, runs, slices, window_has
 _HASH_BITS = 50
 _HASH_MASK = np.uint64((1 << _HASH_BITS) - 1)
 OVERLAP_FRAGMENTS = 8
+# Members of a key that the others are compared with, by round; the last round compares all.
+LEADERS = (1, 4, 16)
+BLOCK_SETS = 256
 
 
 def ngram_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,7 +98,7 @@ def _ranked_segments(items, sizes, who, groups, differ, similarity, attempt: int
     if not len(who):
         return []
     largest = (2 << groups) - 1
-    cuts = (13 * ((largest + largest * 100 // similarity) * (100 - similarity) // (100 + similarity)) // 10 + 4).astype(np.uint64)
+    cuts = (15 * ((largest + largest * 100 // similarity) * (100 - similarity) // (100 + similarity)) // 10 + 4).astype(np.uint64)
     sets = np.repeat(np.arange(len(who)), sizes)
     if attempt:
         items = mix(items + np.uint64(attempt)) >> np.uint64(64 - _HASH_BITS)
@@ -110,9 +113,9 @@ def _ranked_segments(items, sizes, who, groups, differ, similarity, attempt: int
     rank = (owner.astype(np.uint64) << np.uint64(48)) | ((np.uint64(0xFFFF) - np.minimum(length, 0xFFFF).astype(np.uint64)) << np.uint64(32)) | (keys >> np.uint64(32))
     order = np.argsort(rank)
     filled = np.bincount(owner, minlength=len(who))
-    need = 2 + (1 << groups) // 20
+    need = 2 + (1 << groups) // 8
     chosen = order[runs(filled) < np.repeat(differ + need, filled)]
-    need = np.where(filled < differ + need, 1, need)
+    need = np.clip(filled - differ, 1, need)
     out = [(who[owner[chosen]], keys[chosen], need[owner[chosen]])]
     short = filled <= differ
     if short.any():
@@ -123,30 +126,29 @@ def _ranked_segments(items, sizes, who, groups, differ, similarity, attempt: int
     return out
 
 
-def _sets(docs: DataFrame, id_col: str, text_col: str, n: int) -> DataFrame:
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, data, offsets in slices(batch, "text"):
-                items, sizes = ngram_sets(data, offsets, n)
-                yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(sizes), pa.array(set_ids(items, sizes))], ["id", "n_shingles", "node"])
-
-    columns = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return columns.mapInArrow(measure, f"id {docs.schema[id_col].dataType.simpleString()}, n_shingles long, node long")
-
+def _reports(docs: DataFrame, id_col: str, text_col: str, n: int, similarity: int) -> DataFrame:
+    """One pass over the texts: a row (id, n_shingles, node) per document and
+    a row (key, node, need) per reported segment, equal sets of a slice of
+    documents reporting once."""
+    id_type = docs.schema[id_col].dataType.simpleString()
 
-def _keys(docs: DataFrame, text_col: str, n: int, similarity: int) -> DataFrame:
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, offsets in slices(batch, "text"):
+            for rows, data, offsets in slices(batch, "text"):
                 items, sizes = ngram_sets(data, offsets, n)
-                ids = set_ids(items, sizes)
-                once = np.zeros(len(ids), bool)
-                once[np.unique(ids, return_index=True)[1]] = True
-                items, sizes, ids = items[np.repeat(once, sizes)], sizes[once], ids[once]
+                nodes = set_ids(items, sizes)
+                id_column = rows.column("id")
+                yield batch_of(id_column, pa.array(sizes), pa.array(nodes), pa.nulls(len(nodes), pa.int64()), pa.nulls(len(nodes), pa.int32()))
+                once = np.zeros(len(nodes), bool)
+                once[np.unique(nodes, return_index=True)[1]] = True
+                items, sizes, nodes = items[np.repeat(once, sizes)], sizes[once], nodes[once]
                 who, keys, need = segment_keys(items, sizes, similarity)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids[who]), pa.array(need.astype(np.int32))], ["key", "node", "need"])
+                none = len(who)
+                yield batch_of(pa.nulls(none, id_column.type), pa.nulls(none, pa.int64()), pa.array(nodes[who]), pa.array(keys), pa.array(need.astype(np.int32)))
 
-    return docs.select(F.col(text_col).alias("text")).mapInArrow(report, "key long, node long, need int")
+    batch_of = lambda *columns: pa.RecordBatch.from_arrays(list(columns), ["id", "n_shingles", "node", "key", "need"])
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return texts.mapInArrow(report, f"id {id_type}, n_shingles long, node long, key long, need int")
 
 
 def _shared(keys: DataFrame) -> DataFrame:
@@ -189,6 +191,80 @@ def _linked(pairs: DataFrame, segments: DataFrame, similarity: int) -> DataFrame
     return total.where((100 + similarity) * F.col("n") >= similarity * F.col("sizes")).select("a", "b")
 
 
+def _spanning(a: list[int], b: list[int]) -> list[tuple[int, int]]:
+    """Those of the links (a, b) that join nodes no earlier one has joined."""
+    up: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while (y := up.setdefault(x, x)) != x:
+            up[x] = x = up[y]
+        return x
+
+    out = []
+    for link in zip(a, b):
+        x, y = map(top, link)
+        if x != y:
+            up[x] = y
+            out.append(link)
+    return out
+
+
+def _linked_in_blocks(members: DataFrame, segments: DataFrame, similarity: int) -> DataFrame:
+    """Pairs (a, b) that reach the similarity among nodes joined by keys.
+
+    Nodes that keys join directly or through others form a cluster. A cluster
+    is cut into blocks of about ``BLOCK_SETS`` sets, and a task compares two
+    blocks: overlaps are counted fragment by fragment as products of
+    membership matrices and summed. Of the links, a task returns as many as
+    it takes to join the same nodes. Small clusters share one.
+    """
+    least = members.groupBy("key").agg(F.min("node").alias("least"))
+    edges = keep(members.join(least, "key").where("node <> least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct(), "cluster-edges")
+    if edges.isEmpty():
+        return edges
+    clusters = connected_components(edges)
+    sizes = clusters.groupBy("component").agg(F.count("*").alias("n"))
+    total = clusters.count()
+    blocks = F.ceil(F.col("n") / BLOCK_SETS).cast("int")
+    placed = clusters.join(sizes, "component").select(
+        "node",
+        blocks.alias("blocks"),
+        F.when(blocks == 1, F.pmod(F.xxhash64("component"), F.lit(total // BLOCK_SETS + 1))).otherwise(F.col("component")).alias("cluster"),
+        F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"),
+    )
+    copies = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "node", "cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), (F.col("block") <= F.col("other")).alias("left"), (F.col("block") >= F.col("other")).alias("right")
+    )
+
+    def compare(table: pa.Table) -> pa.Table:
+        node, place = np.unique(table.column("node").to_numpy(), return_inverse=True)
+        left, right, size = (np.zeros(len(node), kind) for kind in (bool, bool, np.int64))
+        for values, name in ((left, "left"), (right, "right"), (size, "n_shingles")):
+            values[place] = table.column(name).to_numpy()
+        shared = np.zeros((int(left.sum()), int(right.sum())), np.float32)
+        fragments = table.column("fragment").to_numpy()
+        for fragment in np.unique(fragments):
+            some = np.flatnonzero(fragments == fragment)
+            lists = table.column("items").take(pa.array(some)).combine_chunks()
+            owner = np.repeat(place[some], lists.value_lengths().to_numpy())
+            _, item, count = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+            twice = np.flatnonzero(count > 1)
+            column = np.full(len(count), -1)
+            column[twice] = np.arange(len(twice))
+            for at in range(0, len(twice), 4096):  # so many n-grams at a time
+                inside = (column[item] >= at) & (column[item] < at + 4096)
+                held = np.zeros((len(node), min(4096, len(twice) - at)), np.float32)
+                held[owner[inside], column[item][inside] - at] = 1
+                shared += held[left] @ held[right].T
+        a, b = node[left], node[right]
+        reach = (100 + similarity) * shared >= similarity * (size[left][:, None] + size[right][None, :])
+        i, j = np.nonzero(reach & (a[:, None] != b[None, :]))
+        forest = _spanning(a[i].tolist(), b[j].tolist())
+        return pa.table({"a": pa.array([x for x, _ in forest], pa.int64()), "b": pa.array([y for _, y in forest], pa.int64())})
+
+    return copies.join(segments, "node").groupBy("cluster", "low", "high").applyInArrow(compare, "a long, b long")
+
+
 def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 4, similarity: int = 85) -> DataFrame:
     """Group documents linked by similar sets of word ``n``-grams.
 
@@ -201,36 +277,38 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Repeated rows and equal texts share a component. Other columns are not
     read. An empty table gives an empty result.
 
-    A group of near copies never forms all its pairs. In the first round,
-    every key compares its members with one of them only; members found
-    similar merge, and that one leaves the key. Keys still held by several
-    components go on with four times as many leaders, until none is left, so
-    no link between components is lost.
+    A group of near copies never forms all its pairs. In the first rounds,
+    every key compares its members with one, then a few of them only; members
+    found similar merge, and those few leave the key. What keys still held by
+    several components hold is compared in blocks, so no link between
+    components is lost.
     """
-    sets = keep(_sets(docs, id_col, text_col, n), "ngram-sets")
-    members = keep(_shared(_keys(docs, text_col, n, similarity)), "shared-segments")
+    reports = keep(_reports(docs, id_col, text_col, n, similarity), "ngram-sets")
+    sets = keep(reports.where("key is null").select("id", "n_shingles", "node"), "ngram-sets")
+    members = keep(_shared(reports.where("key is not null").select("key", "node", "need")), "shared-segments")
     members = keep(_enough(_shared(_enough(members))).select("key", "node").distinct(), "shared-segments")
     first = sets.join(members.select("node").distinct(), "node").groupBy("node").agg(F.min("id").alias("id"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(first, "id").dropDuplicates(["node"])
     segments = keep(_segments(texts, n), "segments")
 
-    links, labels, leaders = None, None, 1
-    while True:
+    links, labels = None, None
+    for leaders in LEADERS:
         held = members.withColumn("component", F.col("node")) if labels is None else members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
         open_keys = held.groupBy("key").agg(F.min("node").alias("least"), F.count("*").alias("n"), F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi").select("key", "least", "n")
         # ids are hashes, so their place in the range of a long is a fair draw
         drawn = (F.col("node") / float(1 << 64) + 0.5) * F.col("n") < leaders
         members = keep(held.join(open_keys, "key").select("key", "node", "component", ((F.col("node") == F.col("least")) | (drawn if leaders > 1 else F.lit(False))).alias("leads")), "open-segments")
-        lead = members.where("leads").select("key", F.col("node").alias("a"), F.col("component").alias("a_component"))
-        pairs = members.join(lead, "key").where("component <> a_component and (not leads or a < node)").select("a", F.col("node").alias("b")).distinct()
-        found = keep(_linked(pairs, segments, similarity), "links")
+        if leaders == LEADERS[-1]:
+            found = _linked_in_blocks(members.select("key", "node"), segments, similarity)
+        else:
+            lead = members.where("leads").select("key", F.col("node").alias("a"), F.col("component").alias("a_component"))
+            pairs = members.join(lead, "key").where("component <> a_component and (not leads or a < node)").select("a", F.col("node").alias("b")).distinct()
+            found = _linked(pairs, segments, similarity)
+            members = members.where("not leads").select("key", "node")
+        found = keep(found, "links")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             labels = connected_components(links)
-        members = members.where("not leads").select("key", "node")
-        if members.isEmpty():
-            break
-        leaders *= 4
 
     out = sets if labels is None else sets.join(labels, "node", "left")
     out = out.withColumn("component", F.coalesce("component", "node") if labels is not None else F.col("node"))
