@@ -25,8 +25,6 @@ from .text_arrays import LOWER_ASCII, mix, prefix_hash, runs, slices, window_has
 _HASH_BITS = 50
 _HASH_MASK = np.uint64((1 << _HASH_BITS) - 1)
 OVERLAP_FRAGMENTS = 8
-# Members of a key that the others are compared with, by round; the last round compares all.
-LEADERS = (1, 4, 16)
 BLOCK_SETS = 256
 
 
@@ -277,11 +275,10 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Repeated rows and equal texts share a component. Other columns are not
     read. An empty table gives an empty result.
 
-    A group of near copies never forms all its pairs. In the first rounds,
-    every key compares its members with one, then a few of them only; members
-    found similar merge, and those few leave the key. What keys still held by
-    several components hold is compared in blocks, so no link between
-    components is lost.
+    A group of near copies never forms all its pairs. Every key first compares
+    its members with one of them only, and members found similar merge. The
+    members of keys that several components still hold are then compared in
+    blocks, so no link between components is lost.
     """
     reports = keep(_reports(docs, id_col, text_col, n, similarity), "ngram-sets")
     sets = keep(reports.where("key is null").select("id", "n_shingles", "node"), "ngram-sets")
@@ -291,27 +288,18 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(first, "id").dropDuplicates(["node"])
     segments = keep(_segments(texts, n), "segments")
 
-    links, labels = None, None
-    for leaders in LEADERS:
-        held = members.withColumn("component", F.col("node")) if labels is None else members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        open_keys = held.groupBy("key").agg(F.min("node").alias("least"), F.count("*").alias("n"), F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi").select("key", "least", "n")
-        # ids are hashes, so their place in the range of a long is a fair draw
-        drawn = (F.col("node") / float(1 << 64) + 0.5) * F.col("n") < leaders
-        members = keep(held.join(open_keys, "key").select("key", "node", "component", ((F.col("node") == F.col("least")) | (drawn if leaders > 1 else F.lit(False))).alias("leads")), "open-segments")
-        if leaders == LEADERS[-1]:
-            found = _linked_in_blocks(members.select("key", "node"), segments, similarity)
-        else:
-            lead = members.where("leads").select("key", F.col("node").alias("a"), F.col("component").alias("a_component"))
-            pairs = members.join(lead, "key").where("component <> a_component and (not leads or a < node)").select("a", F.col("node").alias("b")).distinct()
-            found = _linked(pairs, segments, similarity)
-            members = members.where("not leads").select("key", "node")
-        found = keep(found, "links")
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            labels = connected_components(links)
-
-    out = sets if labels is None else sets.join(labels, "node", "left")
-    out = out.withColumn("component", F.coalesce("component", "node") if labels is not None else F.col("node"))
+    # one member of every key against the others
+    lead = members.groupBy("key").agg(F.min("node").alias("a"))
+    pairs = members.join(lead, "key").where("node <> a").select("a", F.col("node").alias("b")).distinct()
+    links = keep(_linked(pairs, segments, similarity), "links")
+    labels = connected_components(links)
+    # the rest of the keys that several components still hold
+    held = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    open_keys = held.groupBy("key").agg(F.min("node").alias("lead"), F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi").select("key", "lead")
+    rest = keep(held.join(open_keys, "key").where("node <> lead").select("key", "node"), "open-segments")
+    labels = connected_components(links.union(keep(_linked_in_blocks(rest, segments, similarity), "links")))
+
+    out = sets.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = out.where("n_shingles > 0").groupBy("component").agg(F.min("id").alias("least"))
     return out.join(smallest, "component", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("id")).alias("component_id")
