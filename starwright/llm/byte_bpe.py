@@ -12,6 +12,7 @@ import base64
 import heapq
 import os
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -164,7 +165,7 @@ def _vocabulary(ranks_file: bytes) -> tuple[PieceCache, np.ndarray, np.ndarray]:
     tokens = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token
-    encode = lambda pieces: [np.array(merge_pairs(x, ranks), np.uint32).tobytes() for x in pieces]
+    encode = lambda pieces: [array("I", merge_pairs(x, ranks)).tobytes() for x in pieces]
     return PieceCache(encode), np.frombuffer(b"".join(tokens), np.uint8), np.append(0, np.cumsum([len(x) for x in tokens]))
 
 

@@ -8,6 +8,7 @@ them cut where the window ends.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,6 +27,8 @@ _RUNNING_BITS = 33
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> PieceCache:
+    # Spark runs a task per core already; threads of the library would only wait
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
@@ -33,7 +36,7 @@ def _encoder(definition: str) -> PieceCache:
 
     def encode(pieces: list[bytes]) -> list[bytes]:
         found = tokenizer.encode_batch_fast([x.decode() for x in pieces], add_special_tokens=False)
-        return [np.array(x.ids, np.uint32).tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in found]
 
     return PieceCache(encode)
 
