@@ -124,10 +124,15 @@ def _ranked_segments(items, sizes, who, groups, differ, similarity, attempt: int
     return out
 
 
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    # the hash tells apart the texts of a repeated id
+    return docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("text_hash"), F.col(text_col).alias("text"))
+
+
 def _reports(docs: DataFrame, id_col: str, text_col: str, n: int, similarity: int) -> DataFrame:
-    """One pass over the texts: a row (id, n_shingles, node) per document and
-    a row (key, node, need) per reported segment, equal sets of a slice of
-    documents reporting once."""
+    """One pass over the texts: a row (id, text_hash, n_shingles, node) per
+    document and a row (key, node, need) per reported segment, equal sets of a
+    slice of documents reporting once."""
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,17 +141,16 @@ def _reports(docs: DataFrame, id_col: str, text_col: str, n: int, similarity: in
                 items, sizes = ngram_sets(data, offsets, n)
                 nodes = set_ids(items, sizes)
                 id_column = rows.column("id")
-                yield batch_of(id_column, pa.array(sizes), pa.array(nodes), pa.nulls(len(nodes), pa.int64()), pa.nulls(len(nodes), pa.int32()))
+                yield batch_of(id_column, rows.column("text_hash"), pa.array(sizes), pa.array(nodes), pa.nulls(len(nodes), pa.int64()), pa.nulls(len(nodes), pa.int32()))
                 once = np.zeros(len(nodes), bool)
                 once[np.unique(nodes, return_index=True)[1]] = True
                 items, sizes, nodes = items[np.repeat(once, sizes)], sizes[once], nodes[once]
                 who, keys, need = segment_keys(items, sizes, similarity)
                 none = len(who)
-                yield batch_of(pa.nulls(none, id_column.type), pa.nulls(none, pa.int64()), pa.array(nodes[who]), pa.array(keys), pa.array(need.astype(np.int32)))
+                yield batch_of(pa.nulls(none, id_column.type), pa.nulls(none, pa.int64()), pa.nulls(none, pa.int64()), pa.array(nodes[who]), pa.array(keys), pa.array(need.astype(np.int32)))
 
-    batch_of = lambda *columns: pa.RecordBatch.from_arrays(list(columns), ["id", "n_shingles", "node", "key", "need"])
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(report, f"id {id_type}, n_shingles long, node long, key long, need int")
+    batch_of = lambda *columns: pa.RecordBatch.from_arrays(list(columns), ["id", "text_hash", "n_shingles", "node", "key", "need"])
+    return _texts(docs, id_col, text_col).mapInArrow(report, f"id {id_type}, text_hash long, n_shingles long, node long, key long, need int")
 
 
 def _shared(keys: DataFrame) -> DataFrame:
@@ -281,11 +285,13 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     blocks, so no link between components is lost.
     """
     reports = keep(_reports(docs, id_col, text_col, n, similarity), "ngram-sets")
-    sets = keep(reports.where("key is null").select("id", "n_shingles", "node"), "ngram-sets")
+    sets = keep(reports.where("key is null").select("id", "text_hash", "n_shingles", "node"), "ngram-sets")
     members = keep(_shared(reports.where("key is not null").select("key", "node", "need")), "shared-segments")
     members = keep(_enough(_shared(_enough(members))).select("key", "node").distinct(), "shared-segments")
-    first = sets.join(members.select("node").distinct(), "node").groupBy("node").agg(F.min("id").alias("id"))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(first, "id").dropDuplicates(["node"])
+    # a row that holds the text of each node, one with an id if there is any
+    first = sets.join(members.select("node").distinct(), "node").groupBy("node").agg(F.min(F.struct(F.col("id").isNull(), "id", "text_hash")).alias("row"))
+    first = first.select("node", F.col("row.id").alias("first_id"), F.col("row.text_hash").alias("text_hash"))
+    texts = _texts(docs, id_col, text_col).join(first, "text_hash").where(F.col("id").eqNullSafe(F.col("first_id"))).dropDuplicates(["node"])
     segments = keep(_segments(texts, n), "segments")
 
     # one member of every key against the others
