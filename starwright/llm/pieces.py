@@ -16,7 +16,7 @@ class PieceCache:
     The memory holds at most ``limit`` pieces and starts anew when full.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], limit: int = 1 << 19):
+    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], limit: int = 1 << 18):
         self.encode, self.limit, self.known = encode, limit, {}
 
     def tokens(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .tables import keep
-from .text_arrays import mix, powers, prefix_hash, runs, slices, window_hash
+from .text_arrays import mix, prefix_hash, rolling_hash, runs, slices, window_hash
 
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -44,8 +44,7 @@ def neighbourhoods(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[
     empty = np.zeros(0, np.int64)
     if total <= 0:
         return empty, empty, empty, empty, empty
-    heads = len(data) - seed + 1
-    least = _least_in_window(mix((prefix[seed:] - prefix[:-seed]) * powers(len(data))[1][:heads]), width)
+    least = _least_in_window(rolling_hash(prefix, seed), width)
     whole = np.zeros(len(data) + 1, np.int32)
     sizes = np.diff(offsets)
     np.add.at(whole, offsets[:-1][sizes >= length], 1)

@@ -19,11 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .pieces import PieceCache
-from .text_arrays import slices, word_spans
+from .text_arrays import LOWER_ASCII, slices, word_spans
 
 # Spark cuts a sequence number into the task's partition and a running number.
 _RUNNING_BITS = 33
 
+_LETTERS, _STOPS = np.zeros((2, 256), bool)
+_LETTERS[ord("a") : ord("z") + 1] = True
+_STOPS[[ord(c) for c in ".,;:!?"]] = True
+
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> PieceCache:
@@ -41,6 +45,15 @@ def _encoder(definition: str) -> PieceCache:
     return PieceCache(encode)
 
 
+def terms_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``word_spans`` with a stop after a letter as a term of its own. The
+    tokenizer cuts there too, and fewer terms differ."""
+    starts, ends, _ = word_spans(data, offsets)
+    cut = ends[(ends - starts > 1) & _STOPS[data[ends - 1]] & _LETTERS[data[ends - 2]]] - 1
+    starts, ends = np.sort(np.append(starts, cut)), np.sort(np.append(ends, cut))
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
 class Bm25Index:
     """Inverted index over the documents of one shard.
 
@@ -142,7 +155,9 @@ def pack(
         cache, sequences = _encoder(definition.value), TaskContext.get().partitionId() << _RUNNING_BITS
         for batch in batches:
             for rows, data, offsets in slices(batch, "text", 8 << 20):
-                starts, ends, first = word_spans(data, offsets)
+                # the tokenizer ignores case
+                data = LOWER_ASCII[data]
+                starts, ends, first = terms_of(data, offsets)
                 ids, counts, terms = cache.tokens(data, starts, ends)
                 bounds = np.append(0, np.cumsum(counts))[first]
                 sizes = np.diff(bounds) + 1

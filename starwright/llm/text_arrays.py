@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
 SLICE_ROWS = 1 << 13
+_BLOCK = 1 << 18  # bytes hashed at a time, to keep temporary arrays small
 
 # An odd multiplier has an inverse modulo 2**64, so the hash of any window
 # follows from two prefix sums.
@@ -45,27 +46,41 @@ def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Itera
 
 
 @lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = np.full(size, _MULTIPLIER, np.uint64), np.full(size, _INVERSE, np.uint64)
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+def _powers(base: int) -> tuple[np.ndarray, np.ndarray]:
+    """``base`` to the powers 0..4095, and to the multiples of 4096 up to 2**31."""
+    low, high = np.full(1 << 12, base, np.uint64), np.full(1 << 19, pow(base, 1 << 12, 1 << 64), np.uint64)
+    low[0] = high[0] = 1
+    return np.multiply.accumulate(low), np.multiply.accumulate(high)
 
 
-def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the multiplier and of its inverse, at least ``length`` of each."""
-    return _powers(1 << max(SLICE_BYTES.bit_length(), int(length).bit_length()))
+def _powers_between(base: int, first: int, last: int) -> np.ndarray:
+    low, high = _powers(base)
+    return (high[first >> 12 : (last + 4095) >> 12, None] * low).ravel()[: last - first]
 
 
 def prefix_hash(data: np.ndarray) -> np.ndarray:
     """Prefix sums from which ``window_hash`` takes the hash of any byte range."""
     out = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(len(data))[0][: len(data)], out=out[1:])
+    for first in range(0, len(data), _BLOCK):
+        last = min(first + _BLOCK, len(data))
+        values = (data[first:last].astype(np.uint64) + np.uint64(1)) * _powers_between(_MULTIPLIER, first, last)
+        out[first + 1 : last + 1] = np.cumsum(values) + out[first]
     return out
 
 
 def window_hash(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the byte ranges [start, end)."""
-    return mix((prefix[ends] - prefix[starts]) * powers(len(prefix))[1][starts])
+    low, high = _powers(_INVERSE)
+    return mix((prefix[ends] - prefix[starts]) * (low[starts & 4095] * high[starts >> 12]))
+
+
+def rolling_hash(prefix: np.ndarray, width: int) -> np.ndarray:
+    """``window_hash`` of every byte range of ``width`` bytes."""
+    out = prefix[width:] - prefix[:-width]
+    for first in range(0, len(out), _BLOCK):
+        last = min(first + _BLOCK, len(out))
+        out[first:last] = mix(out[first:last] * _powers_between(_INVERSE, first, last))
+    return out
 
 
 def mix(x: np.ndarray) -> np.ndarray:
