@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .tables import keep
+from .tables import keep, passing
 from .text_arrays import LOWER_ASCII, mix, prefix_hash, runs, slices, window_hash, word_spans
 
 # Per slice of documents, a set element is one number: the document's place in
@@ -284,26 +284,29 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     members of keys that several components still hold are then compared in
     blocks, so no link between components is lost.
     """
-    reports = keep(_reports(docs, id_col, text_col, n, similarity), "ngram-sets")
-    sets = keep(reports.where("key is null").select("id", "text_hash", "n_shingles", "node"), "ngram-sets")
-    members = keep(_shared(reports.where("key is not null").select("key", "node", "need")), "shared-segments")
-    members = keep(_enough(_shared(_enough(members))).select("key", "node").distinct(), "shared-segments")
-    # a row that holds the text of each node, one with an id if there is any
-    first = sets.join(members.select("node").distinct(), "node").groupBy("node").agg(F.min(F.struct(F.col("id").isNull(), "id", "text_hash")).alias("row"))
-    first = first.select("node", F.col("row.id").alias("first_id"), F.col("row.text_hash").alias("text_hash"))
-    texts = _texts(docs, id_col, text_col).join(first, "text_hash").where(F.col("id").eqNullSafe(F.col("first_id"))).dropDuplicates(["node"])
-    segments = keep(_segments(texts, n), "segments")
-
-    # one member of every key against the others
-    lead = members.groupBy("key").agg(F.min("node").alias("a"))
-    pairs = members.join(lead, "key").where("node <> a").select("a", F.col("node").alias("b")).distinct()
-    links = keep(_linked(pairs, segments, similarity), "links")
-    labels = connected_components(links)
-    # the rest of the keys that several components still hold
-    held = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_keys = held.groupBy("key").agg(F.min("node").alias("lead"), F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi").select("key", "lead")
-    rest = keep(held.join(open_keys, "key").where("node <> lead").select("key", "node"), "open-segments")
-    labels = connected_components(links.union(keep(_linked_in_blocks(rest, segments, similarity), "links")))
+    spark = docs.sparkSession
+    with passing(spark) as hold:
+        with passing(spark) as early:
+            reports = early(_reports(docs, id_col, text_col, n, similarity), "ngram-sets")
+            sets = keep(reports.where("key is null").select("id", "text_hash", "n_shingles", "node"), "ngram-sets")
+            members = early(_shared(reports.where("key is not null").select("key", "node", "need")), "shared-segments")
+            members = hold(_enough(_shared(_enough(members))).select("key", "node").distinct(), "shared-segments")
+        # a row that holds the text of each node, one with an id if there is any
+        first = sets.join(members.select("node").distinct(), "node").groupBy("node").agg(F.min(F.struct(F.col("id").isNull(), "id", "text_hash")).alias("row"))
+        first = first.select("node", F.col("row.id").alias("first_id"), F.col("row.text_hash").alias("text_hash"))
+        texts = _texts(docs, id_col, text_col).join(first, "text_hash").where(F.col("id").eqNullSafe(F.col("first_id"))).dropDuplicates(["node"])
+        segments = hold(_segments(texts, n), "segments")
+
+        # one member of every key against the others
+        lead = members.groupBy("key").agg(F.min("node").alias("a"))
+        pairs = members.join(lead, "key").where("node <> a").select("a", F.col("node").alias("b")).distinct()
+        links = hold(_linked(pairs, segments, similarity), "links")
+        labels = connected_components(links)
+        # the rest of the keys that several components still hold
+        held = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        open_keys = held.groupBy("key").agg(F.min("node").alias("lead"), F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi").select("key", "lead")
+        rest = hold(held.join(open_keys, "key").where("node <> lead").select("key", "node"), "open-segments")
+        labels = connected_components(links.union(hold(_linked_in_blocks(rest, segments, similarity), "links")))
 
     out = sets.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = out.where("n_shingles > 0").groupBy("component").agg(F.min("id").alias("least"))
