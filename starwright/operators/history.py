@@ -15,7 +15,7 @@ def dedup_latest(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     Ties are broken by the remaining columns (descending, nulls below
     values), so the pick is deterministic and exact repeats collapse.
 
-    Expressed as a hash aggregate of ``max(struct(...))`` rather than a
+    Expressed as a aggregate of ``max(struct(...))`` rather than a
     ``row_number`` window: the aggregate is partially evaluated before the
     shuffle (one candidate per key per map task leaves each task), so a key
     holding a large share of all rows never lands whole in one sort.

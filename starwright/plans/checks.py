@@ -506,12 +506,8 @@ def model_test_suite(spark: SparkSession, folder: str) -> DataFrame:
     return model_test_report(build_star(spark, folder))
 
 
-# Reference SQL (DuckDB dialect) for the checks, over the raw tables and the
-# silver and gold CTEs.
-
-def _over_silver(sql: str) -> str:
-    return f"WITH {G.SILVER_CTES}\n{sql}"
-
+# Reference SQL (DuckDB dialect) for the checks, over the raw, silver and gold
+# relations by name.
 
 _UNTRIMMED = "({c} <> trim({c}))"
 _MALFORMED = "({c} <= 0 OR length(CAST({c} AS VARCHAR)) <> 8 OR {c} > 20500101 OR {c} < 19000101)"
@@ -537,55 +533,55 @@ DQ_UNTRIMMED_CATEGORIES_SQL = (
     + " OR ".join(_UNTRIMMED.format(c=c) for c in ("cat", "subcat", "maintenance"))
 )
 DQ_PRODUCT_COST_SQL = "SELECT prd_id, prd_cost FROM crm_prd_info WHERE prd_cost IS NULL OR prd_cost < 0"
-DQ_INVERTED_INTERVALS_SQL = _over_silver("""
+DQ_INVERTED_INTERVALS_SQL = """
 SELECT 'source' AS basis, prd_id, prd_start_dt, prd_end_dt AS end_date
 FROM crm_prd_info WHERE prd_end_dt < prd_start_dt
 UNION ALL
 SELECT 'derived', prd_id, prd_start_dt, prd_end_dt FROM stg_products WHERE prd_end_dt < prd_start_dt
-""")
+"""
 DQ_INT_DATE_FORMAT_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, nullif({c}, 0) AS shown_value, count(*) AS rows "
     f"FROM crm_sales_details WHERE {_MALFORMED.format(c=c)} GROUP BY nullif({c}, 0)"
     for c in SALES_DATE_COLUMNS
 )
 DQ_BIRTHDATE_RANGE_SQL = f"SELECT DISTINCT bdate FROM erp_cust_az12 WHERE {_BDATE_OUT}"
-DQ_SALES_DATE_ORDER_SQL = _over_silver(
+DQ_SALES_DATE_ORDER_SQL = (
     "SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt "
     f"FROM stg_sales WHERE {_DATE_ORDER}"
 )
-DQ_SALES_CONSISTENCY_SQL = _over_silver(
+DQ_SALES_CONSISTENCY_SQL = (
     f"SELECT DISTINCT sls_sales, sls_quantity, sls_price FROM stg_sales WHERE {_INCONSISTENT} "
     "ORDER BY sls_sales NULLS FIRST, sls_quantity NULLS FIRST, sls_price NULLS FIRST"
 )
-DQ_VALUE_PROFILE_SQL = _over_silver(
+DQ_VALUE_PROFILE_SQL = (
     " UNION ALL ".join(
         f"SELECT '{r}.{c}' AS column_name, {c} AS value, count(*) AS rows FROM {r} GROUP BY {c}"
         for r, c in PROFILED_COLUMNS
     )
     + " ORDER BY column_name, value NULLS FIRST"
 )
-DQ_ERP_KEY_DUPLICATES_SQL = _over_silver("""
+DQ_ERP_KEY_DUPLICATES_SQL = """
 SELECT 'stg_demographics' AS relation, cid, count(*) AS occurrences,
        count(DISTINCT struct_pack(bdate := bdate, gen := gen)) AS distinct_rows
 FROM stg_demographics WHERE cid IS NOT NULL GROUP BY cid HAVING count(*) > 1
 UNION ALL
 SELECT 'stg_locations', cid, count(*), count(DISTINCT struct_pack(cntry := cntry))
 FROM stg_locations WHERE cid IS NOT NULL GROUP BY cid HAVING count(*) > 1
-""")
-DQ_UNMATCHED_ERP_CUSTOMERS_SQL = _over_silver("""
+"""
+DQ_UNMATCHED_ERP_CUSTOMERS_SQL = """
 SELECT 'demographics' AS source, cid, count(*) AS rows FROM stg_demographics d
 WHERE NOT EXISTS (SELECT 1 FROM stg_customers c WHERE c.cst_key = d.cid) GROUP BY cid
 UNION ALL
 SELECT 'locations', cid, count(*) FROM stg_locations l
 WHERE NOT EXISTS (SELECT 1 FROM stg_customers c WHERE c.cst_key = l.cid) GROUP BY cid
-""")
-DQ_UNIQUE_SURROGATE_KEYS_SQL = G.over_star("""
+"""
+DQ_UNIQUE_SURROGATE_KEYS_SQL = """
 SELECT 'dim_customers' AS dimension, customer_key AS key_value, count(*) AS occurrences
 FROM dim_customers WHERE customer_key IS NOT NULL GROUP BY customer_key HAVING count(*) > 1
 UNION ALL
 SELECT 'dim_products', product_key, count(*) FROM dim_products
 WHERE product_key IS NOT NULL GROUP BY product_key HAVING count(*) > 1
-""")
+"""
 _ORPHANS = """
 orphans AS (
   SELECT f.*,
@@ -595,18 +591,18 @@ orphans AS (
           f.product_key IS NULL OR f.product_key NOT IN (SELECT product_key FROM dim_products WHERE product_key IS NOT NULL) AS pm
         FROM fact_sales f) f
   WHERE cm OR pm)"""
-DQ_FACT_ORPHANS_SQL = G.over_star(
+DQ_FACT_ORPHANS_SQL = (
     "SELECT * FROM (WITH " + _ORPHANS.strip() + "\nSELECT order_number, product_key, customer_key, order_date, "
     "shipping_date, due_date, sales_amount, quantity, price, missing FROM orphans)"
 )
-DQ_NOT_NULL_SQL = G.over_star(
+DQ_NOT_NULL_SQL = (
     " UNION ALL ".join(
         f"SELECT '{r}' AS relation, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows, "
         f"count(*) FILTER (WHERE {c} IS NULL) = 0 AS passed FROM {r}"
         for r, c in NOT_NULL_TARGETS
     )
 )
-DQ_UNIQUE_SQL = G.over_star(
+DQ_UNIQUE_SQL = (
     " UNION ALL ".join(
         f"SELECT '{r}' AS relation, '{c}' AS column_name, count(*) AS duplicate_values, "
         f"coalesce(sum(n), 0)::BIGINT AS duplicate_rows, count(*) = 0 AS passed "
@@ -614,7 +610,7 @@ DQ_UNIQUE_SQL = G.over_star(
         for r, c in UNIQUE_TARGETS
     )
 )
-DQ_ACCEPTED_VALUES_SQL = _over_silver(
+DQ_ACCEPTED_VALUES_SQL = (
     " UNION ALL ".join(
         f"SELECT '{r}' AS relation, '{c}' AS column_name, {c} AS value, count(*) AS rows FROM {r} "
         f"WHERE {c} IS NOT NULL AND {c} NOT IN ({', '.join(repr(v) for v in allowed)}) GROUP BY {c}"
@@ -627,7 +623,7 @@ def _count(name: str, from_sql: str, label: str = "check_name", value: str = "re
     return f"SELECT '{name}' AS {label}, count(*) AS {value} FROM ({from_sql})"
 
 
-SILVER_CHECK_SCRIPT_SQL = _over_silver(" UNION ALL ".join([
+SILVER_CHECK_SCRIPT_SQL = (" UNION ALL ".join([
     _count("customer_pk", "SELECT cst_id FROM stg_customers GROUP BY cst_id HAVING count(*) > 1 OR cst_id IS NULL"),
     _count("customer_key_untrimmed", f"SELECT 1 FROM stg_customers WHERE {_UNTRIMMED.format(c='cst_key')}"),
     _count("marital_values", "SELECT DISTINCT cst_marital_status FROM stg_customers"),
@@ -647,8 +643,8 @@ SILVER_CHECK_SCRIPT_SQL = _over_silver(" UNION ALL ".join([
     _count("maintenance_values", "SELECT DISTINCT maintenance FROM stg_categories"),
 ]))
 
-GOLD_CHECK_SCRIPT_SQL = G.over_star(
-    ", " + _ORPHANS.strip() + "\nSELECT check_name, failures, failures = 0 AS passed FROM ("
+GOLD_CHECK_SCRIPT_SQL = (
+    "WITH " + _ORPHANS.strip() + "\nSELECT check_name, failures, failures = 0 AS passed FROM ("
     + " UNION ALL ".join([
         _count("customer_key_unique", "SELECT customer_key FROM dim_customers WHERE customer_key IS NOT NULL "
                "GROUP BY customer_key HAVING count(*) > 1", value="failures"),
@@ -683,8 +679,8 @@ def _model_test_sql() -> str:
         ("fact_dim_connectivity", "SELECT 1 FROM orphans"),
     ]
     parts += [_count(n, q, "test_name", "failures") for n, q in singular]
-    return G.over_star(
-        ", " + _ORPHANS.strip() + "\nSELECT test_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM ("
+    return (
+        "WITH " + _ORPHANS.strip() + "\nSELECT test_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM ("
         + " UNION ALL ".join(parts) + ")"
     )
 

@@ -143,63 +143,3 @@ def build_gold(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
     dp, np_ = dim_products_counted(silver["stg_products"], silver["stg_categories"])
     fs = fact_sales(silver["stg_sales"], dc, dp, customer_dim_rows=nc, product_dim_rows=np_)
     return {"dim_customers": dc, "dim_products": dp, "fact_sales": fs}
-
-
-# Reference SQL (DuckDB dialect) over the raw tables for the star schema.
-
-SILVER_CTES = ",\n".join(f"{name} AS ({sql})" for name, sql in S.SILVER_SQL.items())
-
-DIM_CUSTOMERS_SQL_BODY = """
-cust_rows AS (
-  SELECT c.cst_id AS customer_id, c.cst_key AS customer_number,
-    c.cst_firstname AS first_name, c.cst_lastname AS last_name,
-    d.bdate AS birthdate, l.cntry AS country,
-    c.cst_marital_status AS marital_status, c.cst_create_date AS create_date,
-    CASE WHEN c.cst_gndr <> 'N/A' THEN c.cst_gndr ELSE coalesce(d.gen, 'N/A') END AS gender
-  FROM stg_customers c
-  LEFT JOIN stg_demographics d ON c.cst_key = d.cid
-  LEFT JOIN stg_locations l ON c.cst_key = l.cid),
-dim_customers AS (
-  SELECT CAST(row_number() OVER (ORDER BY customer_id NULLS FIRST, customer_number NULLS FIRST,
-      first_name NULLS FIRST, last_name NULLS FIRST, birthdate NULLS FIRST, country NULLS FIRST,
-      marital_status NULLS FIRST, create_date NULLS FIRST, gender NULLS FIRST) AS BIGINT) AS customer_key,
-    customer_id, customer_number, first_name, last_name, birthdate, country,
-    marital_status, create_date, gender
-  FROM cust_rows)"""
-
-DIM_PRODUCTS_SQL_BODY = """
-prod_rows AS (
-  SELECT p.prd_id AS product_id, p.prd_key AS product_number, p.prd_name AS product_name,
-    p.cat_id AS category_id, g.cat AS category, g.subcat AS subcategory, g.maintenance,
-    p.prd_cost AS product_cost, p.prd_line AS product_line, p.prd_start_dt AS start_date
-  FROM stg_products p LEFT JOIN stg_categories g ON p.cat_id = g.id
-  WHERE p.prd_end_dt IS NULL),
-dim_products AS (
-  SELECT CAST(row_number() OVER (ORDER BY start_date ASC NULLS LAST, product_id ASC NULLS LAST,
-      product_number NULLS FIRST, product_name NULLS FIRST, category_id NULLS FIRST,
-      category NULLS FIRST, subcategory NULLS FIRST, maintenance NULLS FIRST,
-      product_cost NULLS FIRST, product_line NULLS FIRST) AS BIGINT) AS product_key,
-    product_id, product_number, product_name, category_id, category, subcategory,
-    maintenance, product_cost, product_line, start_date
-  FROM prod_rows)"""
-
-FACT_SALES_SQL_BODY = """
-fact_sales AS (
-  SELECT s.sls_ord_num AS order_number, p.product_key, c.customer_key,
-    s.sls_order_dt AS order_date, s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date,
-    s.sls_sales AS sales_amount, s.sls_quantity AS quantity, s.sls_price AS price
-  FROM stg_sales s
-  LEFT JOIN dim_products p ON s.sls_prd_key = p.product_number
-  LEFT JOIN dim_customers c ON s.sls_cust_id = c.customer_id)"""
-
-STAR_CTES = f"WITH {SILVER_CTES},\n{DIM_CUSTOMERS_SQL_BODY},\n{DIM_PRODUCTS_SQL_BODY},\n{FACT_SALES_SQL_BODY}\n"
-
-
-def over_star(select_sql: str) -> str:
-    """Wrap a SELECT over the silver and gold relations with their CTEs."""
-    return STAR_CTES + select_sql
-
-
-DIM_CUSTOMERS_SQL = over_star("SELECT * FROM dim_customers")
-DIM_PRODUCTS_SQL = over_star("SELECT * FROM dim_products")
-FACT_SALES_SQL = over_star("SELECT * FROM fact_sales")

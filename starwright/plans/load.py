@@ -82,20 +82,20 @@ class LayerLoad:
         done = self.store.last_commit(self.layer, name)
         started = _now()
         if done is not None and done.get("run_id") == self.run_id:
-            values = done
+            values, started, finished = done, *(_dt.datetime.fromisoformat(done[k]) for k in ("started", "finished"))
         else:
             try:
                 df, metrics, partition_by = build()
                 values = self.store.replace_observed(
-                    df, self.layer, name, metrics, partition_by, run_id=self.run_id
+                    df, self.layer, name, metrics, partition_by, run_id=self.run_id, started=started
                 )
+                finished = _dt.datetime.fromisoformat(values["finished"])
             except Exception as exc:  # recorded, then raised
                 finished = _now()
-                self.rows.append(self._audit(name, None, "failed", started, finished, f"{type(exc).__name__}: {exc}"[:2000]))
+                self.rows.append(self._audit(name, None, "failed", started, finished, f"{type(exc).__name__}: {exc}"))
                 self.report.append((name, 0, "failed"))
                 self.close()
                 raise LoadFailed(f"{self.layer}.{name} failed") from exc
-        finished = _now()
         rows = int(values.get("loaded", values["rows"]))
         self.rows.append(self._audit(name, rows, "ok", started, finished, None))
         self.report.append((name, rows, "ok"))
@@ -164,16 +164,20 @@ def bronze_load(spark: SparkSession, files: dict[str, str], store: TableStore, r
     return spark.createDataFrame(report, "table_name string, rows_loaded bigint, rows_rejected bigint, status string")
 
 
+def _bronze_lines(store: TableStore, name: str) -> DataFrame:
+    # by the declared schema: an empty extract leaves no file to take it from
+    text = [StructField(c, StringType()) for c in ("_source_file", "_line", LOAD_STATUS)]
+    return store.read("bronze", name, StructType([*BRONZE_SCHEMAS[name].fields, *text]))
+
+
 def read_bronze_table(store: TableStore, name: str) -> DataFrame:
     """The loaded lines of a bronze relation, in its declared columns."""
-    df = store.read("bronze", name)
-    return df.filter(F.col(LOAD_STATUS) == "loaded").select(*BRONZE_SCHEMAS[name].fieldNames())
+    return _bronze_lines(store, name).filter(F.col(LOAD_STATUS) == "loaded").select(*BRONZE_SCHEMAS[name].fieldNames())
 
 
 def bronze_rejects(store: TableStore, name: str) -> DataFrame:
     """Lines of an extract that did not parse: file name and text."""
-    df = store.read("bronze", name)
-    return df.filter(F.col(LOAD_STATUS) == "rejected").select("_source_file", "_line")
+    return _bronze_lines(store, name).filter(F.col(LOAD_STATUS) == "rejected").select("_source_file", "_line")
 
 
 def read_bronze(store: TableStore) -> dict[str, DataFrame]:
@@ -209,7 +213,7 @@ def load_report(load: LayerLoad) -> list[tuple[str, int, str]]:
 
 
 def read_silver(store: TableStore) -> dict[str, DataFrame]:
-    return {name: store.read("silver", name) for name in S.SILVER_SQL}
+    return {name: store.read("silver", name) for name in S.SILVER_RELATIONS}
 
 
 def gold_build(spark: SparkSession, silver: dict[str, DataFrame], store: TableStore, run_id: str | None = None) -> DataFrame:
@@ -251,8 +255,15 @@ def run_model_tests(store: TableStore, as_of=C.DEFAULT_AS_OF, run_id: str = "")
 
 
 def audit_rows(store: TableStore, run_id: str) -> DataFrame:
-    """Audit rows of one run."""
-    return store.read_appended("audit", "load_audit").filter(F.col("run_id") == run_id).select(*AUDIT_COLUMNS)
+    """Audit rows of one run: one per relation and one total per layer.
+
+    A restarted run audits its relations again; of several rows the one that
+    succeeded last counts. Relations that were not written again keep the
+    times of their load.
+    """
+    rows = store.read_appended("audit", "load_audit").filter(F.col("run_id") == run_id)
+    latest = F.max_by(F.struct(*AUDIT_COLUMNS), F.struct(F.col("status") == "ok", "finished"))
+    return rows.groupBy("layer", "table_name").agg(latest.alias("row")).select("row.*")
 
 
 def load_bronze_and_silver(
@@ -289,7 +300,7 @@ def warehouse_refresh(
     rows = []
     for layer, names in (
         ("bronze", list(BRONZE_SCHEMAS)),
-        ("silver", list(S.SILVER_SQL)),
+        ("silver", S.SILVER_RELATIONS),
         ("gold", ["dim_customers", "dim_products", "fact_sales"]),
     ):
         for name in names:
@@ -324,21 +335,9 @@ def build_gold_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return gold_build(spark, build_silver_from(spark, folder), warehouse_store(spark))
 
 
-# Reference SQL (DuckDB dialect): the load reports are row counts of the
-# relations each load writes.
-
-def _counts_sql(layer_sql: str, names, label: str, extra: str = "") -> str:
-    return layer_sql + " UNION ALL ".join(
-        f"SELECT '{n}' AS {label}, count(*) AS rows_written{extra} FROM {n}" for n in names
-    )
-
-
-SILVER_LOAD_SQL = _counts_sql(
-    f"WITH {G.SILVER_CTES}\n", list(S.SILVER_SQL), "relation", ", 'ok' AS status"
-)
-GOLD_BUILD_SQL = G.over_star(
-    " UNION ALL ".join(
-        f"SELECT '{n}' AS relation, count(*) AS rows_written, 'ok' AS status FROM {n}"
-        for n in ("dim_customers", "dim_products", "fact_sales")
-    )
-)
+def model_report_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every model test over the relations built from the raw tables in
+    ``folder``, keep the report in a fresh store and return it."""
+    store = warehouse_store(spark)
+    store.replace(Q.model_test_suite(spark, folder), "tests", "model_test_report")
+    return store.read("tests", "model_test_report")

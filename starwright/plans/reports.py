@@ -344,24 +344,24 @@ def sales_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect), written over the star schema's CTEs.
 
-GOLD_SALES_WIDE_SQL = G.over_star("""
+GOLD_SALES_WIDE_SQL = """
 SELECT f.*, c.customer_number, c.country, c.gender,
        p.product_number, p.product_name, p.category, p.subcategory, p.product_line
 FROM fact_sales f
 LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
 LEFT JOIN dim_products p ON f.product_key = p.product_key
-""")
+"""
 
-ORDER_SUMMARY_SQL = G.over_star("""
+ORDER_SUMMARY_SQL = """
 SELECT order_number, count(*) AS lines, count(DISTINCT product_key) AS products,
   coalesce(sum(quantity), 0)::BIGINT AS quantity, coalesce(sum(sales_amount), 0)::BIGINT AS sales,
   min(customer_key) AS customer_key, min(order_date) AS order_date,
   max(shipping_date) AS last_ship_date,
   CAST(max(shipping_date) - min(order_date) AS INTEGER) AS days_to_ship
 FROM fact_sales GROUP BY order_number
-""")
+"""
 
-CUSTOMER_ORDER_SUMMARY_SQL = G.over_star("""
+CUSTOMER_ORDER_SUMMARY_SQL = """
 SELECT c.customer_key, c.customer_number,
   count(DISTINCT f.order_number) AS orders, count(f.order_number) AS lines,
   coalesce(sum(f.quantity), 0)::BIGINT AS quantity, coalesce(sum(f.sales_amount), 0)::BIGINT AS sales,
@@ -369,17 +369,17 @@ SELECT c.customer_key, c.customer_number,
   CAST(DATE '2026-01-01' - max(f.order_date) AS INTEGER) AS recency_days
 FROM dim_customers c LEFT JOIN fact_sales f ON f.customer_key = c.customer_key
 GROUP BY c.customer_key, c.customer_number
-""")
+"""
 
-PRODUCT_SALES_SUMMARY_SQL = G.over_star("""
+PRODUCT_SALES_SUMMARY_SQL = """
 SELECT p.product_key, p.product_number, count(f.order_number) AS lines,
   coalesce(sum(f.quantity), 0)::BIGINT AS quantity, coalesce(sum(f.sales_amount), 0)::BIGINT AS sales,
   min(f.order_date) AS first_order_date, max(f.order_date) AS last_order_date
 FROM dim_products p LEFT JOIN fact_sales f ON f.product_key = p.product_key
 GROUP BY p.product_key, p.product_number
-""")
+"""
 
-TOP_CUSTOMERS_SQL = G.over_star("""
+TOP_CUSTOMERS_SQL = """
 SELECT * FROM (
 WITH t AS (
   SELECT customer_key, coalesce(sum(sales_amount), 0)::BIGINT AS total_sales,
@@ -391,9 +391,9 @@ r AS (
 SELECT r.rank, r.customer_key, c.customer_number, r.total_sales, r.orders
 FROM r LEFT JOIN dim_customers c ON c.customer_key = r.customer_key
 WHERE r.rank <= 10)
-""")
+"""
 
-MONTHLY_SALES_TREND_SQL = G.over_star("""
+MONTHLY_SALES_TREND_SQL = """
 SELECT * FROM (
 WITH m AS (
   SELECT date_trunc('month', order_date)::DATE AS order_month, count(*) AS lines,
@@ -412,9 +412,9 @@ SELECT order_month, lines, orders, customers, sales,
   sales - lag(sales) OVER (ORDER BY order_month) AS sales_change,
   sum(sales) OVER (ORDER BY order_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS cumulative_sales
 FROM full_m)
-""")
+"""
 
-CUSTOMER_SEGMENTS_SQL = G.over_star("""
+CUSTOMER_SEGMENTS_SQL = """
 SELECT country, gender, age_band, count(*) AS rows, count(DISTINCT customer_id) AS customers
 FROM (
   SELECT country, gender, customer_id,
@@ -425,9 +425,9 @@ FROM (
           - CASE WHEN month(birthdate) > 1 OR (month(birthdate) = 1 AND day(birthdate) > 1) THEN 1 ELSE 0 END AS age
         FROM dim_customers))
 GROUP BY country, gender, age_band
-""")
+"""
 
-SALES_BY_PRODUCT_LINE_YEAR_SQL = G.over_star("""
+SALES_BY_PRODUCT_LINE_YEAR_SQL = """
 SELECT product_line, order_year, lines, quantity, sales,
   CAST(sales AS DOUBLE) / nullif(sum(sales) OVER (PARTITION BY order_year), 0) AS year_share
 FROM (
@@ -435,59 +435,65 @@ FROM (
     coalesce(sum(f.quantity), 0)::BIGINT AS quantity, coalesce(sum(f.sales_amount), 0)::BIGINT AS sales
   FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
   GROUP BY 1, 2)
-""")
+"""
 
-SALES_BY_COUNTRY_YEAR_SQL = G.over_star("""
+SALES_BY_COUNTRY_YEAR_SQL = """
 SELECT c.country, CAST(year(f.order_date) AS INTEGER) AS order_year, count(*) AS lines,
   count(DISTINCT f.order_number) AS orders, sum(f.quantity)::BIGINT AS quantity,
   sum(f.sales_amount)::BIGINT AS sales
 FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
 GROUP BY 1, 2
-""")
+"""
 
-SALES_BY_CATEGORY_MONTH_SQL = G.over_star("""
+SALES_BY_CATEGORY_MONTH_SQL = """
 SELECT p.category, date_trunc('month', f.order_date)::DATE AS order_month, count(*) AS lines,
   sum(f.quantity)::BIGINT AS quantity, sum(f.sales_amount)::BIGINT AS sales
 FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
 GROUP BY 1, 2
-""")
+"""
 
 
 # -- cohorts -----------------------------------------------------------------------
 
 
-def cohort_retention(fact: DataFrame) -> DataFrame:
+def _customer_days(fact: DataFrame, customers: DataFrame, customer_rows: int | None) -> DataFrame:
+    """Distinct (customer_id, order_date); a customer whose ERP rows repeat
+    has several keys and counts once."""
+    days = fact.select("customer_key", "order_date").where("customer_key is not null and order_date is not null").distinct()
+    return attach(days, customers, "customer_key", ["customer_id"], customer_rows).where("customer_id is not null").select("customer_id", "order_date").distinct()
+
+
+def cohort_retention(fact: DataFrame, customers: DataFrame, customer_rows: int | None = None) -> DataFrame:
     """Monthly customer cohorts and how many of them order again.
 
-    A customer key's cohort is the month of its first dated order. For
+    A customer's cohort is the month of its first dated order. For
     every cohort and every month offset from 0 (the cohort month) to the
-    last month with any order of that cohort: cohort_customers, the
+    last month with any order at all: cohort_customers, the
     customers active in that month (at least one dated fact line) and
     their share of the cohort. Lines without a customer key or an order
     date are left out. The distinct (customer, month) pairs are reduced
     before the shuffle, the first month comes from a window per customer
     over those pairs, and the rest are small aggregates per cohort and month.
     """
-    months = (
-        fact.filter(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
-        .select("customer_key", F.trunc("order_date", "month").alias("order_month"))
-        .distinct()
-    )
+    days = _customer_days(fact, customers, customer_rows)
+    months = days.select("customer_id", F.trunc("order_date", "month").alias("order_month")).distinct()
     # after the distinct a customer has at most one row per calendar month,
     # so the window per customer is small even for the busiest customer
-    first_month = F.min("order_month").over(Window.partitionBy("customer_key"))
+    first_month = F.min("order_month").over(Window.partitionBy("customer_id"))
     active = months.select(
         first_month.alias("cohort_month"),
         F.months_between("order_month", first_month).cast("int").alias("month_offset"),
-        "customer_key",
+        "customer_id",
     )
     per_cell = active.groupBy("cohort_month", "month_offset").agg(F.count(F.lit(1)).alias("active_customers"))
     sizes = active.filter(F.col("month_offset") == 0).groupBy("cohort_month").agg(
         F.count(F.lit(1)).alias("cohort_customers")
     )
-    spine = per_cell.groupBy("cohort_month").agg(F.max("month_offset").alias("_last")).select(
-        "cohort_month", F.explode(F.sequence(F.lit(0), F.col("_last"))).alias("month_offset")
-    )
+    # one row per cohort, so this window holds as many rows as there are months
+    last_month = F.max("_last").over(Window.partitionBy(F.lit(0)))
+    spine = per_cell.groupBy("cohort_month").agg(F.max(F.add_months("cohort_month", F.col("month_offset"))).alias("_last")).select(
+        "cohort_month", F.months_between(last_month, "cohort_month").cast("int").alias("_months")
+    ).select("cohort_month", F.explode(F.sequence(F.lit(0), F.col("_months"))).alias("month_offset"))
     full = spine.join(per_cell, ["cohort_month", "month_offset"], "left").join(sizes, "cohort_month")
     active_n = F.coalesce(F.col("active_customers"), F.lit(0).cast("long"))
     return full.select(
@@ -498,8 +504,8 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly cohort retention of the customers in the sales fact."""
-    return cohort_retention(build_star(spark, folder)["fact_sales"])
-
+    s = build_star(spark, folder)
+    return cohort_retention(s["fact_sales"], s["dim_customers"], s.rows("dim_customers"))
 
 
 # -- repeat purchases --------------------------------------------------------------
@@ -523,8 +529,8 @@ def repeat_purchase_gaps(fact: DataFrame, customers: DataFrame, customer_rows: i
 
     A customer's order days are the distinct dates of its dated fact lines;
     each day after the first gives one gap, the days since the previous
-    order day. Gaps are grouped by the customer's country (null when the
-    customer key has no dimension row) and by band (GAP_BANDS): gaps,
+    order day. Gaps are grouped by the customer's country (the first in
+    alphabetical order if ERP rows name several) and by band (GAP_BANDS): gaps,
     customers with at least one gap in the band, average, shortest and
     longest gap, and the band's share of the country's gaps.
 
@@ -534,21 +540,18 @@ def repeat_purchase_gaps(fact: DataFrame, customers: DataFrame, customer_rows: i
     the gaps, not the lines, and the aggregates are partial before the
     shuffle.
     """
-    days = (
-        fact.filter(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
-        .select("customer_key", "order_date")
-        .distinct()
-    )
-    prev = F.lag("order_date").over(Window.partitionBy("customer_key").orderBy("order_date"))
+    days = _customer_days(fact, customers, customer_rows)
+    countries = customers.groupBy("customer_id").agg(F.min("country").alias("country"))
+    prev = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
     gaps = (
-        days.select("customer_key", F.datediff("order_date", prev).alias("gap_days"))
+        days.select("customer_id", F.datediff("order_date", prev).alias("gap_days"))
         .filter(F.col("gap_days").isNotNull())
     )
     label, floor = _gap_band(F.col("gap_days"))
-    banded = attach(gaps, customers, "customer_key", ["country"], customer_rows).select(
-        "country", label.alias("gap_band"), floor.alias("band_floor_days"), "customer_key", "gap_days"
+    banded = attach(gaps, countries, "customer_id", ["country"], customer_rows).select(
+        "country", label.alias("gap_band"), floor.alias("band_floor_days"), "customer_id", "gap_days"
     )
-    per_customer = banded.groupBy("country", "gap_band", "band_floor_days", "customer_key").agg(
+    per_customer = banded.groupBy("country", "gap_band", "band_floor_days", "customer_id").agg(
         F.count(F.lit(1)).alias("_gaps"),
         F.sum("gap_days").alias("_days"),
         F.min("gap_days").alias("_min"),
@@ -572,48 +575,48 @@ def customer_repeat_purchase_gaps(spark: SparkSession, folder: str) -> DataFrame
     return repeat_purchase_gaps(s["fact_sales"], s["dim_customers"], s.rows("dim_customers"))
 
 
-CUSTOMER_COHORT_RETENTION_SQL = G.over_star("""
+CUSTOMER_COHORT_RETENTION_SQL = """
 SELECT * FROM (
 WITH m AS (
-  SELECT DISTINCT customer_key, date_trunc('month', order_date)::DATE AS order_month
-  FROM fact_sales WHERE customer_key IS NOT NULL AND order_date IS NOT NULL),
-f AS (SELECT customer_key, min(order_month) AS cohort_month FROM m GROUP BY customer_key),
+  SELECT DISTINCT customer_id, date_trunc('month', order_date)::DATE AS order_month
+  FROM fact_sales JOIN dim_customers USING (customer_key) WHERE order_date IS NOT NULL),
+f AS (SELECT customer_id, min(order_month) AS cohort_month FROM m GROUP BY customer_id),
 a AS (
   SELECT f.cohort_month,
     CAST((year(m.order_month) - year(f.cohort_month)) * 12 + month(m.order_month) - month(f.cohort_month) AS INTEGER)
       AS month_offset,
     count(*) AS active_customers
-  FROM m JOIN f USING (customer_key) GROUP BY 1, 2),
+  FROM m JOIN f USING (customer_id) GROUP BY 1, 2),
 s AS (SELECT cohort_month, count(*) AS cohort_customers FROM f GROUP BY 1),
 spine AS (
-  SELECT cohort_month, CAST(unnest(range(0, max(month_offset) + 1)) AS INTEGER) AS month_offset
-  FROM a GROUP BY cohort_month)
+  SELECT cohort_month, CAST(unnest(range(0, datediff('month', cohort_month, (SELECT max(order_month) FROM m)) + 1)) AS INTEGER) AS month_offset
+  FROM s)
 SELECT spine.cohort_month, spine.month_offset, s.cohort_customers,
   coalesce(a.active_customers, 0) AS active_customers,
   coalesce(a.active_customers, 0) / s.cohort_customers AS retention
 FROM spine JOIN s USING (cohort_month)
 LEFT JOIN a ON a.cohort_month = spine.cohort_month AND a.month_offset = spine.month_offset)
-""")
+"""
 
-CUSTOMER_REPEAT_PURCHASE_GAPS_SQL = G.over_star("""
+CUSTOMER_REPEAT_PURCHASE_GAPS_SQL = """
 SELECT * FROM (
 WITH d AS (
-  SELECT DISTINCT customer_key, order_date FROM fact_sales
-  WHERE customer_key IS NOT NULL AND order_date IS NOT NULL),
+  SELECT DISTINCT customer_id, order_date FROM fact_sales JOIN dim_customers USING (customer_key)
+  WHERE order_date IS NOT NULL),
 g AS (
-  SELECT customer_key,
-    datediff('day', lag(order_date) OVER (PARTITION BY customer_key ORDER BY order_date), order_date) AS gap_days
+  SELECT customer_id,
+    datediff('day', lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date), order_date) AS gap_days
   FROM d),
 b AS (
-  SELECT c.country, g.customer_key, g.gap_days,
+  SELECT c.country, g.customer_id, g.gap_days,
     CASE WHEN gap_days <= 30 THEN '1-30' WHEN gap_days <= 90 THEN '31-90' WHEN gap_days <= 180 THEN '91-180'
          WHEN gap_days <= 365 THEN '181-365' ELSE '366+' END AS gap_band,
     CASE WHEN gap_days <= 30 THEN 1 WHEN gap_days <= 90 THEN 31 WHEN gap_days <= 180 THEN 91
          WHEN gap_days <= 365 THEN 181 ELSE 366 END AS band_floor_days
-  FROM g LEFT JOIN dim_customers c ON g.customer_key = c.customer_key
+  FROM g JOIN (SELECT customer_id, min(country) AS country FROM dim_customers GROUP BY customer_id) c USING (customer_id)
   WHERE g.gap_days IS NOT NULL)
-SELECT country, gap_band, band_floor_days, count(*) AS gaps, count(DISTINCT customer_key) AS customers,
+SELECT country, gap_band, band_floor_days, count(*) AS gaps, count(DISTINCT customer_id) AS customers,
   avg(gap_days) AS avg_gap_days, min(gap_days) AS min_gap_days, max(gap_days) AS max_gap_days,
   count(*) / sum(count(*)) OVER (PARTITION BY country) AS share_of_country_gaps
 FROM b GROUP BY country, gap_band, band_floor_days)
-""")
+"""

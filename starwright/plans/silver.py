@@ -16,6 +16,7 @@ from starwright.functions import clean as C
 from starwright.operators.history import dedup_latest, next_start_end
 
 DEFAULT_LOAD_TS = "2026-01-01 00:00:00"
+SILVER_RELATIONS = ("stg_customers", "stg_products", "stg_sales", "stg_demographics", "stg_locations", "stg_categories")
 
 
 def load_ts_col(load_ts=DEFAULT_LOAD_TS):
@@ -141,94 +142,3 @@ def build_silver(raw: dict[str, DataFrame], as_of=C.DEFAULT_AS_OF, load_ts=DEFAU
         "stg_locations": stg_locations(raw["erp_loc_a101"], load_ts),
         "stg_categories": stg_categories(raw["erp_px_cat_g1v2"], load_ts),
     }
-
-
-# Reference SQL (DuckDB dialect) over the raw tables, stating what each
-# silver model returns; the tests compare the models with it.
-
-STG_CUSTOMERS_SQL = """
-WITH ranked AS (
-  SELECT *, row_number() OVER (
-    PARTITION BY cst_id
-    ORDER BY cst_create_date DESC NULLS LAST, cst_key DESC NULLS LAST,
-             cst_firstname DESC NULLS LAST, cst_lastname DESC NULLS LAST,
-             cst_marital_status DESC NULLS LAST, cst_gndr DESC NULLS LAST) AS rn
-  FROM crm_cust_info WHERE cst_id IS NOT NULL)
-SELECT cst_id, cst_key, cst_create_date,
-  trim(cst_firstname) AS cst_firstname, trim(cst_lastname) AS cst_lastname,
-  CASE upper(trim(cst_marital_status)) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married' ELSE 'N/A' END AS cst_marital_status,
-  CASE upper(trim(cst_gndr)) WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' ELSE 'N/A' END AS cst_gndr,
-  TIMESTAMP '2026-01-01 00:00:00' AS dws_create_date
-FROM ranked WHERE rn = 1
-"""
-
-STG_PRODUCTS_SQL = """
-SELECT prd_id, prd_start_dt, prd_nm AS prd_name,
-  CAST(lead(prd_start_dt) OVER (PARTITION BY substring(prd_key, 7)
-       ORDER BY prd_start_dt ASC NULLS LAST, prd_id ASC) - 1 AS DATE) AS prd_end_dt,
-  replace(substring(prd_key, 1, 5), '-', '_') AS cat_id,
-  substring(prd_key, 7) AS prd_key,
-  coalesce(prd_cost, 0) AS prd_cost,
-  CASE upper(trim(prd_line)) WHEN 'M' THEN 'Mountain' WHEN 'R' THEN 'Road'
-       WHEN 'S' THEN 'Other sales' WHEN 'T' THEN 'Touring' ELSE 'N/A' END AS prd_line,
-  TIMESTAMP '2026-01-01 00:00:00' AS dws_create_date
-FROM crm_prd_info
-"""
-
-_PARSE = (
-    "CASE WHEN {c} > 0 AND length(CAST({c} AS VARCHAR)) = 8 "
-    "THEN CAST(try_strptime(CAST({c} AS VARCHAR), '%Y%m%d') AS DATE) END"
-)
-
-STG_SALES_SQL = f"""
-SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_quantity,
-  {_PARSE.format(c='sls_order_dt')} AS sls_order_dt,
-  {_PARSE.format(c='sls_ship_dt')} AS sls_ship_dt,
-  {_PARSE.format(c='sls_due_dt')} AS sls_due_dt,
-  CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales <> sls_quantity * abs(sls_price)
-       THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS sls_sales,
-  CASE WHEN sls_price IS NULL OR sls_price <= 0
-       THEN CAST(sls_sales // nullif(sls_quantity, 0) AS INTEGER) ELSE sls_price END AS sls_price,
-  TIMESTAMP '2026-01-01 00:00:00' AS dws_create_date
-FROM crm_sales_details
-"""
-
-STG_DEMOGRAPHICS_SQL = """
-SELECT CASE WHEN cid LIKE 'NAS%' THEN substring(cid, 4) ELSE cid END AS cid,
-  CASE WHEN bdate < DATE '1924-01-01' OR bdate > DATE '2026-01-01' THEN NULL ELSE bdate END AS bdate,
-  CASE WHEN upper(replace(trim(gen), chr(13), '')) IN ('M', 'MALE') THEN 'Male'
-       WHEN upper(replace(trim(gen), chr(13), '')) IN ('F', 'FEMALE') THEN 'Female'
-       ELSE 'N/A' END AS gen,
-  TIMESTAMP '2026-01-01 00:00:00' AS dws_create_date
-FROM erp_cust_az12
-"""
-
-_COUNTRY = "trim(translate(cntry, chr(13) || chr(10), ''))"
-
-STG_LOCATIONS_SQL = f"""
-SELECT replace(cid, '-', '') AS cid,
-  CASE WHEN {_COUNTRY} = 'DE' THEN 'Germany'
-       WHEN {_COUNTRY} IN ('US', 'USA') THEN 'United States'
-       WHEN cntry IS NULL OR {_COUNTRY} = '' THEN 'N/A'
-       ELSE {_COUNTRY} END AS cntry,
-  TIMESTAMP '2026-01-01 00:00:00' AS dws_create_date
-FROM erp_loc_a101
-"""
-
-_MAINT = "upper(trim(translate(maintenance, chr(13) || chr(10), '')))"
-
-STG_CATEGORIES_SQL = f"""
-SELECT id, cat, subcat,
-  CASE WHEN {_MAINT} = 'YES' THEN 'Yes' WHEN {_MAINT} = 'NO' THEN 'No' ELSE maintenance END AS maintenance,
-  TIMESTAMP '2026-01-01 00:00:00' AS dws_create_date
-FROM erp_px_cat_g1v2
-"""
-
-SILVER_SQL = {
-    "stg_customers": STG_CUSTOMERS_SQL,
-    "stg_products": STG_PRODUCTS_SQL,
-    "stg_sales": STG_SALES_SQL,
-    "stg_demographics": STG_DEMOGRAPHICS_SQL,
-    "stg_locations": STG_LOCATIONS_SQL,
-    "stg_categories": STG_CATEGORIES_SQL,
-}

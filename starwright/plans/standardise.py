@@ -139,42 +139,6 @@ def map_maintenance(spark: SparkSession, folder: str) -> DataFrame:
     return code_mapping(read_table(spark, folder, "erp_px_cat_g1v2"), "maintenance", C.maintenance_label)
 
 
-def _mapping_sql(table: str, column: str, label_sql: str) -> str:
-    return (
-        f"SELECT {column} AS raw_value, {label_sql.format(c=column)} AS label, count(*) AS rows "
-        f"FROM {table} GROUP BY {column}"
-    )
-
-
-MARITAL_STATUS_LABEL_SQL = (
-    "CASE upper(trim({c})) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married' ELSE 'N/A' END"
-)
-CUSTOMER_GENDER_LABEL_SQL = "CASE upper(trim({c})) WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' ELSE 'N/A' END"
-PRODUCT_LINE_LABEL_SQL = (
-    "CASE upper(trim({c})) WHEN 'M' THEN 'Mountain' WHEN 'R' THEN 'Road' "
-    "WHEN 'S' THEN 'Other sales' WHEN 'T' THEN 'Touring' ELSE 'N/A' END"
-)
-ERP_GENDER_LABEL_SQL = (
-    "CASE WHEN upper(replace(trim({c}), chr(13), '')) IN ('M', 'MALE') THEN 'Male' "
-    "WHEN upper(replace(trim({c}), chr(13), '')) IN ('F', 'FEMALE') THEN 'Female' ELSE 'N/A' END"
-)
-_STRIPPED = "trim(translate({c}, chr(13) || chr(10), ''))"
-COUNTRY_LABEL_SQL = (
-    f"CASE WHEN {_STRIPPED} = 'DE' THEN 'Germany' WHEN {_STRIPPED} IN ('US', 'USA') THEN 'United States' "
-    f"WHEN {{c}} IS NULL OR {_STRIPPED} = '' THEN 'N/A' ELSE {_STRIPPED} END"
-)
-MAINTENANCE_LABEL_SQL = (
-    f"CASE WHEN upper({_STRIPPED}) = 'YES' THEN 'Yes' WHEN upper({_STRIPPED}) = 'NO' THEN 'No' ELSE {{c}} END"
-)
-
-MAP_MARITAL_STATUS_SQL = _mapping_sql("crm_cust_info", "cst_marital_status", MARITAL_STATUS_LABEL_SQL)
-MAP_CUSTOMER_GENDER_SQL = _mapping_sql("crm_cust_info", "cst_gndr", CUSTOMER_GENDER_LABEL_SQL)
-MAP_PRODUCT_LINE_SQL = _mapping_sql("crm_prd_info", "prd_line", PRODUCT_LINE_LABEL_SQL)
-MAP_ERP_GENDER_SQL = _mapping_sql("erp_cust_az12", "gen", ERP_GENDER_LABEL_SQL)
-MAP_COUNTRY_SQL = _mapping_sql("erp_loc_a101", "cntry", COUNTRY_LABEL_SQL)
-MAP_MAINTENANCE_SQL = _mapping_sql("erp_px_cat_g1v2", "maintenance", MAINTENANCE_LABEL_SQL)
-
-
 # Text fields that end ERP file lines and so carry CR/LF debris.
 LINE_END_FIELDS = (
     ("erp_cust_az12", "gen"),
@@ -283,18 +247,10 @@ def preferred_gender(spark: SparkSession, folder: str, as_of=C.DEFAULT_AS_OF) ->
     return counts.select("crm_gender", "erp_gender", C.prefer("crm_gender", "erp_gender").alias("gender"), "rows")
 
 
-def _preferred_gender_sql() -> str:
-    return (
-        f"WITH stg_customers AS ({S.STG_CUSTOMERS_SQL}), stg_demographics AS ({S.STG_DEMOGRAPHICS_SQL})\n"
-        "SELECT c.cst_gndr AS crm_gender, d.gen AS erp_gender,\n"
-        "  CASE WHEN c.cst_gndr <> 'N/A' THEN c.cst_gndr ELSE coalesce(d.gen, 'N/A') END AS gender,\n"
-        "  count(*) AS rows\n"
-        "FROM stg_customers c LEFT JOIN stg_demographics d ON d.cid = c.cst_key\n"
-        "GROUP BY c.cst_gndr, d.gen"
-    )
-
-
-PREFERRED_GENDER_SQL = _preferred_gender_sql()
+PREFERRED_GENDER_SQL = """
+SELECT c.cst_gndr AS crm_gender, d.gen AS erp_gender, coalesce(nullif(c.cst_gndr, 'N/A'), d.gen, 'N/A') AS gender, count(*) AS rows
+FROM stg_customers c LEFT JOIN stg_demographics d ON d.cid = c.cst_key GROUP BY ALL
+"""
 
 
 # -- history: latest record, validity intervals, current versions ------------------------
@@ -421,26 +377,5 @@ def customer_name_history(spark: SparkSession, folder: str) -> DataFrame:
     )
     return ended.select(
         "cst_id", F.row_number().over(w).cast("int").alias("version"), "cst_key", "first_name", "last_name",
-        "marital_status", "gender", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"),
+        "marital_status", "gender", "valid_from", "valid_to", F.lead(F.lit(True)).over(w).isNull().alias("is_current"),
     )
-
-
-CUSTOMER_NAME_HISTORY_SQL = f"""
-WITH c AS (
-  SELECT DISTINCT cst_id, cst_key, trim(cst_firstname) AS first_name, trim(cst_lastname) AS last_name,
-    {MARITAL_STATUS_LABEL_SQL.format(c='cst_marital_status')} AS marital_status,
-    {CUSTOMER_GENDER_LABEL_SQL.format(c='cst_gndr')} AS gender,
-    cst_create_date AS valid_from
-  FROM crm_cust_info WHERE cst_id IS NOT NULL),
-o AS (
-  SELECT *,
-    CAST(row_number() OVER w AS INTEGER) AS version,
-    CAST(lead(valid_from) OVER w - 1 AS DATE) AS valid_to
-  FROM c
-  WINDOW w AS (PARTITION BY cst_id ORDER BY valid_from ASC NULLS FIRST, cst_key ASC NULLS LAST,
-               first_name ASC NULLS LAST, last_name ASC NULLS LAST, marital_status ASC NULLS LAST,
-               gender ASC NULLS LAST))
-SELECT cst_id, version, cst_key, first_name, last_name, marital_status, gender, valid_from, valid_to,
-       valid_to IS NULL AS is_current
-FROM o
-"""

@@ -32,13 +32,16 @@ NULL_MARKER = "\u0000"
 def read_delimited(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Parse delimited files at ``path`` by ``schema``.
 
+    Columns are matched by the names in the header, in any order; columns
+    that are not declared are left out. A missing name is an error, and so is
+    a file whose header differs from that of the others.
+
     Returns the declared columns plus ``_rejected`` (boolean),
     ``_source_file`` and ``_line`` (the raw text; both null on good rows).
     """
-    with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT, StringType(), True)])
-    raw = (
-        spark.read.schema(with_corrupt)
-        .option("header", True)
+    reader = (
+        spark.read.option("header", True)
+        .option("enforceSchema", False)
         .option("multiLine", True)
         .option("lineSep", "\r\n")
         .option("quote", '"')
@@ -48,8 +51,13 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType) -> DataFr
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
-        .csv(path)
     )
+    header = reader.csv(path).columns
+    if missing := [f.name for f in schema.fields if f.name not in header]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    declared = {f.name: f for f in schema.fields}
+    fields = [declared.get(c, StructField(c, StringType())) for c in header]
+    raw = reader.schema(StructType([*fields, StructField(CORRUPT, StringType())])).csv(path)
     rejected = F.col(CORRUPT).isNotNull()
     return raw.select(
         *[F.col(f.name) for f in schema.fields],

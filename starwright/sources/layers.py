@@ -5,9 +5,9 @@ whole relation into a new folder ``v<seq>`` and then creates the marker
 file ``_commits/<seq>`` holding the run id, batch id and row count. Readers
 take the highest committed version, so nobody sees a partly written
 relation: a write that stops half-way leaves a folder without a marker,
-which readers ignore and the next write skips past. Creating one small
-file is atomic on HDFS, object stores and local disks alike, so this
-works through Hadoop's FileSystem API wherever ``root`` points.
+which readers ignore and the next write skips past. A marker is written under
+another name and then renamed, so it is never seen half-written. A
+relation has one writer at a time.
 
 Old versions stay in place (they were written by earlier runs and are
 not this library's to delete); a retention job may remove versions below
@@ -16,6 +16,7 @@ the committed one.
 
 from __future__ import annotations
 
+import datetime as _dt
 import json
 import uuid
 
@@ -63,16 +64,22 @@ class TableStore:
         return json.loads(text) if text else {}
 
     def _create_marker(self, info: dict, *parts: str) -> bool:
-        """Create a marker file; False when it already exists."""
+        """Create a marker file; False when it already exists.
+
+        An empty marker, as a stop during its creation can leave, counts as
+        absent and is written over.
+        """
         fs, p = self._fs(), self._path(*parts)
-        if fs.exists(p):
+        empty = fs.exists(p)
+        if empty and self._read_marker(*parts):
             return False
-        out = fs.create(p, False)
+        target = p if empty else self._path(*parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex}.new")
+        out = fs.create(target, empty)
         try:
             out.write(bytearray(json.dumps(info).encode("utf-8")))
         finally:
             out.close()
-        return True
+        return empty or fs.rename(target, p)
 
     def last_commit(self, layer: str, name: str) -> dict | None:
         """Marker of the committed version (run_id, batch_id, rows, version), or None."""
@@ -96,12 +103,13 @@ class TableStore:
     def exists(self, layer: str, name: str) -> bool:
         return bool(self._commits(layer, name))
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        """The committed version of a relation."""
+    def read(self, layer: str, name: str, schema: StructType | None = None) -> DataFrame:
+        """The committed version of a relation, by ``schema`` if given."""
         info = self.last_commit(layer, name)
         if info is None:
             raise FileNotFoundError(f"{layer}.{name} has no committed version under {self.root}")
-        return self.spark.read.parquet(f"{self.location(layer, name)}/v{info['version']:08d}")
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(f"{self.location(layer, name)}/v{info['version']:08d}")
 
     def replace(self, df: DataFrame, layer: str, name: str, run_id: str = "", batch_id: int | None = None) -> int:
         """Write ``df`` as the new whole version of a relation; returns its rows.
@@ -119,10 +127,13 @@ class TableStore:
         partition_by: tuple[str, ...] = (),
         run_id: str = "",
         batch_id: int | None = None,
+        started: _dt.datetime | None = None,
     ) -> dict:
         """``replace`` that also observes named aggregate ``metrics`` during
         the write and can partition the version by columns. Returns the
-        observed values, ``rows`` included; they go into the commit marker."""
+        observed values, ``rows`` included, and when the write ``started`` and
+        ``finished``; they go into the commit marker."""
+        started = started or _dt.datetime.now()
         version = self._next_version(layer, name)
         obs = Observation(f"obs_{layer}_{name}_{version}")
         aggs = [F.count(F.lit(1)).alias("rows")] + [m.alias(k) for k, m in metrics.items()]
@@ -131,6 +142,7 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.location(layer, name)}/v{version:08d}")
         values = {k: (int(v) if v is not None else 0) for k, v in obs.get.items()}
+        values |= {"started": started.isoformat(), "finished": _dt.datetime.now().isoformat()}
         self._commit(layer, name, version, {"run_id": run_id, "batch_id": batch_id, **values})
         return values
 
@@ -154,8 +166,8 @@ class TableStore:
         """Write ``df`` as part ``part_id`` unless that part is committed;
         returns the part's rows."""
         marker = ("_parts", f"{part_id:012d}")
-        if self._fs().exists(self._path(layer, name, *marker)):
-            return int(self._read_marker(layer, name, *marker)["rows"])
+        if self._fs().exists(self._path(layer, name, *marker)) and (known := self._read_marker(layer, name, *marker)):
+            return int(known["rows"])
         folder = f"parts/{part_id:012d}-{uuid.uuid4().hex[:12]}"
         obs = Observation(f"part_{layer}_{name}_{part_id}_{folder[-12:]}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
@@ -168,11 +180,8 @@ class TableStore:
 
     def read_parts(self, layer: str, name: str, schema: StructType, after: int = -1) -> DataFrame:
         """The committed parts with an id above ``after``, as one DataFrame."""
-        paths = [
-            f"{self.location(layer, name)}/{self._read_marker(layer, name, '_parts', f'{i:012d}')['folder']}"
-            for i in self.part_ids(layer, name)
-            if i > after
-        ]
+        markers = [self._read_marker(layer, name, "_parts", f"{i:012d}") for i in self.part_ids(layer, name) if i > after]
+        paths = [f"{self.location(layer, name)}/{m['folder']}" for m in markers if m]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

@@ -8,12 +8,16 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import tempfile
+from functools import lru_cache
 
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from starwright.sources.tables import RAW_TABLES, table_path
+from starwright.plans.gold import build_gold
+from starwright.plans.silver import build_silver
+from starwright.sources.tables import RAW_TABLES, read_raw, table_path
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
@@ -65,8 +69,22 @@ def rows_of(df, columns=None):
     return sorted((tuple(repr(_norm(x)) for x in r) for r in df.select(*cols).collect()))
 
 
+@lru_cache(maxsize=None)
+def built_relations(folder: str) -> dict[str, str]:
+    """The silver and gold relations of ``folder``, written once as Parquet."""
+    silver = build_silver(read_raw(SparkSession.getActiveSession(), folder))
+    out = tempfile.mkdtemp(prefix="relations-")
+    paths = {}
+    for name, df in {**silver, **build_gold(silver)}.items():
+        paths[name] = f"{out}/{name}"
+        df.write.parquet(paths[name])
+    return paths
+
+
 def sql_rows(folder: str, sql: str, columns):
     con = duckdb.connect()
+    for t, path in built_relations(folder).items():
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}/*.parquet')")
     for t in RAW_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{table_path(folder, t)}')")
     rel = con.execute(sql)
@@ -76,8 +94,8 @@ def sql_rows(folder: str, sql: str, columns):
 
 
 def assert_matches_sql(df, folder: str, sql: str):
-    """The DataFrame holds the same multiset of rows as the SQL over the raw
-    tables in ``folder`` (the load timestamp is left out)."""
+    """The DataFrame holds the same multiset of rows as the SQL over the
+    relations of ``folder`` (the load timestamp is left out)."""
     cols = [c for c in df.columns if c != "dws_create_date"]
     got = rows_of(df, cols)
     want = sql_rows(folder, sql, cols)

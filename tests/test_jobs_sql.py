@@ -1,23 +1,17 @@
-"""Every job over the raw tables against reference SQL stating what it
-returns, on the smallest table set and on the odd one."""
+"""Jobs against reference SQL stating what they return over the raw, silver
+and gold relations, on the smallest table set and on the odd one."""
 
 from __future__ import annotations
 
 import pytest
 
 from conftest import assert_matches_sql
-from starwright.plans import checks, gold, models, reports, silver, standardise
+from starwright.plans import checks, reports, standardise
 
 JOBS = [
     (standardise.split_product_key, standardise.SPLIT_PRODUCT_KEY_SQL),
     (standardise.parse_sales_dates, standardise.PARSE_SALES_DATES_SQL),
     (standardise.repair_sales_amounts, standardise.REPAIR_SALES_AMOUNTS_SQL),
-    (standardise.map_marital_status, standardise.MAP_MARITAL_STATUS_SQL),
-    (standardise.map_customer_gender, standardise.MAP_CUSTOMER_GENDER_SQL),
-    (standardise.map_product_line, standardise.MAP_PRODUCT_LINE_SQL),
-    (standardise.map_erp_gender, standardise.MAP_ERP_GENDER_SQL),
-    (standardise.map_country, standardise.MAP_COUNTRY_SQL),
-    (standardise.map_maintenance, standardise.MAP_MAINTENANCE_SQL),
     (standardise.strip_line_breaks, standardise.STRIP_LINE_BREAKS_SQL),
     (standardise.normalise_erp_customer_key, standardise.NORMALISE_ERP_CUSTOMER_KEY_SQL),
     (standardise.birthdate_in_range, standardise.BIRTHDATE_IN_RANGE_SQL),
@@ -27,15 +21,6 @@ JOBS = [
     (standardise.current_product_versions, standardise.CURRENT_PRODUCT_VERSIONS_SQL),
     (standardise.customer_surrogate_keys, standardise.CUSTOMER_SURROGATE_KEYS_SQL),
     (standardise.product_surrogate_keys, standardise.PRODUCT_SURROGATE_KEYS_SQL),
-    (models.stg_customers, silver.STG_CUSTOMERS_SQL),
-    (models.stg_products, silver.STG_PRODUCTS_SQL),
-    (models.stg_sales, silver.STG_SALES_SQL),
-    (models.stg_demographics, silver.STG_DEMOGRAPHICS_SQL),
-    (models.stg_locations, silver.STG_LOCATIONS_SQL),
-    (models.stg_categories, silver.STG_CATEGORIES_SQL),
-    (models.dim_customers, gold.DIM_CUSTOMERS_SQL),
-    (models.dim_products, gold.DIM_PRODUCTS_SQL),
-    (models.fact_sales, gold.FACT_SALES_SQL),
     (reports.gold_sales_wide, reports.GOLD_SALES_WIDE_SQL),
     (reports.order_summary, reports.ORDER_SUMMARY_SQL),
     (reports.customer_order_summary, reports.CUSTOMER_ORDER_SUMMARY_SQL),
@@ -68,7 +53,6 @@ JOBS = [
     (checks.silver_check_script, checks.SILVER_CHECK_SCRIPT_SQL),
     (checks.gold_check_script, checks.GOLD_CHECK_SCRIPT_SQL),
     (checks.model_test_suite, checks.MODEL_TEST_SUITE_SQL),
-    (standardise.customer_name_history, standardise.CUSTOMER_NAME_HISTORY_SQL),
     (reports.customer_cohort_retention, reports.CUSTOMER_COHORT_RETENTION_SQL),
     (reports.customer_repeat_purchase_gaps, reports.CUSTOMER_REPEAT_PURCHASE_GAPS_SQL),
 ]

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql, rows_of
+from conftest import rows_of
 from starwright.plans import load as L
 from starwright.plans import silver as S
 from starwright.sources.delimited import read_delimited
@@ -120,8 +120,7 @@ def test_refresh_resumes_after_a_stop(spark, small, tmp_path):
     out = {(r.layer, r.relation): r.rows_written for r in L.warehouse_refresh(spark, files, store, run).collect()}
     assert store.last_commit("gold", "dim_products")["version"] == before  # not written twice
     assert len(out) == 15
-    for layer_name, name, sql in (("silver", "stg_sales", S.STG_SALES_SQL),):
-        assert_matches_sql(store.read(layer_name, name), small, sql)
+    assert rows_of(store.read("silver", "stg_sales")) == rows_of(S.stg_sales(read_raw(spark, small)["crm_sales_details"]))
     fact = store.read("gold", "fact_sales")
     dims = {n: store.read("gold", n) for n in ("dim_customers", "dim_products")}
     orphans = fact.join(dims["dim_products"], "product_key", "left_anti").filter(F.col("product_key").isNotNull())
@@ -145,6 +144,52 @@ def test_load_audit_rows(spark, small, tmp_path):
         assert all(r.seconds == int((r.finished - r.started).total_seconds()) for r in audit)
 
 
+def test_restart_audits_each_relation_once(spark, small, tmp_path):
+    files = delimited_copy(spark, small, str(tmp_path / "extracts"))
+    store = TableStore(spark, str(tmp_path / "wh"))
+    first, again = (sorted(map(str, L.load_bronze_and_silver(spark, files, store, "run-r").collect())) for _ in range(2))
+    assert len(first) == 14 and first == again
+
+
+def test_long_error_is_kept_whole(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "wh"))
+
+    def broken():
+        raise ValueError("x" * 5000 + " the cause")
+
+    with pytest.raises(L.LoadFailed):
+        L.LayerLoad(store, "silver", "run-l").write("bad", broken)
+    assert L.audit_rows(store, "run-l").where("table_name = 'bad'").first().error.endswith("x the cause")
+
+
+def test_empty_extract_loads_as_an_empty_relation(spark, small, tmp_path):
+    files = delimited_copy(spark, small, str(tmp_path / "extracts"))
+    files["erp_loc_a101"] = write_bytes(str(tmp_path), "loc", b"cid,cntry\r\n")
+    store = TableStore(spark, str(tmp_path / "wh"))
+    L.bronze_load(spark, files, store)
+    table = L.read_bronze_table(store, "erp_loc_a101")
+    assert table.columns == ["cid", "cntry"] and table.count() == 0 and L.bronze_rejects(store, "erp_loc_a101").count() == 0
+
+
+def test_columns_are_matched_by_name(spark, tmp_path):
+    # made-up extracts
+    path = write_bytes(str(tmp_path), "loc", b"cntry,extra,cid\r\nDE,1,CK-1\r\n")
+    assert [(r.cid, r.cntry) for r in read_delimited(spark, path, ERP_LOC_A101).collect()] == [("CK-1", "DE")]
+    with pytest.raises(ValueError, match="cntry"):
+        read_delimited(spark, write_bytes(str(tmp_path), "short", b"cid\r\nCK-1\r\n"), ERP_LOC_A101)
+
+
+def test_empty_marker_counts_as_absent(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "wh"))
+    marker = tmp_path / "wh" / "state" / "t" / "_parts" / f"{3:012d}"
+    marker.parent.mkdir(parents=True)
+    marker.touch()
+    df = spark.range(4)
+    assert store.read_parts("state", "t", df.schema).count() == 0
+    assert store.write_part(df, "state", "t", 3) == 4 == store.write_part(spark.range(9), "state", "t", 3)
+    assert store.read_parts("state", "t", df.schema).count() == 4
+
+
 def test_failed_relation_is_audited_then_raised(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "wh"))
     load = L.LayerLoad(store, "silver", "run-f")

@@ -15,6 +15,7 @@ FACT = T.StructType([
 ])
 CUSTOMERS = T.StructType([
     T.StructField("customer_key", T.LongType()),
+    T.StructField("customer_id", T.LongType()),
     T.StructField("country", T.StringType()),
 ])
 
@@ -28,11 +29,12 @@ def _band(days):
 
 
 def _brute_gaps(fact, customers):
-    country = dict(customers)
+    ids = {key: i for key, i, _ in customers}
+    country = {i: min((c for _, j, c in customers if i == j and c), default=None) for i in ids.values()}
     days = defaultdict(set)
     for key, d in fact:
-        if key is not None and d is not None:
-            days[key].add(d)
+        if key in ids and d is not None:
+            days[ids[key]].add(d)
     cells = defaultdict(list)
     for key, ds in days.items():
         ordered = sorted(ds)
@@ -53,16 +55,18 @@ def _brute_gaps(fact, customers):
 def test_repeat_purchase_gaps_matches_brute_force(spark):
     d = dt.date
     # made-up fact lines: repeats on one day, a null date, a null customer,
-    # gaps on the band edges and a customer without a dimension row
+    # gaps on the band edges and a customer without a country
     fact = [
         (1, d(2020, 1, 1)), (1, d(2020, 1, 1)), (1, d(2020, 1, 31)), (1, d(2020, 3, 1)),
         (1, None), (None, d(2020, 5, 5)),
         (2, d(2019, 1, 1)), (2, d(2019, 4, 1)), (2, d(2020, 4, 1)), (2, d(2021, 4, 2)),
         (3, d(2021, 6, 1)),
         (4, d(2020, 2, 28)), (4, d(2020, 3, 1)), (4, d(2020, 8, 28)),
+        (5, d(2020, 2, 28)), (5, d(2020, 3, 1)), (5, d(2020, 8, 28)),
         (9, d(2020, 1, 1)), (9, d(2020, 1, 2)),
     ]
-    customers = [(1, "France"), (2, "France"), (3, "Canada"), (4, None)]
+    # keys 4 and 5 are one customer, whom the ERP lists twice
+    customers = [(1, 10, "France"), (2, 20, "France"), (3, 30, "Canada"), (4, 40, None), (5, 40, "Italy"), (9, 90, None)]
     got = reports.repeat_purchase_gaps(
         spark.createDataFrame(fact, FACT), spark.createDataFrame(customers, CUSTOMERS), len(customers)
     )
@@ -85,3 +89,15 @@ def test_gap_bands_on_every_edge(spark):
     assert got == {d: _band(d) for d in edges}
     assert got[30] == ("1-30", 1) and got[31] == ("31-90", 31) and got[365] == ("181-365", 181)
     assert got[366] == ("366+", 366)
+
+
+def test_cohorts_run_to_the_last_month_and_count_customers_once(spark):
+    d = dt.date
+    # made-up: keys 1 and 2 are one customer; customer 30 orders once only
+    customers = [(1, 10, "France"), (2, 10, "Italy"), (3, 30, None), (4, 40, None)]
+    fact = [(1, d(2020, 1, 5)), (2, d(2020, 1, 5)), (1, d(2020, 3, 1)), (2, d(2020, 3, 1)), (3, d(2020, 1, 31)), (4, d(2020, 2, 2)), (4, None), (None, d(2021, 1, 1))]
+    got = reports.cohort_retention(spark.createDataFrame(fact, FACT), spark.createDataFrame(customers, CUSTOMERS))
+    assert sorted(map(tuple, got.collect())) == [
+        (d(2020, 1, 1), 0, 2, 2, 1.0), (d(2020, 1, 1), 1, 2, 0, 0.0), (d(2020, 1, 1), 2, 2, 1, 0.5),
+        (d(2020, 2, 1), 0, 1, 1, 1.0), (d(2020, 2, 1), 1, 1, 0, 0.0),
+    ]

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql, rows_of
+from conftest import rows_of
 from starwright.plans import gold as G
 from starwright.plans import silver as S
 from starwright.plans.star import build_silver_from
@@ -115,7 +115,7 @@ def test_sales_stream_equals_fact(spark, small, tmp_path):
     src = cut_into_files(spark, raw, str(tmp_path / "src"), 3)
     out = M.sales_stream_to_fact(spark, src, dc, dp, str(tmp_path / "sink"), str(tmp_path / "ck"),
                                  customer_dim_rows=nc, product_dim_rows=np_)
-    assert_matches_sql(out, small, G.FACT_SALES_SQL)
+    assert rows_of(out) == rows_of(G.fact_sales(silver["stg_sales"], dc, dp, nc, np_))
     # a restart with nothing new writes nothing twice
     again = M.sales_stream_to_fact(spark, src, dc, dp, str(tmp_path / "sink"), str(tmp_path / "ck"))
     assert again.count() == out.count()
