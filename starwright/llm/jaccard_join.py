@@ -154,8 +154,13 @@ def _reports(docs: DataFrame, id_col: str, text_col: str, n: int, similarity: in
 
 
 def _shared(keys: DataFrame) -> DataFrame:
-    """The rows whose key several nodes hold."""
-    several = keys.groupBy("key").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo <> hi").select("key")
+    """The rows (key, node, need) whose key several nodes hold.
+
+    Both uses of ``keys`` read one shuffle, as long as they read the same
+    columns; so the aggregate takes in ``need``, which is never below 1.
+    """
+    keys = keys.select("key", "node", "need").repartition("key")
+    several = keys.groupBy("key").agg(F.min("node").alias("lo"), F.max("node").alias("hi"), F.max("need").alias("most")).where("lo <> hi and most > 0").select("key")
     return keys.join(several.hint("shuffle_hash"), "key")
 
 
