@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from .tables import keep
 from .text_arrays import mix, prefix_hash, rolling_hash, runs, slices, window_hash
 
-_LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
+SLICE_BYTES = 1 << 20  # a slice takes some 60 times its size while it is worked on
 
 
 def _least_in_window(values: np.ndarray, width: int) -> np.ndarray:
@@ -67,41 +67,51 @@ def _run_id(sample: np.ndarray, content: np.ndarray) -> np.ndarray:
     return mix(sample.view(np.uint64) + content.astype(np.uint32).astype(np.uint64)).view(np.int64)
 
 
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values))
+def _packed(values: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """Lists of 64-bit numbers as bytes, which Spark hands to Python much faster."""
+    ends = 8 * np.cumsum(sizes)
+    raw = values.tobytes()
+    return [raw[first:last] for first, last in zip((ends - 8 * sizes).tolist(), ends.tolist())]
+
+
+def _reports(sample: np.ndarray, content: np.ndarray, owner: np.ndarray) -> pa.RecordBatch:
+    """(sample, content, doc, known): one row per sample and content, for the
+    first of the documents that hold it; the others are known to repeat it and
+    are listed per document."""
+    run = _run_id(sample, content)
+    order = np.lexsort((owner, run))
+    run, owner = run[order], owner[order]
+    new = np.append(True, run[1:] != run[:-1])[: len(run)]
+    first = np.repeat(owner[new], np.diff(np.append(np.flatnonzero(new), len(run))))
+    later = owner > first
+    repeats, who = run[later], owner[later]
+    by_doc = np.argsort(who, kind="stable")
+    named, sizes = np.unique(who, return_counts=True)
+    sample, content = sample[order][new], content[order][new].astype(np.int32)
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(np.concatenate([sample, mix(named.view(np.uint64)).view(np.int64)])),
+            pa.array(np.concatenate([content, np.zeros(len(named), np.int32)])),
+            pa.array(np.concatenate([owner[new], named])),
+            pa.array([None] * len(sample) + _packed(repeats[by_doc], sizes), pa.binary()),
+        ],
+        ["sample", "content", "doc", "known"],
+    )
+
+
+_REPORTS = "sample long, content int, doc long, known binary"
 
 
 def _samples(docs: DataFrame, length: int) -> DataFrame:
-    """(sample, content, doc, known): one row per neighbourhood, but within a
-    slice of documents only the first document of each; the others are known
-    to repeat it and are listed per document."""
+    """The neighbourhoods of all documents, reported per slice of documents."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in slices(batch, "text"):
-                ids = rows.column("id").to_numpy(zero_copy_only=False)
+            for rows, data, offsets in slices(batch, "text", SLICE_BYTES):
                 doc, _, _, sample, content = neighbourhoods(data, offsets, length)
-                run = _run_id(sample, content)
-                order = np.lexsort((ids[doc], run))
-                run, owner = run[order], ids[doc][order]
-                new = np.append(True, run[1:] != run[:-1])[: len(run)]
-                first = np.repeat(owner[new], np.diff(np.append(np.flatnonzero(new), len(run))))
-                later = owner > first
-                repeats, who = run[later], owner[later]
-                by_doc = np.argsort(who, kind="stable")
-                named, sizes = np.unique(who, return_counts=True)
-                sample, content = sample[order][new], content[order][new].astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.concatenate([sample, mix(named.view(np.uint64)).view(np.int64)])),
-                        pa.array(np.concatenate([content, np.zeros(len(named), np.int32)])),
-                        pa.array(np.concatenate([owner[new], named])),
-                        pa.concat_arrays([pa.nulls(len(sample), pa.list_(pa.int64())), _lists(repeats[by_doc], sizes)]),
-                    ],
-                    ["sample", "content", "doc", "known"],
-                )
+                yield _reports(sample, content, rows.column("id").to_numpy(zero_copy_only=False)[doc])
 
-    return docs.select("id", "text").mapInArrow(emit, "sample long, content int, doc long, known array<long>")
+    return docs.select("id", "text").mapInArrow(emit, _REPORTS)
 
 
 def _judged(samples: DataFrame) -> DataFrame:
@@ -113,9 +123,9 @@ def _judged(samples: DataFrame) -> DataFrame:
         for batch in batches:
             known = batch.filter(batch.column("known").is_valid())
             if known.num_rows:
-                lists = known.column("known")
-                doc = np.repeat(known.column("doc").to_numpy(), lists.value_lengths().to_numpy())
-                yield _verdicts(doc, lists.flatten().to_numpy(), np.zeros(len(doc), bool))
+                lists = known.column("known").to_pylist()
+                doc = np.repeat(known.column("doc").to_numpy(), [len(x) // 8 for x in lists])
+                yield _verdicts(doc, np.frombuffer(b"".join(lists), np.int64), np.zeros(len(doc), bool))
             batch = batch.filter(batch.column("known").is_null())
             part = [batch.column(c).to_numpy() for c in ("sample", "content", "doc")]
             part = part if rest is None else [np.concatenate(x) for x in zip(rest, part)]
@@ -127,7 +137,7 @@ def _judged(samples: DataFrame) -> DataFrame:
         if rest is not None:
             yield from _compare(*rest)
 
-    return samples.repartition("sample").sortWithinPartitions("sample", "content", "doc").mapInArrow(judge, "doc long, run long, open boolean")
+    return samples.repartition("sample").sortWithinPartitions("sample").mapInArrow(judge, "doc long, run long, open boolean")
 
 
 def _verdicts(doc, run, is_open) -> pa.RecordBatch:
@@ -135,8 +145,13 @@ def _verdicts(doc, run, is_open) -> pa.RecordBatch:
 
 
 def _compare(sample: np.ndarray, content: np.ndarray, doc: np.ndarray) -> Iterator[pa.RecordBatch]:
-    if len(sample) < 2:
+    equal = sample[1:] == sample[:-1]
+    several = np.append(False, equal) | np.append(equal, False)
+    if not several.any():
         return
+    sample, content, doc = sample[several], content[several], doc[several]
+    order = np.lexsort((doc, content, sample))
+    sample, content, doc = sample[order], content[order], doc[order]
     group = np.append(True, sample[1:] != sample[:-1])
     same = group | np.append(True, content[1:] != content[:-1])
     first = doc[np.maximum.accumulate(np.where(same, np.arange(len(doc)), 0))]
@@ -168,25 +183,26 @@ def _strings(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, length
 
 
 def _open_strings(docs: DataFrame, length: int) -> DataFrame:
+    """Every string of the open runs, reported as a sample of one content."""
+
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in slices(batch, "text"):
-                ids = rows.column("id").to_numpy()
+            for rows, data, offsets in slices(batch, "text", SLICE_BYTES):
                 doc, _, string = _strings(rows, data, offsets, length, "open_runs")
-                yield pa.RecordBatch.from_arrays([pa.array(string), pa.array(ids[doc])], ["string", "doc"])
+                yield _reports(string, np.zeros(len(string), np.int64), rows.column("id").to_numpy()[doc])
 
-    return docs.mapInArrow(emit, "string long, doc long")
+    return docs.mapInArrow(emit, _REPORTS)
 
 
 def _cut(docs: DataFrame, length: int, whole_characters: bool) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in slices(batch, "text"):
+            for rows, data, offsets in slices(batch, "text", SLICE_BYTES):
                 doc, first, count, sample, content = neighbourhoods(data, offsets, length)
                 some = _inside(rows, "runs", doc, _run_id(sample, content))
                 starts, ends = [first[some]], [first[some] + count[some] + length - 1]
                 doc, at, string = _strings(rows, data, offsets, length, "open_runs")
-                some = _inside(rows, "strings", doc, string)
+                some = _inside(rows, "strings", doc, _run_id(string, np.zeros(len(string), np.int64)))
                 starts, ends = np.append(starts[0], at[some]), np.append(ends[0], at[some] + length)
                 change = np.zeros(len(data) + 1, np.int64)
                 np.add.at(change, starts, 1)
@@ -232,9 +248,8 @@ def find_repeated_spans(docs: DataFrame, id_col: str, text_col: str, length: int
         F.collect_set(F.when(~F.col("open"), F.col("run"))).alias("runs"), F.collect_set(F.when(F.col("open"), F.col("run"))).alias("open_runs")
     )
     open_docs = named.join(lists.where(F.size("open_runs") > 0).select("id", "open_runs"), "id")
-    strings = keep(_open_strings(open_docs, length).distinct(), "open-strings")
-    least = strings.groupBy("string").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least < most").select("string", "least")
-    repeated = strings.join(least, "string").where("doc > least").groupBy(F.col("doc").alias("id")).agg(F.collect_list("string").alias("strings"))
+    strings = keep(_judged(_open_strings(open_docs, length)), "repeated-strings")
+    repeated = strings.groupBy(F.col("doc").alias("id")).agg(F.collect_set("run").alias("strings"))
     return _cut(docs.join(lists.join(repeated, "id", "left"), "id", "left"), length, whole_characters)
 
 
