@@ -52,23 +52,18 @@ def number_rows(
         (r["_sk_pid"], r["_sk_n"])
         for r in ranged.groupBy("_sk_pid").agg(F.count(F.lit(1)).alias("_sk_n")).collect()
     )
-    offsets: dict[int, int] = {}
+    # rows before each partition, found by its number; 0 for empty partitions
+    offsets = [0] * (counts[-1][0] + 1 if counts else 1)
     total = 0
     for pid, cnt in counts:
         offsets[pid] = total
         total += cnt
-    if offsets:
-        offset = F.element_at(
-            F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))]),
-            F.col("_sk_pid"),
-        )
-    else:
-        offset = F.lit(0)
+    offset = F.get(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_sk_pid"))
     # monotonically_increasing_id puts the partition id in the upper bits
     # and the row's position inside the partition in the lower 33 bits.
     local_pos = F.col("_sk_mid") - F.shiftleft(F.col("_sk_pid").cast("long"), 33)
     keyed = ranged.select(
-        (offset.cast("long") + local_pos + F.lit(1)).alias(name),
+        (offset + local_pos + F.lit(1)).alias(name),
         *[F.col(c) for c in df.columns],
     )
     return keyed, total

@@ -186,6 +186,9 @@ def read_bronze(store: TableStore) -> dict[str, DataFrame]:
 
 # -- silver and gold ---------------------------------------------------------------
 
+GOLD_RELATIONS = ["dim_customers", "dim_products", "fact_sales"]
+STAR = "star"  # the gold relations, published together
+
 
 def silver_load(
     spark: SparkSession,
@@ -218,7 +221,8 @@ def read_silver(store: TableStore) -> dict[str, DataFrame]:
 
 def gold_build(spark: SparkSession, silver: dict[str, DataFrame], store: TableStore, run_id: str | None = None) -> DataFrame:
     """Write both dimensions, then the fact keyed against the written
-    dimension rows, so fact and dimensions of a run agree.
+    dimension rows, and publish the three together: until then, and if the
+    build stops, ``read_gold`` gives the three of the build before.
 
     One report row per relation: relation, rows_written, status.
     """
@@ -234,12 +238,16 @@ def gold_build(spark: SparkSession, silver: dict[str, DataFrame], store: TableSt
         "fact_sales",
         lambda: G.fact_sales(silver["stg_sales"], dims["dim_customers"], dims["dim_products"], nc, np_),
     )
+    published = store.last_commit("gold", STAR)
+    if published is None or published["run_id"] != run_id:
+        store.publish("gold", STAR, GOLD_RELATIONS, run_id)
     load.close()
     return spark.createDataFrame(load_report(load), "relation string, rows_written bigint, status string")
 
 
 def read_gold(store: TableStore) -> dict[str, DataFrame]:
-    return {name: store.read("gold", name) for name in ("dim_customers", "dim_products", "fact_sales")}
+    """The dimensions and the fact of one build, with keys that match."""
+    return store.read_group("gold", STAR)
 
 
 def run_model_tests(store: TableStore, as_of=C.DEFAULT_AS_OF, run_id: str = "") -> DataFrame:
@@ -301,7 +309,7 @@ def warehouse_refresh(
     for layer, names in (
         ("bronze", list(BRONZE_SCHEMAS)),
         ("silver", S.SILVER_RELATIONS),
-        ("gold", ["dim_customers", "dim_products", "fact_sales"]),
+        ("gold", GOLD_RELATIONS),
     ):
         for name in names:
             info = store.last_commit(layer, name)

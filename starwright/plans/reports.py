@@ -187,7 +187,8 @@ def top_customers_by_sales(fact: DataFrame, customers: DataFrame, k: int = 10) -
         _long_sum("_sales").alias("total_sales"), F.count(F.lit(1)).alias("orders")
     )
     top = totals.orderBy(F.col("total_sales").desc(), F.col("customer_key").asc()).limit(k)
-    named = top.join(customers.select("customer_key", "customer_number"), "customer_key", "left")
+    # k rows travel to the dimension, which is not shuffled
+    named = customers.select("customer_key", "customer_number").join(F.broadcast(top), "customer_key")
     w = Window.orderBy(F.col("total_sales").desc(), F.col("customer_key").asc())
     return named.select(
         F.row_number().over(w).alias("rank"), "customer_key", "customer_number", "total_sales", "orders"
@@ -207,9 +208,9 @@ def monthly_trend(fact: DataFrame) -> DataFrame:
     """Monthly sales from the first to the last order month, gap months
     included, with month-over-month change and running total.
 
-    The months are aggregated first; the calendar spine and the running
-    window then work on one row per month (a few hundred rows), so the
-    single-partition window is bounded by the calendar, not by the data.
+    The months are aggregated first, in one pass over the fact; each is then
+    followed by the empty months up to the next one. The windows work on one
+    row per month, so they are bounded by the calendar, not by the data.
     """
     dated = fact.filter(F.col("order_date").isNotNull()).withColumn("order_month", F.trunc("order_date", "month"))
     per_month = dated.groupBy("order_month").agg(
@@ -218,19 +219,19 @@ def monthly_trend(fact: DataFrame) -> DataFrame:
         F.count_distinct("customer_key").alias("customers"),
         _long_sum("sales_amount").alias("sales"),
     )
-    bounds = per_month.agg(F.min("order_month").alias("lo"), F.max("order_month").alias("hi"))
-    spine = bounds.filter(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("order_month")
+    w = Window.orderBy("order_month")
+    until = F.coalesce(F.add_months(F.lead("order_month").over(w), -1), F.col("order_month"))
+    months = per_month.withColumn("_until", until).withColumn(
+        "_month", F.explode(F.sequence("order_month", "_until", F.expr("INTERVAL 1 MONTH")))
     )
     zero = F.lit(0).cast("long")
-    full = spine.join(per_month, "order_month", "left").select(
-        "order_month",
-        F.coalesce("lines", zero).alias("lines"),
-        F.coalesce("orders", zero).alias("orders"),
-        F.coalesce("customers", zero).alias("customers"),
-        F.coalesce("sales", zero).alias("sales"),
+    full = months.select(
+        F.col("_month").alias("order_month"),
+        *[
+            F.when(F.col("_month") == F.col("order_month"), F.col(c)).otherwise(zero).alias(c)
+            for c in ("lines", "orders", "customers", "sales")
+        ],
     )
-    w = Window.orderBy("order_month")
     prev = F.lag("sales").over(w)
     return full.select(
         "order_month", "lines", "orders", "customers", "sales",

@@ -111,6 +111,19 @@ class TableStore:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(f"{self.location(layer, name)}/v{info['version']:08d}")
 
+    def publish(self, layer: str, group: str, names: list[str], run_id: str = "") -> None:
+        """Make the committed versions of several relations visible together
+        as ``group``, by one marker that names them."""
+        versions = {n: self.last_commit(layer, n)["version"] for n in names}
+        self._commit(layer, group, self._next_version(layer, group), {"run_id": run_id, "versions": versions})
+
+    def read_group(self, layer: str, group: str) -> dict[str, DataFrame]:
+        """The relations of a group in the versions published together last."""
+        info = self.last_commit(layer, group)
+        if info is None:
+            raise FileNotFoundError(f"{layer}.{group} was never published under {self.root}")
+        return {n: self.spark.read.parquet(f"{self.location(layer, n)}/v{v:08d}") for n, v in info["versions"].items()}
+
     def replace(self, df: DataFrame, layer: str, name: str, run_id: str = "", batch_id: int | None = None) -> int:
         """Write ``df`` as the new whole version of a relation; returns its rows.
 

@@ -129,6 +129,19 @@ def test_refresh_resumes_after_a_stop(spark, small, tmp_path):
     assert tests.count() == 39
 
 
+def test_stopped_build_leaves_the_last_star_schema_readable(spark, small, tmp_path):
+    store = TableStore(spark, str(tmp_path / "wh"))
+    silver = S.build_silver(read_raw(spark, small))
+    L.gold_build(spark, silver, store, "first")
+    before = {name: df.count() for name, df in L.read_gold(store).items()}
+    # fewer customers, so other keys, and sales that cannot be read
+    broken = {**silver, "stg_customers": silver["stg_customers"].limit(3), "stg_sales": silver["stg_sales"].drop("sls_cust_id")}
+    with pytest.raises(L.LoadFailed):
+        L.gold_build(spark, broken, store, "second")
+    assert store.last_commit("gold", "dim_customers")["run_id"] == "second"
+    assert {name: df.count() for name, df in L.read_gold(store).items()} == before
+
+
 def test_load_audit_rows(spark, small, tmp_path):
     files = delimited_copy(spark, small, str(tmp_path / "extracts"))
     store = TableStore(spark, str(tmp_path / "wh"))

@@ -101,3 +101,24 @@ def test_cohorts_run_to_the_last_month_and_count_customers_once(spark):
         (d(2020, 1, 1), 0, 2, 2, 1.0), (d(2020, 1, 1), 1, 2, 0, 0.0), (d(2020, 1, 1), 2, 2, 1, 0.5),
         (d(2020, 2, 1), 0, 1, 1, 1.0), (d(2020, 2, 1), 1, 1, 0, 0.0),
     ]
+
+
+def test_monthly_trend_fills_months_without_orders(spark):
+    day = dt.date
+    rows = [("a", 1, day(2024, 11, 30), 10), ("a", 1, day(2024, 11, 1), 5), ("b", 2, day(2025, 2, 3), 7), ("c", None, None, 9)]
+    fact = spark.createDataFrame(rows, "order_number string, customer_key long, order_date date, sales_amount int")
+    got = [tuple(r) for r in reports.monthly_trend(fact).orderBy("order_month").collect()]
+    assert got == [
+        (day(2024, 11, 1), 2, 1, 1, 15, None, None, 15),
+        (day(2024, 12, 1), 0, 0, 0, 0, 15, -15, 15),
+        (day(2025, 1, 1), 0, 0, 0, 0, 0, 0, 15),
+        (day(2025, 2, 1), 1, 1, 1, 7, 0, 7, 22),
+    ]
+    assert reports.monthly_trend(fact.limit(0)).count() == 0
+
+
+def test_top_customers_are_named_and_ranked(spark):
+    fact = spark.createDataFrame([("a", 1, 5), ("b", 2, 9), ("c", 3, 5), ("d", 2, None), ("e", None, 99)], "order_number string, customer_key long, sales_amount int")
+    customers = spark.createDataFrame([(1, "CK-1"), (2, "CK-2"), (3, None)], "customer_key long, customer_number string")
+    got = [tuple(r) for r in reports.top_customers_by_sales(fact, customers, k=2).orderBy("rank").collect()]
+    assert got == [(1, 2, "CK-2", 9, 2), (2, 1, "CK-1", 5, 1)]
