@@ -6,12 +6,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-# A dimension projection of (lookup column, key) is broadcast to the fact
-# only below this many rows (two narrow columns, well under 100 MB); above
-# it the lookup is a shuffled join, with AQE splitting skewed fact
-# partitions.
+# A side known to be below these bounds may be broadcast; above them a join
+# shuffles, with AQE splitting skewed partitions. The rows bound keys alone.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 128 << 20
+TEXT_BYTES = 48  # what a text value is reckoned to take
+
+
+def small_enough(df: DataFrame, rows: int | None) -> bool:
+    """Whether ``df`` with its counted ``rows`` may be broadcast: its columns'
+    estimated bytes stay within ``BROADCAST_MAX_BYTES``."""
+    width = sum(TEXT_BYTES if isinstance(f.dataType, StringType) else 8 for f in df.schema.fields)
+    return rows is not None and rows * width <= BROADCAST_MAX_BYTES
 
 
 def number_rows(
@@ -92,11 +100,11 @@ def lookup_key(
     Only the two needed dimension columns travel. Unmatched fact rows keep
     a null key; several matching dimension rows multiply the fact row. The
     dimension side is broadcast only when its row count ``dim_rows`` is
-    known and under ``BROADCAST_MAX_ROWS``; otherwise both sides shuffle on
+    known and its bytes are ``small_enough``; otherwise both sides shuffle on
     the key and adaptive execution splits a hot key's fact partition.
     """
     d = dim.select(F.col(dim_col).alias("_lk_on"), F.col(key).alias("_lk_key"))
-    if dim_rows is not None and dim_rows <= BROADCAST_MAX_ROWS:
+    if small_enough(d, dim_rows):
         d = F.broadcast(d)
     joined = fact.join(d, fact[fact_col] == d["_lk_on"], "left")
     return joined.drop("_lk_on").withColumnRenamed("_lk_key", key)

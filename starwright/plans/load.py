@@ -195,16 +195,17 @@ def silver_load(
     bronze: dict[str, DataFrame],
     store: TableStore,
     as_of=C.DEFAULT_AS_OF,
-    load_ts=S.DEFAULT_LOAD_TS,
+    load_ts=None,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Write the six silver relations, each stamped with ``load_ts``.
+    """Write the six silver relations, each stamped with ``load_ts``, or with
+    the time when the run began.
 
     One report row per relation: relation, rows_written, status.
     """
     run_id = run_id or new_run_id()
     load = LayerLoad(store, "silver", run_id)
-    silver = S.build_silver(bronze, as_of, load_ts)
+    silver = S.build_silver(bronze, as_of, load_ts or store.run_started(run_id))
     for name, df in silver.items():
         load.write(name, lambda d=df: d)
     load.close()
@@ -250,6 +251,21 @@ def read_gold(store: TableStore) -> dict[str, DataFrame]:
     return store.read_group("gold", STAR)
 
 
+def create_views(store: TableStore) -> None:
+    """Let SQL read the written relations by name, as ``silver.stg_sales`` or
+    ``gold.fact_sales``.
+
+    The views show the versions committed now; a call after the next load
+    moves them on, one view after the other.
+    """
+    versions = {("silver", n): store.last_commit("silver", n)["version"] for n in S.SILVER_RELATIONS}
+    versions |= {("gold", n): v for n, v in store.last_commit("gold", STAR)["versions"].items()}
+    for layer in ("silver", "gold"):
+        store.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION '{store.root}/{layer}'")
+    for (layer, name), version in versions.items():
+        store.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT * FROM parquet.`{store.version_path(layer, name, version)}`")
+
+
 def run_model_tests(store: TableStore, as_of=C.DEFAULT_AS_OF, run_id: str = "") -> DataFrame:
     """Run every model test over the written silver and gold relations and
     keep the report as relation ``tests/model_test_report``."""
@@ -276,10 +292,11 @@ def audit_rows(store: TableStore, run_id: str) -> DataFrame:
 
 def load_bronze_and_silver(
     spark: SparkSession, files: dict[str, str], store: TableStore, run_id: str | None = None,
-    as_of=C.DEFAULT_AS_OF, load_ts=S.DEFAULT_LOAD_TS,
+    as_of=C.DEFAULT_AS_OF, load_ts=None,
 ) -> DataFrame:
     """Bronze then silver load; returns the audit rows of the run."""
     run_id = run_id or new_run_id()
+    load_ts = load_ts or store.run_started(run_id)
     bronze_load(spark, files, store, run_id)
     silver_load(spark, read_bronze(store), store, as_of, load_ts, run_id)
     return audit_rows(store, run_id)
@@ -291,7 +308,7 @@ def warehouse_refresh(
     store: TableStore,
     run_id: str | None = None,
     as_of=C.DEFAULT_AS_OF,
-    load_ts=S.DEFAULT_LOAD_TS,
+    load_ts=None,
 ) -> DataFrame:
     """Bronze, silver and gold loads and the model tests, end to end.
 
@@ -301,6 +318,7 @@ def warehouse_refresh(
     layer, relation, rows_written.
     """
     run_id = run_id or new_run_id()
+    load_ts = load_ts or store.run_started(run_id)
     bronze_load(spark, files, store, run_id)
     silver_load(spark, read_bronze(store), store, as_of, load_ts, run_id)
     gold_build(spark, read_silver(store), store, run_id)

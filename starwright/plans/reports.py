@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright.functions import clean as C
-from starwright.operators.keys import BROADCAST_MAX_ROWS
+from starwright.operators.keys import small_enough
 from starwright.plans import gold as G
 from starwright.plans.star import build_star
 
@@ -30,7 +30,7 @@ def attach(fact: DataFrame, dim: DataFrame, key: str, columns: list[str], dim_ro
     Surrogate keys are unique in their dimension, so no fact row multiplies.
     """
     d = dim.select(F.col(key).alias("_at_key"), *columns)
-    if dim_rows is not None and dim_rows <= BROADCAST_MAX_ROWS:
+    if small_enough(d, dim_rows):
         d = F.broadcast(d)
     return fact.join(d, fact[key] == d["_at_key"], "left").drop("_at_key")
 

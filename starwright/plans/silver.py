@@ -20,9 +20,10 @@ SILVER_RELATIONS = ("stg_customers", "stg_products", "stg_sales", "stg_demograph
 
 
 def load_ts_col(load_ts=DEFAULT_LOAD_TS):
-    """The load timestamp as a timestamp literal (session time zone)."""
+    """The load timestamp as a timestamp literal; without an offset of its
+    own it is read in the session time zone."""
     if isinstance(load_ts, _dt.datetime):
-        load_ts = load_ts.strftime("%Y-%m-%d %H:%M:%S.%f")
+        load_ts = load_ts.isoformat()
     return F.lit(str(load_ts)).cast("timestamp").alias("dws_create_date")
 
 

@@ -99,6 +99,12 @@ class TableStore:
         if not self._create_marker(info, layer, name, "_commits", f"{version:08d}"):
             raise RuntimeError(f"{layer}.{name} version {version} was committed by another writer")
 
+    def run_started(self, run_id: str) -> _dt.datetime:
+        """When a run began: recorded at the first call and kept for restarts."""
+        marker = ("_runs", uuid.uuid5(uuid.NAMESPACE_OID, run_id).hex)
+        self._create_marker({"run_id": run_id, "started": _dt.datetime.now(_dt.timezone.utc).isoformat()}, *marker)
+        return _dt.datetime.fromisoformat(self._read_marker(*marker)["started"])
+
     # -- reading and writing --------------------------------------------------
     def exists(self, layer: str, name: str) -> bool:
         return bool(self._commits(layer, name))
@@ -109,7 +115,10 @@ class TableStore:
         if info is None:
             raise FileNotFoundError(f"{layer}.{name} has no committed version under {self.root}")
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(f"{self.location(layer, name)}/v{info['version']:08d}")
+        return reader.parquet(self.version_path(layer, name, info["version"]))
+
+    def version_path(self, layer: str, name: str, version: int) -> str:
+        return f"{self.location(layer, name)}/v{version:08d}"
 
     def publish(self, layer: str, group: str, names: list[str], run_id: str = "") -> None:
         """Make the committed versions of several relations visible together
@@ -122,7 +131,7 @@ class TableStore:
         info = self.last_commit(layer, group)
         if info is None:
             raise FileNotFoundError(f"{layer}.{group} was never published under {self.root}")
-        return {n: self.spark.read.parquet(f"{self.location(layer, n)}/v{v:08d}") for n, v in info["versions"].items()}
+        return {n: self.spark.read.parquet(self.version_path(layer, n, v)) for n, v in info["versions"].items()}
 
     def replace(self, df: DataFrame, layer: str, name: str, run_id: str = "", batch_id: int | None = None) -> int:
         """Write ``df`` as the new whole version of a relation; returns its rows.

@@ -16,8 +16,8 @@ order), so the customer state never has to be rewritten: each micro-batch
 writes only its own latest records as one part keyed by the batch id
 (``TableStore.write_part``), and readers take the latest over the parts
 after the last compaction and the compacted table. A batch costs what the
-batch holds, not what the table holds; ``compact_customers`` folds the
-parts into one table when readers should scan less.
+batch holds, not what the table holds; the parts are folded into one table,
+one row per customer id, at the end of a run and every ``FOLD_EVERY`` batches.
 
 The product history is small (a few versions per product number) and is
 rewritten as a new whole version per micro-batch, with the batch id in the
@@ -43,6 +43,7 @@ from starwright.sources.schemas import CRM_CUST_INFO, CRM_PRD_INFO, CRM_SALES_DE
 
 CUSTOMER_STATE = ("stream", "customer_latest")
 PRODUCT_STATE = ("stream", "product_history")
+FOLD_EVERY = 50
 
 
 def _already_applied(store: TableStore, state: tuple[str, str], batch_id: int) -> bool:
@@ -68,6 +69,8 @@ def merge_customer_batch(store: TableStore, batch: DataFrame, batch_id: int) ->
     customer id becomes part ``batch_id`` of the customer state."""
     incoming = batch.filter(F.col("cst_id").isNotNull()).select(*CRM_CUST_INFO.fieldNames())
     store.write_part(dedup_latest(incoming, ["cst_id"], "cst_create_date"), *CUSTOMER_STATE, batch_id)
+    if (batch_id + 1) % FOLD_EVERY == 0:
+        compact_customers(store)
 
 
 def latest_customers(store: TableStore) -> DataFrame:
@@ -110,6 +113,7 @@ def customers_latest_upsert(
     returns the cleansed customer table after the available files."""
     stream = spark.readStream.schema(CRM_CUST_INFO).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     _run(stream, lambda df, bid: merge_customer_batch(store, df, bid), checkpoint)
+    compact_customers(store)
     return cleansed_customers(latest_customers(store))
 
 

@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from starwright.operators.history import dedup_latest, next_start_end
-from starwright.operators.keys import lookup_key, number_rows
+from starwright.operators.keys import lookup_key, number_rows, small_enough
 
 
 def test_dedup_latest_null_dates_rank_lowest(spark):
@@ -103,3 +103,10 @@ def test_lookup_key_keeps_unmatched_and_multiplies(spark):
         out = lookup_key(fact, dim, "id", "id", "key", rows)
         got = sorted((r.v, r.key) for r in out.collect())
         assert got == [("a", 10), ("b", 20), ("b", 21), ("c", None), ("d", None)]
+
+
+def test_broadcast_is_bounded_by_bytes(spark):
+    keys = spark.createDataFrame([], "a long, b long")
+    texts = spark.createDataFrame([], "a long, b string, c string, d string, e string")
+    assert small_enough(keys, 2_000_000) and not small_enough(texts, 2_000_000)
+    assert not small_enough(keys, None)

@@ -120,7 +120,8 @@ def test_refresh_resumes_after_a_stop(spark, small, tmp_path):
     out = {(r.layer, r.relation): r.rows_written for r in L.warehouse_refresh(spark, files, store, run).collect()}
     assert store.last_commit("gold", "dim_products")["version"] == before  # not written twice
     assert len(out) == 15
-    assert rows_of(store.read("silver", "stg_sales")) == rows_of(S.stg_sales(read_raw(spark, small)["crm_sales_details"]))
+    sales = S.stg_sales(read_raw(spark, small)["crm_sales_details"], store.run_started(run))
+    assert rows_of(store.read("silver", "stg_sales")) == rows_of(sales)
     fact = store.read("gold", "fact_sales")
     dims = {n: store.read("gold", n) for n in ("dim_customers", "dim_products")}
     orphans = fact.join(dims["dim_products"], "product_key", "left_anti").filter(F.col("product_key").isNotNull())
@@ -129,6 +130,23 @@ def test_refresh_resumes_after_a_stop(spark, small, tmp_path):
     assert tests.count() == 39
 
 
+def test_relations_are_read_by_name_and_stamped_with_the_start(spark, small, tmp_path):
+    store = TableStore(spark, str(tmp_path / "wh"))
+    before = dt.datetime.now()
+    L.silver_load(spark, read_raw(spark, small), store, run_id="run-v")
+    L.gold_build(spark, L.read_silver(store), store, "run-v")
+    L.create_views(store)
+    assert rows_of(spark.table("gold.fact_sales")) == rows_of(L.read_gold(store)["fact_sales"])
+    stamps = [r[0] for r in spark.sql("SELECT DISTINCT dws_create_date FROM silver.stg_sales").collect()]
+    assert len(stamps) == 1 and before <= stamps[0] <= dt.datetime.now()
+    assert store.run_started("run-v").timestamp() == stamps[0].timestamp()  # a restart keeps it
+
+
+def test_load_stamp_keeps_its_offset(spark):
+    stamp = dt.datetime(2026, 1, 1, 12, tzinfo=dt.timezone(dt.timedelta(hours=2)))
+    assert spark.range(1).select(S.load_ts_col(stamp).cast("long")).first()[0] == int(stamp.timestamp())
+
+
 def test_stopped_build_leaves_the_last_star_schema_readable(spark, small, tmp_path):
     store = TableStore(spark, str(tmp_path / "wh"))
     silver = S.build_silver(read_raw(spark, small))

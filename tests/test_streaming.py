@@ -38,6 +38,8 @@ def test_customer_upsert_equals_batch_result(spark, odd, tmp_path):
         store = TableStore(spark, str(tmp_path / f"wh{pieces}"))
         out = M.customers_latest_upsert(spark, src, store, str(tmp_path / f"ck{pieces}"))
         assert rows_of(out) == expected
+        stored = store.read(*M.CUSTOMER_STATE)
+        assert stored.count() == stored.select("cst_id").distinct().count() == len(expected)
 
 
 def test_customer_merge_reapplied_batch_changes_nothing(spark, small, tmp_path):
