@@ -70,16 +70,16 @@ class Bm25Index:
         length = np.bincount(docs, minlength=n_docs)
         norm = k1 * (1 - b + b * length / max(length.mean(), 1))
         self.weights = self.idf[term] * tf * (k1 + 1) / (tf + norm[self.docs])
-        # each document's terms that others hold too, rarest first
+        # each document's terms that others hold too; no other term changes a score
         shared = np.flatnonzero(df[term] > 1)
-        order = shared[np.lexsort((df[term[shared]], self.docs[shared]))]
+        order = shared[np.argsort(self.docs[shared], kind="stable")]
         self.terms = term[order]
         self.first = np.searchsorted(self.docs[order], np.arange(n_docs + 1))
         self.n_docs = n_docs
 
-    def neighbours(self, doc: int, query_terms: int) -> np.ndarray:
-        """Documents by falling score for the rarest shared terms of ``doc``."""
-        query = self.terms[self.first[doc] : min(self.first[doc + 1], self.first[doc] + query_terms)]
+    def neighbours(self, doc: int) -> np.ndarray:
+        """Documents by falling score for all terms of ``doc``."""
+        query = self.terms[self.first[doc] : self.first[doc + 1]]
         if not len(query):
             return query
         hits = np.concatenate([np.arange(self.starts[t], self.starts[t + 1]) for t in query])
@@ -88,7 +88,7 @@ class Bm25Index:
         return found[np.argsort(-scores[found], kind="stable")]
 
 
-def fill_windows(sizes: np.ndarray, index: Bm25Index, window: int, query_terms: int) -> list[tuple[int, int, int, int, int]]:
+def fill_windows(sizes: np.ndarray, index: Bm25Index, window: int) -> list[tuple[int, int, int, int, int]]:
     """(document, start, length, sequence, offset) of every piece.
 
     All sequences hold exactly ``window`` tokens but those of the rest, whose
@@ -107,7 +107,7 @@ def fill_windows(sizes: np.ndarray, index: Bm25Index, window: int, query_terms:
             while done[following] >= sizes[following]:
                 following += 1
             doc = following
-            queue = iter(index.neighbours(doc, query_terms))
+            queue = iter(index.neighbours(doc))
         while done[doc] < sizes[doc]:
             length = int(min(sizes[doc] - done[doc], room))
             out.append((doc, int(done[doc]), length, sequence, target - room))
@@ -128,7 +128,6 @@ def pack(
     text_col: str = "text",
     window: int = 4096,
     end_id: int = 2,
-    query_terms: int = 16,
     tokenizer_path: str | None = None,
 ) -> DataFrame:
     """Pack all documents into sequences of at most ``window`` tokens.
@@ -140,8 +139,7 @@ def pack(
     Every token lies in exactly one piece.
 
     Documents are indexed in shards of about 8 MB of text as they are read;
-    a sequence mixes documents of one shard. ``query_terms`` bounds the words
-    of the seed that are looked up, rarest first. Per shard, all sequences are
+    a sequence mixes documents of one shard. Per shard, all sequences are
     full but at most a dozen, whose lengths are powers of two.
 
     ``window`` is a power of two. A null or empty text is packed as
@@ -164,7 +162,7 @@ def pack(
                 index = Bm25Index(np.repeat(np.arange(len(sizes)), np.diff(first)), terms, len(sizes))
                 ids = np.insert(ids, bounds[1:], end_id)
                 bounds = np.append(0, np.cumsum(sizes))
-                doc, start, length, sequence, offset = np.array(fill_windows(sizes, index, window, query_terms), np.int64).reshape(-1, 5).T
+                doc, start, length, sequence, offset = np.array(fill_windows(sizes, index, window), np.int64).reshape(-1, 5).T
                 raw, at = ids.tobytes(), bounds[doc] + start
                 yield pa.RecordBatch.from_arrays(
                     [

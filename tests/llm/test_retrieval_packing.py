@@ -38,8 +38,15 @@ def test_every_token_lies_in_one_piece(spark):
 def test_the_nearest_neighbour_shares_the_rare_words():
     docs = [[0, 1, 2, 3], [0, 4, 5, 6], [0, 1, 2, 7], [0, 8, 9, 4]]
     index = Bm25Index(np.repeat(np.arange(4), 4), np.array(docs).ravel(), 4)
-    assert [d for d in index.neighbours(0, 16) if d != 0][0] == 2
-    assert [d for d in index.neighbours(1, 16) if d != 1][0] == 3
+    assert [d for d in index.neighbours(0) if d != 0][0] == 2
+    assert [d for d in index.neighbours(1) if d != 1][0] == 3
+
+
+def test_all_terms_of_a_document_count():
+    # 0 shares twenty rare terms with one document each, and forty others with document 1
+    docs = [[*range(60)], [*range(20, 60)], *([k, *range(100 + 50 * k, 140 + 50 * k)] for k in range(20)), *([*range(20, 60)] for _ in range(3))]
+    index = Bm25Index(np.repeat(np.arange(len(docs)), [len(d) for d in docs]), np.concatenate(docs), len(docs))
+    assert [d for d in index.neighbours(0) if d != 0][0] == 1
 
 
 def test_empty_table(spark):
