@@ -2,14 +2,22 @@ import os
 from collections import defaultdict
 
 import numpy as np
-from llm.helpers import ODD_TEXTS, prose
+import pytest
+from llm.helpers import ODD_TEXTS, WORDS, prose
 from tokenizers import Tokenizer
 
-from starwright.llm.retrieval_packing import Bm25Index, pack
+from starwright.llm import retrieval_packing
+from starwright.llm.retrieval_packing import Bm25Index, pack, postings, weighed
 
 SCHEMA = "doc_id long, text string, start int"
 
 
+def index_of(docs: list[list[int]]) -> Bm25Index:
+    lengths = np.array([len(d) for d in docs])
+    terms, held, at, times = postings(np.repeat(np.arange(len(docs)), lengths), np.concatenate(docs).astype(np.uint64), len(docs))
+    return weighed(terms, held, at, times, lengths, held, len(docs), lengths.mean())
+
+
 def test_every_token_lies_in_one_piece(spark):
     texts = ODD_TEXTS + [prose(k, 30 + 17 * k) for k in range(120)] + ["<|endoftext|> Ünïcode I'M"]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
@@ -37,16 +45,30 @@ def test_every_token_lies_in_one_piece(spark):
 
 def test_the_nearest_neighbour_shares_the_rare_words():
     docs = [[0, 1, 2, 3], [0, 4, 5, 6], [0, 1, 2, 7], [0, 8, 9, 4]]
-    index = Bm25Index(np.repeat(np.arange(4), 4), np.array(docs).ravel(), 4)
+    index = index_of(docs)
     assert [d for d in index.neighbours(0) if d != 0][0] == 2
     assert [d for d in index.neighbours(1) if d != 1][0] == 3
 
 
 def test_all_terms_of_a_document_count():
-    # 0 shares twenty rare terms with one document each, and forty others with document 1
+    # 0 shares twenty rare terms with one document each, and forty others with document 1 and its three copies
     docs = [[*range(60)], [*range(20, 60)], *([k, *range(100 + 50 * k, 140 + 50 * k)] for k in range(20)), *([*range(20, 60)] for _ in range(3))]
-    index = Bm25Index(np.repeat(np.arange(len(docs)), [len(d) for d in docs]), np.concatenate(docs), len(docs))
-    assert [d for d in index.neighbours(0) if d != 0][0] == 1
+    index = index_of(docs)
+    assert set([d for d in index.neighbours(0) if d != 0][:4]) == {1, 22, 23, 24}
+
+
+@pytest.mark.parametrize("local_tokens", [1 << 20, 1000])
+def test_related_documents_meet_wherever_they_are_stored(spark, monkeypatch, local_tokens):
+    monkeypatch.setattr(retrieval_packing, "LOCAL_TOKENS", local_tokens)
+    # document k and k + 40 share their words with no other; they lie in different partitions
+    texts = [" ".join(f"{w}{k % 40}x" for w in WORDS) for k in range(80)]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], SCHEMA).repartitionByRange(2, "doc_id")
+    rows = pack(docs, window=128).collect()
+    assert sum(r["length"] for r in rows) == sum({r["doc_id"]: r["doc_tokens"] for r in rows}.values())
+    held = defaultdict(set)
+    for r in rows:
+        held[r["doc_id"]].add(r["sequence_id"])
+    assert sum(bool(held[k] & held[k + 40]) for k in range(40)) >= 30
 
 
 def test_empty_table(spark):
