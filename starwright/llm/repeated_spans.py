@@ -64,7 +64,7 @@ def neighbourhoods(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[
 
 
 def _run_id(sample: np.ndarray, content: np.ndarray) -> np.ndarray:
-    return mix(sample.view(np.uint64) + content.astype(np.uint32).astype(np.uint64)).view(np.int64)
+    return mix(mix(sample.view(np.uint64)) + content.view(np.uint64)).view(np.int64)
 
 
 def _packed(values: np.ndarray, sizes: np.ndarray) -> list[bytes]:
@@ -87,11 +87,11 @@ def _reports(sample: np.ndarray, content: np.ndarray, owner: np.ndarray) -> pa.R
     repeats, who = run[later], owner[later]
     by_doc = np.argsort(who, kind="stable")
     named, sizes = np.unique(who, return_counts=True)
-    sample, content = sample[order][new], content[order][new].astype(np.int32)
+    sample, content = sample[order][new], content[order][new]
     return pa.RecordBatch.from_arrays(
         [
             pa.array(np.concatenate([sample, mix(named.view(np.uint64)).view(np.int64)])),
-            pa.array(np.concatenate([content, np.zeros(len(named), np.int32)])),
+            pa.array(np.concatenate([content, np.zeros(len(named), np.int64)])),
             pa.array(np.concatenate([owner[new], named])),
             pa.array([None] * len(sample) + _packed(repeats[by_doc], sizes), pa.binary()),
         ],
@@ -99,7 +99,7 @@ def _reports(sample: np.ndarray, content: np.ndarray, owner: np.ndarray) -> pa.R
     )
 
 
-_REPORTS = "sample long, content int, doc long, known binary"
+_REPORTS = "sample long, content long, doc long, known binary"
 
 
 def _samples(docs: DataFrame, length: int) -> DataFrame:

@@ -1,8 +1,9 @@
 import random
 
+import numpy as np
 from llm.helpers import ODD_TEXTS, prose
 
-from starwright.llm.repeated_spans import remove_repeated_spans, without_repeated_spans
+from starwright.llm.repeated_spans import _reports, _run_id, remove_repeated_spans, without_repeated_spans
 
 SCHEMA = "doc_id long, text string, row long"
 
@@ -61,3 +62,11 @@ def test_texts_keep_whole_characters_and_all_columns(spark):
 
 def test_empty_table(spark):
     assert remove_repeated_spans(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_contents_that_differ_in_their_high_bits_stay_apart():
+    sample, content = np.array([7, 7]), np.array([5, 5 + (1 << 32)])
+    assert len(set(_run_id(sample, content).tolist())) == 2
+    rows = _reports(sample, content, np.array([1, 2])).to_pylist()
+    assert [r["known"] for r in rows] == [None, None]
+    assert {r["content"] for r in rows} == set(content.tolist())
