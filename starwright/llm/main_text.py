@@ -3,7 +3,7 @@
 Every element of a page gets a density: its characters per tag, lowered by
 the share of link text. The element whose children's densities sum highest
 holds the article; the least density on its path up to the body separates
-text from furniture elsewhere on the page.
+text from furniture beside that path.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section table tr ul".split()
 )
 # never part of an article's text
-DROPPED = frozenset("head script style noscript template iframe object svg canvas nav footer aside form button select textarea input dialog menu".split())
+DROPPED = frozenset("head script style noscript template iframe object svg canvas nav footer aside button select textarea input dialog menu".split())
 DROPPED_ROLES = frozenset("alert banner complementary contentinfo dialog menu navigation search".split())
 DROPPED_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer disqus footer menu modal nav navbar navigation newsletter notice pagination popup promo promoted related share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
@@ -38,6 +38,7 @@ class _Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.dropped, self.open = ["#page"], [-1], [False], [0]
+        self.doubtful = [False]  # furniture by name, unless the text is in it
         self.parts: list[tuple[int, str | None]] = []
 
     def _close(self, names: tuple[str, ...], barriers: frozenset[str] | tuple[str, ...] = ()) -> None:
@@ -61,6 +62,7 @@ class _Page(HTMLParser):
         self.tags.append(tag)
         self.parents.append(parent)
         self.dropped.append(self.dropped[parent] or self._furniture(tag, attrs))
+        self.doubtful.append(tag == "form" or (tag not in ("html", "body", "main", "article") and self._named(attrs)))
         if tag not in VOID:
             self.open.append(len(self.tags) - 1)
 
@@ -72,12 +74,14 @@ class _Page(HTMLParser):
         if tag == "header" and not any(self.tags[i] in ("article", "main") for i in self.open):
             return True
         for name, value in attrs:
-            if name in ("class", "id") and value and not DROPPED_NAMES.isdisjoint(re.split(r"[^a-z]+", value.lower())):
-                return True
             if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "role" and value in DROPPED_ROLES):
                 return True
         return False
 
+    @staticmethod
+    def _named(attrs: list[tuple[str, str | None]]) -> bool:
+        return any(name in ("class", "id") and value and not DROPPED_NAMES.isdisjoint(re.split(r"[^a-z]+", value.lower())) for name, value in attrs)
+
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.parts.append((self.open[-1], None))
@@ -88,6 +92,30 @@ class _Page(HTMLParser):
             self.parts.append((self.open[-1], data))
 
 
+def _drop_doubtful(page: _Page) -> None:
+    """Drop what is furniture by name, but not what holds most of the page's
+    unlinked text or wraps its article. Text in an article tag counts more,
+    so that long comments beside an article do not pass for it."""
+    n = len(page.tags)
+    linked, tagged = [False] * n, [False] * n
+    for i in range(1, n):
+        linked[i] = linked[page.parents[i]] or page.tags[i] == "a"
+        tagged[i] = tagged[page.parents[i]] or page.tags[i] in ("article", "main")
+    weight, article = [0] * n, [0] * n
+    for node, text in page.parts:
+        if text and not linked[node]:
+            chars = len("".join(text.split()))
+            weight[node] += 4 * chars if tagged[node] else chars
+            article[node] += chars if tagged[node] else 0
+    for i in range(n - 1, 0, -1):
+        weight[page.parents[i]] += weight[i]
+        article[page.parents[i]] += article[i]
+    for i in range(1, n):
+        most = weight[i] and 2 * weight[i] >= weight[0]
+        wraps = article[i] and not tagged[i] and 2 * article[i] >= article[0]
+        page.dropped[i] = page.dropped[i] or page.dropped[page.parents[i]] or (page.doubtful[i] and not most and not wraps)
+
+
 def _densities(page: _Page) -> tuple[list[float], list[float]]:
     """Composite density of every element, and the sum over its children."""
     n = len(page.tags)
@@ -147,6 +175,7 @@ def main_text(html: str) -> str:
     page = _Page()
     page.feed(html)
     page.close()
+    _drop_doubtful(page)
     chosen = _chosen(page)
     inside = [False] * len(page.tags)
     for i, parent in enumerate(page.parents):

@@ -16,6 +16,13 @@ def test_headings_and_lists_inside_the_article_stay():
     assert main_text(page) == f"The mill\n\n{TEXT}\n\nwheel\n\ndam"
 
 
+def test_wrappers_named_like_furniture_keep_the_article():
+    for wrapper in ("div class='has-sidebar'", "div id='content-with-related'", "form action='/'"):
+        for tag in ("article", "div"):
+            page = f"<body>{MENU}<{wrapper}><{tag}>{ARTICLE}</{tag}><div class='sidebar'>Read more.</div></{wrapper.split()[0]}><footer>Imprint</footer></body>"
+            assert main_text(page) == TEXT, (wrapper, tag)
+
+
 def test_broken_markup_and_odd_rows(spark):
     pages = [None, "", "no markup at all", "<div><p>open &lt; and &#233; <b>bold", "<" * 5000, "<div>" * 3000 + "deep" + "</div>" * 3000, "<script>never closed"]
     df = spark.createDataFrame([(i, h, "x") for i, h in enumerate(pages)], "page_id long, html string, text string")
