@@ -21,6 +21,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section table tr ul".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 header".split())
 # never part of an article's text
 DROPPED = frozenset("head script style noscript template iframe object svg canvas nav footer aside button select textarea input dialog menu".split())
 DROPPED_ROLES = frozenset("alert banner complementary contentinfo dialog menu navigation search".split())
@@ -152,20 +153,15 @@ def _chosen(page: _Page) -> set[int]:
     path = [best]
     while path[-1] > 0:
         path.append(page.parents[path[-1]])
-    articles = [i for i in path if page.tags[i] in ("article", "main")]
-    if articles:
-        return {articles[-1]}
-    under = [False] * len(total)
-    for i in range(len(total)):
-        under[i] = i == best or (i > 0 and under[page.parents[i]])
-    articles = [i for i, tag in enumerate(page.tags) if tag in ("article", "main") and under[i] and not page.dropped[i]]
-    if len(articles) == 1:
-        return set(articles)
     threshold = min(density[i] for i in path)
+    # short headings of a tagged article belong to it whatever their density
+    tagged = max((k for k, i in enumerate(path) if page.tags[i] in ("article", "main")), default=-1)
+    above, titled = set(path[1:]), set(path[1 : tagged + 1])
     chosen = {best}
     for i, parent in enumerate(page.parents):
-        if parent in path[1:] and i not in path and page.tags[i] in BLOCKS and density[i] >= max(threshold, density[best]):
-            chosen.add(i)
+        if parent in above and i not in above and i != best and page.tags[i] in BLOCKS:
+            if density[i] >= threshold or (parent in titled and page.tags[i] in HEADINGS):
+                chosen.add(i)
     return chosen
 
 

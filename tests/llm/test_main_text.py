@@ -23,6 +23,17 @@ def test_wrappers_named_like_furniture_keep_the_article():
             assert main_text(page) == TEXT, (wrapper, tag)
 
 
+def test_sections_beside_the_densest_one_stay():
+    section = "<section><p>Later the wheel was <i>sold</i> to a <b>museum</b>, where it turns <i>again</i> on Sundays and delights the children.</p></section>"
+    page = f"<body>{MENU}<div><section>{ARTICLE}{ARTICLE}</section>{section}<ul><li><a href='/c'>Older</a><li><a href='/d'>Newer</a></ul></div></body>"
+    assert main_text(page) == f"{TEXT}\n\n{TEXT}\n\nLater the wheel was sold to a museum, where it turns again on Sundays and delights the children."
+
+
+def test_density_selects_the_text_beside_a_tagged_teaser():
+    teaser = "<article><a href='/t'>Ten more mills to see</a></article>"
+    assert main_text(f"<body><main>{teaser}<div>{ARTICLE}</div></main></body>") == TEXT
+
+
 def test_broken_markup_and_odd_rows(spark):
     pages = [None, "", "no markup at all", "<div><p>open &lt; and &#233; <b>bold", "<" * 5000, "<div>" * 3000 + "deep" + "</div>" * 3000, "<script>never closed"]
     df = spark.createDataFrame([(i, h, "x") for i, h in enumerate(pages)], "page_id long, html string, text string")
