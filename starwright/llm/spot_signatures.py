@@ -25,19 +25,21 @@ CLASS_BASE = 5
 def signatures(text: Column) -> Column:
     """Ascending 32-bit hashes of the distinct spot signatures of a text.
 
-    Besides the common words, one content word in sixteen is a spot, so that
-    texts without common words have signatures too.
+    Besides the common words, one content word in sixteen is a spot. In a text
+    that has neither, every word is, so only texts without words have no
+    signature.
     """
     common = lambda w: w.isin(*sorted(set(COMMON_WORDS)))
     spot = lambda w: common(w) | (F.xxhash64(w) % 16 == 0)
     bind = lambda value, use: F.get(F.transform(F.array(value), use), F.lit(0))
 
     def of(words: Column) -> Column:
-        def sign(word: Column, i: Column) -> Column:
+        def sign(word: Column, i: Column, every: Column) -> Column:
             chain = F.filter(F.slice(words, i + 2, F.lit(REACH)), lambda w: ~common(w))
-            return F.when(spot(word), bind(chain, lambda c: F.xxhash64(word, *[F.get(c, F.lit(k)) for k in range(CHAIN)]).bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")))
+            return F.when(every | spot(word), bind(chain, lambda c: F.xxhash64(word, *[F.get(c, F.lit(k)) for k in range(CHAIN)]).bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")))
 
-        return F.array_sort(F.array_distinct(F.array_compact(F.transform(words, sign))))
+        signs = bind(~F.exists(words, spot), lambda every: F.transform(words, lambda word, i: sign(word, i, every)))
+        return F.array_sort(F.array_distinct(F.array_compact(signs)))
 
     return bind(F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), ""), of)
 

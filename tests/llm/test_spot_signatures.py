@@ -1,6 +1,6 @@
 import hashlib
 
-from llm.helpers import ODD_TEXTS, prose
+from llm.helpers import ODD_TEXTS, WORDS, prose
 
 from starwright.llm.spot_signatures import fingerprints
 
@@ -29,6 +29,14 @@ def test_fingerprints_follow_texts(spark):
             assert r["near_edited"] > 0.3 > r["near_next"]
 
 
+def test_only_texts_without_words_have_no_signature(spark):
+    texts = [f"{w}" for w in WORDS] + ["zebra " * 300, "", " .,; "]
+    out = {r["doc_id"]: r["fingerprint"] for r in fingerprints(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA)).collect()}
+    n = len(WORDS) + 1
+    assert len({out[i] for i in range(n)} - {""}) == n
+    assert out[n] == out[n + 1] == ""
+
+
 def test_missing_and_repeated_ids(spark):
     assert fingerprints(spark.createDataFrame([(None, "a b", ""), (1, "a b", ""), (1, "a b", "")], SCHEMA)).count() == 3
 
