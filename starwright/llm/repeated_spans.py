@@ -1,11 +1,11 @@
 """Removal of byte strings that repeat across documents.
 
-A suffix is sampled wherever its first bytes have the least hash among the
-suffixes nearby, so any two equal strings of ``length`` bytes are sampled at
-the same place. Spark sorts the sampled suffixes, spilling to disk as needed;
-neighbours in that order tell which neighbourhoods an earlier document holds
-too. What lies between samples follows from them, and single positions are
-compared only where the text around two equal samples differs.
+A position is sampled wherever the bytes that start there have the least hash
+nearby, so any two equal strings of ``length`` bytes are sampled at the same
+place. Spark brings equal hashes together; the hashes of the text around them
+tell which neighbourhoods an earlier document holds too. No suffix array is
+built. Single positions are compared only where the text around two equal
+samples differs.
 """
 
 from __future__ import annotations
