@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.session import scratch_path
+
 from . import byte_bpe
 from .jaccard_join import similar_components
 from .main_text import extract_main_text
@@ -13,8 +15,11 @@ from .quality_rules import judge_quality
 from .repeated_spans import remove_repeated_spans
 from .retrieval_packing import pack
 from .sharding import balanced_shards
+from .source_divergence import divergent_sources
 from .spot_signatures import fingerprints
 from .tables import read_table
+from .warc import archive_pages, id_of, read_chunks
+from .whitening import whiten
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,3 +83,29 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     out = extract_main_text(read_table(spark, folder, "pages"))
     return out.select("row.page_id", "row.url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Sources of each language by how far their vocabulary lies apart, and the
+    terms that set each source off from its language, to audit a corpus mix."""
+    return divergent_sources(read_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened coordinates of every embedding, a row each."""
+    out = whiten(read_table(spark, folder, "embeddings")).select("vec_id", "n", "deviation", F.inline("axes"))
+    return out.select("vec_id", "component", "n", F.col("deviation").try_cast("long").alias("deviation"), "whitened", "explained", "identity_error")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What the web archive written from all pages holds of each, as read back."""
+    pages = read_table(spark, folder, "pages")
+    archives = archive_pages(pages, scratch_path(spark, "archives"))
+    page = lambda name: id_of(name, pages.schema["page_id"].dataType.simpleString())
+    return read_chunks(archives).where("last").select(
+        page("record_id").alias("page_id"),
+        F.col("bytes_so_far").alias("payload_bytes"),
+        F.col("digest_so_far").alias("payload_digest"),
+        "record_type",
+        page("refers_to").alias("refers_to"),
+    )
