@@ -14,6 +14,11 @@ BROADCAST_MAX_ROWS = 2_000_000
 BROADCAST_MAX_BYTES = 128 << 20
 TEXT_BYTES = 48  # what a text value is reckoned to take
 
+# A key with more than this share of all rows is looked up apart; there can
+# be no more than 1 / HEAVY_SHARE such keys.
+HEAVY_SHARE = 0.001
+_SPREAD = 1024
+
 
 def small_enough(df: DataFrame, rows: int | None) -> bool:
     """Whether ``df`` with its counted ``rows`` may be broadcast: its columns'
@@ -87,6 +92,42 @@ def surrogate_key(
     return number_rows(df, order, name, num_partitions)[0]
 
 
+def heavy_keys(df: DataFrame, key: str, share: float = HEAVY_SHARE) -> list:
+    """The non-null values of ``key`` that more than ``share`` of all rows hold."""
+    total = df.count()
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return [r[0] for r in counts.filter(F.col("_n") > share * total).collect()]
+
+
+def left_join_spread(rows: DataFrame, table: DataFrame, key: str, table_rows: int | None = None) -> DataFrame:
+    """Left-join ``table`` onto ``rows`` on the column ``key`` of both, so that
+    no value of ``key``, null included, gathers its ``rows`` in one task.
+
+    A ``table`` whose counted ``table_rows`` are ``small_enough`` is broadcast.
+    Otherwise both sides shuffle, except for the heavy values of ``key``: their
+    few table rows are broadcast, and their ``rows`` and those without a key
+    are dealt over all tasks. The other columns of both sides must differ.
+    """
+    if small_enough(table, table_rows):
+        return rows.join(F.broadcast(table), key, "left")
+    heavy = heavy_keys(rows, key)
+    apart = table.filter(F.col(key).isin(heavy))
+    if heavy and not small_enough(table, apart.count()):
+        heavy = []  # too many table rows repeat these keys
+    others = [c for c in table.columns if c != key]
+    alone = F.col(key).isNull() | (F.col(key).isin(heavy) if heavy else F.lit(False))
+    # from the row itself: a task that runs again deals its rows alike
+    seat = F.pmod(F.xxhash64(*rows.columns), F.lit(_SPREAD)) + 1
+    dealt = rows.withColumn("_seat", F.when(alone, seat).otherwise(F.lit(0).cast("long")))
+    out = dealt.join(table.withColumn("_seat", F.lit(0).cast("long")), [key, "_seat"], "left")
+    if heavy:
+        near = apart.select(F.col(key).alias("_key"), *[F.col(c).alias(f"_near_{c}") for c in others])
+        out = out.join(F.broadcast(near), (F.col("_seat") > 0) & (F.col(key) == F.col("_key")), "left")
+        filled = {c: F.when(F.col("_seat") > 0, F.col(f"_near_{c}")).otherwise(F.col(c)) for c in others}
+        out = out.withColumns(filled)
+    return out.select(*rows.columns, *others)
+
+
 def lookup_key(
     fact: DataFrame,
     dim: DataFrame,
@@ -101,10 +142,12 @@ def lookup_key(
     a null key; several matching dimension rows multiply the fact row. The
     dimension side is broadcast only when its row count ``dim_rows`` is
     known and its bytes are ``small_enough``; otherwise both sides shuffle on
-    the key and adaptive execution splits a hot key's fact partition.
+    the key, heavy keys apart (``left_join_spread``). A stream cannot be
+    counted first; its batches leave hot keys to adaptive execution.
     """
-    d = dim.select(F.col(dim_col).alias("_lk_on"), F.col(key).alias("_lk_key"))
-    if small_enough(d, dim_rows):
-        d = F.broadcast(d)
-    joined = fact.join(d, fact[fact_col] == d["_lk_on"], "left")
-    return joined.drop("_lk_on").withColumnRenamed("_lk_key", key)
+    d = dim.select(F.col(dim_col).alias(fact_col), F.col(key).alias("_lk_key"))
+    if fact.isStreaming:
+        joined = fact.join(F.broadcast(d) if small_enough(d, dim_rows) else d, fact_col, "left")
+    else:
+        joined = left_join_spread(fact, d, fact_col, dim_rows)
+    return joined.withColumnRenamed("_lk_key", key)

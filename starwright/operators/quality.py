@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.clean import is_untrimmed
+from starwright.operators.keys import left_join_spread
 
 
 def repeated_keys(df: DataFrame, key: str, count_name: str = "row_count", include_null: bool = True) -> DataFrame:
@@ -89,19 +90,18 @@ def missing_references(fact: DataFrame, dims: dict[str, tuple[DataFrame, str, st
     Each dimension contributes its distinct keys with a presence flag
     through a left join, so a fact row is never multiplied; a dimension is
     broadcast only when its distinct key count is at most
-    ``broadcast_max_rows``. Adds ``missing``: the label of the failed
+    ``broadcast_max_rows``, and beyond that null and heavy references are
+    spread over all tasks. Adds ``missing``: the label of the failed
     reference, or 'both' when every reference fails; passing rows are
     removed.
     """
     out = fact
     flags = []
     for i, (label, (dim, dim_key, fact_col)) in enumerate(dims.items()):
-        keys = dim.select(F.col(dim_key).alias(f"_mr_k{i}")).filter(F.col(f"_mr_k{i}").isNotNull()).distinct()
+        keys = dim.select(F.col(dim_key).alias(fact_col)).filter(F.col(fact_col).isNotNull()).distinct()
         n = keys.count()
         keys = keys.withColumn(f"_mr_hit{i}", F.lit(True))
-        if n <= broadcast_max_rows:
-            keys = F.broadcast(keys)
-        out = out.join(keys, out[fact_col] == keys[f"_mr_k{i}"], "left").drop(f"_mr_k{i}")
+        out = left_join_spread(out, keys, fact_col, n if n <= broadcast_max_rows else None)
         flags.append((label, F.col(f"_mr_hit{i}").isNull()))
     any_missing = all_missing = None
     for _, miss in flags:

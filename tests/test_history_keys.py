@@ -8,7 +8,8 @@ import random
 from pyspark.sql import functions as F
 
 from starwright.operators.history import dedup_latest, next_start_end
-from starwright.operators.keys import lookup_key, number_rows, small_enough
+from starwright.operators import keys
+from starwright.operators.keys import left_join_spread, lookup_key, number_rows, small_enough
 
 
 def test_dedup_latest_null_dates_rank_lowest(spark):
@@ -105,6 +106,19 @@ def test_lookup_key_keeps_unmatched_and_multiplies(spark):
         assert got == [("a", 10), ("b", 20), ("b", 21), ("c", None), ("d", None)]
 
 
+def test_heavy_and_null_keys_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(keys, "BROADCAST_MAX_BYTES", 64)  # nearly every table counts as large
+    rows = [(7, k) for k in range(400)] + [(None, k) for k in range(400)] + [(k, k) for k in range(1000, 1200)]
+    fact = spark.createDataFrame(rows, "id long, v long")
+    dim = spark.createDataFrame([(7, "x"), (7, "y"), (1001, "z"), (None, "n")], "id long, name string")
+    assert keys.heavy_keys(fact, "id", share=0.1) == [7]
+    out = left_join_spread(fact, dim.withColumn("name", F.lit(1)), "id", 4)
+    assert out.columns == ["id", "v", "name"]
+    assert out.count() == len(rows) + 400
+    found = left_join_spread(fact, dim, "id", None).groupBy("id", "name").count().collect()
+    assert {(r[0], r[1]): r[2] for r in found if r[1] or r[0] is None} == {(7, "x"): 400, (7, "y"): 400, (1001, "z"): 1, (None, None): 400}
+
+
 def test_broadcast_is_bounded_by_bytes(spark):
     keys = spark.createDataFrame([], "a long, b long")
     texts = spark.createDataFrame([], "a long, b string, c string, d string, e string")
