@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,15 +26,22 @@ _LIMB = 40  # bits of a sum that travel in one row
 _LEAST = 1e-12  # an eigenvalue below this share of the largest is rounding
 
 
-def on_grid(vector: str):
-    """The entries of an array column as long integers ``floor(64 * c) + 1000000``;
-    null if the vector is null or empty, or an entry is null or not finite."""
-    c = F.transform(vector, lambda x: x.cast("double"))
-    sound = F.size(c) > 0
-    sound &= F.forall(c, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    # the greatest long below 2**62 leaves room for the offset
-    bounded = lambda x: F.least(F.greatest(F.floor(x * GRID), F.lit(-(1 << 62))), F.lit(1 << 62))
-    return F.when(sound, F.transform(c, lambda x: bounded(x) + OFFSET))
+def on_grid(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Every vector's length, 0 if it is null or an entry is null or not finite,
+    and the entries of the others in a row as integers ``floor(64 * c) + 1000000``."""
+    lengths = pc.fill_null(pc.list_value_length(vectors), 0).to_numpy().astype(np.int64)
+    entries = vectors.flatten().cast(pa.float64()).to_numpy(zero_copy_only=False)
+    row = np.repeat(np.arange(len(lengths)), lengths)
+    lengths[row[~np.isfinite(entries)]] = 0
+    # longs end at 2**63; a bound below leaves room for the offset
+    return lengths, np.clip(np.floor(entries[lengths[row] > 0] * GRID), -(2.0**62), 2.0**62).astype(np.int64) + OFFSET
+
+
+def _grid_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lengths, x = on_grid(batch.column(0))
+        ends, raw = 8 * np.cumsum(lengths), x.tobytes()
+        yield pa.record_batch([pa.array([raw[b - 8 * n : b] for b, n in zip(ends.tolist(), lengths.tolist()) if n], pa.binary())], ["x"])
 
 
 @dataclass(frozen=True)
@@ -49,9 +57,9 @@ class Whitening:
     identity_error: float
 
 
-def _matrix(column: pa.ListArray) -> np.ndarray:
-    """Vectors of equal length as one array, a row each."""
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+def _matrix(column: pa.BinaryArray) -> np.ndarray:
+    """Packed vectors of equal length as one array, a row each."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.int64).reshape(len(column), -1)
 
 
 def _planes(y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,11 +91,12 @@ def cross_counts(y: np.ndarray, counts: dict[int, np.ndarray]) -> None:
 
 def _fit(vectors: DataFrame, components: int) -> Whitening | None:
     """Learn from the distinct ``x`` vectors, all those of the commonest length."""
-    lengths = vectors.groupBy(F.size("x").alias("d")).count().orderBy(F.desc("count"), F.desc("d")).head(1)
+    size = (F.octet_length("x") / 8).cast("int")
+    lengths = vectors.groupBy(size.alias("d")).count().orderBy(F.desc("count"), F.desc("d")).head(1)
     if not lengths:
         return None
     d, n = lengths[0]
-    vectors = vectors.where(F.size("x") == d)
+    vectors = vectors.where(size == d)
 
     def bounds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         low, sums = None, np.zeros(d, object)
@@ -180,16 +189,17 @@ def whiten(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedd
     spark = vectors.sparkSession
     kind = vectors.schema[id_col].dataType.simpleString()
     schema = f"id {kind}, n long, deviation decimal(38,0), axes array<struct<component: int, whitened: double, explained: double, identity_error: double>>"
-    rows = vectors.select(F.col(id_col).alias("id"), on_grid(vector_col).alias("x")).where("x is not null")
     with passing(spark) as keep_here:
-        model = _fit(keep_here(rows.select("x").distinct(), "distinct-vectors"), components)
+        x = vectors.select(vector_col).mapInArrow(_grid_rows, "x binary")
+        model = _fit(keep_here(x.distinct(), "distinct-vectors"), components)
     if model is None:
         return spark.createDataFrame([], schema).withColumnRenamed("id", id_col)
     d = len(model.sums)
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = _matrix(batch.column(1))
+            lengths, x = on_grid(batch.column(1))
+            x = x[np.repeat(lengths == d, lengths)].reshape(-1, d)
             off = _deviations(x, model.n, model.sums)
             squares = pa.array([int(v) for v in (off * off).sum(axis=1)], pa.decimal128(38, 0))
             coordinates = (off / model.n).astype(float) @ model.projection
@@ -204,6 +214,6 @@ def whiten(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedd
                 ["component", "whitened", "explained", "identity_error"],
             )
             axes = pa.ListArray.from_arrays(pa.array(np.arange(0, k * len(x) + 1, k, dtype=np.int32)), axes)
-            yield pa.record_batch([batch.column(0), pa.array(np.full(len(x), model.n)), squares, axes], ["id", "n", "deviation", "axes"])
+            yield pa.record_batch([batch.column(0).filter(pa.array(lengths == d)), pa.array(np.full(len(x), model.n)), squares, axes], ["id", "n", "deviation", "axes"])
 
-    return rows.where(F.size("x") == d).mapInArrow(project, schema).withColumnRenamed("id", id_col)
+    return vectors.select(F.col(id_col).alias("id"), vector_col).mapInArrow(project, schema).withColumnRenamed("id", id_col)
