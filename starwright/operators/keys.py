@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -92,6 +92,22 @@ def surrogate_key(
     return number_rows(df, order, name, num_partitions)[0]
 
 
+def carry_keys(rows: DataFrame, known: DataFrame, id_col: str, key: str, last_key: int) -> DataFrame:
+    """Number ``rows`` so that those in ``known`` keep their ``key``.
+
+    The rows of one ``id_col`` value meet its known keys in order, so a value
+    with one row before and now keeps its key. All others get new keys after
+    ``last_key``, densely, in the order of their columns.
+    """
+    ranked = Window.partitionBy(id_col)
+    placed = rows.withColumn("_n", F.row_number().over(ranked.orderBy(*[F.col(c).asc_nulls_first() for c in rows.columns])))
+    held = known.select(id_col, key, F.row_number().over(ranked.orderBy(key)).alias("_n"))
+    joined = placed.join(held, [id_col, "_n"], "left").drop("_n")
+    fresh = joined.filter(F.col(key).isNull()).select(*rows.columns)
+    fresh = surrogate_key(fresh, [F.col(c).asc_nulls_first() for c in rows.columns], key)
+    return joined.filter(F.col(key).isNotNull()).unionByName(fresh.withColumn(key, F.col(key) + last_key))
+
+
 def heavy_keys(df: DataFrame, key: str, share: float = HEAVY_SHARE) -> list:
     """The non-null values of ``key`` that more than ``share`` of all rows hold."""
     total = df.count()

@@ -110,11 +110,13 @@ def fact_sales(
     products_dim: DataFrame,
     customer_dim_rows: int | None = None,
     product_dim_rows: int | None = None,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per silver order line with both surrogate keys looked up.
 
     Unmatched lines keep a null key; several matching dimension rows
-    multiply the line. Every line meets the current product version.
+    multiply the line. Every line meets the current product version. The
+    columns of the lines named in ``carry`` are kept as they are.
     """
     f = lookup_key(sales, products_dim, "sls_prd_key", "product_number", "product_key", product_dim_rows)
     f = lookup_key(f, customers_dim, "sls_cust_id", "customer_id", "customer_key", customer_dim_rows)
@@ -128,6 +130,7 @@ def fact_sales(
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        *carry,
     )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions import clean as C
@@ -32,19 +32,22 @@ def latest_customer_records(cust: DataFrame) -> DataFrame:
     return dedup_latest(cust.filter(F.col("cst_id").isNotNull()), ["cst_id"], "cst_create_date")
 
 
-def stg_customers(cust: DataFrame, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
-    """Latest record per customer id, names trimmed, codes mapped to labels."""
-    latest = latest_customer_records(cust)
-    return latest.select(
-        "cst_id",
-        "cst_key",
-        "cst_create_date",
+def customer_columns() -> list[Column]:
+    """The cleansed columns of a raw customer record."""
+    return [
+        F.col("cst_id"),
+        F.col("cst_key"),
+        F.col("cst_create_date"),
         C.trim_blanks("cst_firstname").alias("cst_firstname"),
         C.trim_blanks("cst_lastname").alias("cst_lastname"),
         C.marital_status_label("cst_marital_status").alias("cst_marital_status"),
         C.customer_gender_label("cst_gndr").alias("cst_gndr"),
-        load_ts_col(load_ts),
-    )
+    ]
+
+
+def stg_customers(cust: DataFrame, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
+    """Latest record per customer id, names trimmed, codes mapped to labels."""
+    return latest_customer_records(cust).select(*customer_columns(), load_ts_col(load_ts))
 
 
 def product_intervals(prd: DataFrame) -> DataFrame:
@@ -59,21 +62,24 @@ def product_intervals(prd: DataFrame) -> DataFrame:
     ).withColumn("cat_id", C.category_id("prd_key"))
 
 
-def stg_products(prd: DataFrame, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
-    """Key split into category id and product number, end dates derived
-    from the next version's start, cost defaulted to 0, line mapped."""
-    iv = product_intervals(prd)
-    return iv.select(
-        "prd_id",
-        "prd_start_dt",
+def product_columns() -> list[Column]:
+    """The cleansed columns of a raw product version with its ``valid_to``."""
+    return [
+        F.col("prd_id"),
+        F.col("prd_start_dt"),
         F.col("prd_nm").alias("prd_name"),
         F.col("valid_to").alias("prd_end_dt"),
-        "cat_id",
-        F.col("product_number").alias("prd_key"),
+        C.category_id("prd_key").alias("cat_id"),
+        C.product_number("prd_key").alias("prd_key"),
         F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
         C.product_line_label("prd_line").alias("prd_line"),
-        load_ts_col(load_ts),
-    )
+    ]
+
+
+def stg_products(prd: DataFrame, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
+    """Key split into category id and product number, end dates derived
+    from the next version's start, cost defaulted to 0, line mapped."""
+    return product_intervals(prd).select(*product_columns(), load_ts_col(load_ts))
 
 
 def stg_sales(sales: DataFrame, load_ts=DEFAULT_LOAD_TS) -> DataFrame:

@@ -1,7 +1,7 @@
 """Versioned relations with an atomic commit per write.
 
 Each relation lives under ``<root>/<layer>/<name>/``. A write puts the
-whole relation into a new folder ``v<seq>`` and then creates the marker
+whole relation into a new folder ``version=<seq>`` and then creates the marker
 file ``_commits/<seq>`` holding the run id, batch id and row count. Readers
 take the highest committed version, so nobody sees a partly written
 relation: a write that stops half-way leaves a folder without a marker,
@@ -19,12 +19,21 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+BUCKETS = 64  # shares of a relation that is dealt by key
+
+
+def bucket_of(key: str) -> Column:
+    """The share, of ``BUCKETS``, to which a key belongs."""
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("string")
+
+
 class TableStore:
     """Relations of a warehouse under one root folder."""
 
@@ -86,12 +95,13 @@ class TableStore:
         commits = self._commits(layer, name)
         if not commits:
             return None
-        info = self._read_marker(layer, name, "_commits", f"{commits[-1]:08d}")
-        info["version"] = commits[-1]
-        return info
+        return self._commit_info(layer, name, commits[-1])
+
+    def _commit_info(self, layer: str, name: str, version: int) -> dict:
+        return self._read_marker(layer, name, "_commits", f"{version:08d}") | {"version": version}
 
     def _next_version(self, layer: str, name: str) -> int:
-        seen = [int(n[1:]) for n in self._list_names(layer, name) if n.startswith("v") and n[1:].isdigit()]
+        seen = [int(n[8:]) for n in self._list_names(layer, name) if n.startswith("version=")]
         seen += self._commits(layer, name)
         return max(seen, default=0) + 1
 
@@ -114,24 +124,34 @@ class TableStore:
         info = self.last_commit(layer, name)
         if info is None:
             raise FileNotFoundError(f"{layer}.{name} has no committed version under {self.root}")
+        return self._open(layer, name, info, schema)
+
+    def _open(self, layer: str, name: str, info: dict, schema: StructType | None = None) -> DataFrame:
+        if "shares" in info:
+            return self._open_shares(layer, name, info, list(info["shares"]))
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.version_path(layer, name, info["version"]))
 
     def version_path(self, layer: str, name: str, version: int) -> str:
-        return f"{self.location(layer, name)}/v{version:08d}"
+        return f"{self.location(layer, name)}/version={version}"
 
-    def publish(self, layer: str, group: str, names: list[str], run_id: str = "") -> None:
+    def publish(self, layer: str, group: str, names: list[str], run_id: str = "", **info) -> None:
         """Make the committed versions of several relations visible together
-        as ``group``, by one marker that names them."""
+        as ``group``, by one marker that names them and holds ``info``."""
         versions = {n: self.last_commit(layer, n)["version"] for n in names}
-        self._commit(layer, group, self._next_version(layer, group), {"run_id": run_id, "versions": versions})
+        self._commit(layer, group, self._next_version(layer, group), {"run_id": run_id, "versions": versions, **info})
+
+    def group_commits(self, layer: str, group: str) -> dict[str, dict]:
+        """Markers of the versions published together last; none before that."""
+        versions = (self.last_commit(layer, group) or {"versions": {}})["versions"]
+        return {n: self._commit_info(layer, n, v) for n, v in versions.items()}
 
     def read_group(self, layer: str, group: str) -> dict[str, DataFrame]:
         """The relations of a group in the versions published together last."""
-        info = self.last_commit(layer, group)
-        if info is None:
+        commits = self.group_commits(layer, group)
+        if not commits:
             raise FileNotFoundError(f"{layer}.{group} was never published under {self.root}")
-        return {n: self.spark.read.parquet(self.version_path(layer, n, v)) for n, v in info["versions"].items()}
+        return {n: self._open(layer, n, info) for n, info in commits.items()}
 
     def replace(self, df: DataFrame, layer: str, name: str, run_id: str = "", batch_id: int | None = None) -> int:
         """Write ``df`` as the new whole version of a relation; returns its rows.
@@ -162,7 +182,7 @@ class TableStore:
         writer = df.observe(obs, *aggs).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.location(layer, name)}/v{version:08d}")
+        writer.parquet(self.version_path(layer, name, version))
         values = {k: (int(v) if v is not None else 0) for k, v in obs.get.items()}
         values |= {"started": started.isoformat(), "finished": _dt.datetime.now().isoformat()}
         self._commit(layer, name, version, {"run_id": run_id, "batch_id": batch_id, **values})
@@ -175,6 +195,44 @@ class TableStore:
     def read_appended(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.location(layer, name)}/rows")
 
+    # -- relations replaced share by share -------------------------------------
+    # The rows of a relation are dealt into shares by the value of a column. A
+    # write holds some shares only; its marker says which version has each
+    # share now, so the others stay where they are.
+
+    def replace_shares(self, df: DataFrame, layer: str, name: str, shares: list[str] = (), run_id: str = "", batch_id: int | None = None) -> None:
+        """Write the shares in ``df``, named by its text column ``share``, in
+        place of those of the same names. ``shares`` names those that end
+        empty where ``df`` has no row for them."""
+        old = (self.last_commit(layer, name) or {}).get("shares", {})
+        version = self._next_version(layer, name)
+        # shares of any size get files of even size
+        df.hint("rebalance", "share").write.mode("errorifexists").partitionBy("share").parquet(self.version_path(layer, name, version))
+        written = [n[6:] for n in self._list_names(layer, name, f"version={version}") if n.startswith("share=")]
+        kept = {s: v for s, v in old.items() if s not in shares}
+        schema = df.drop("share").schema.json()
+        info = {"run_id": run_id, "batch_id": batch_id, "schema": schema, "shares": kept | dict.fromkeys(written, version)}
+        self._commit(layer, name, version, info)
+
+    def read_shares(self, layer: str, name: str, shares: list[str]) -> DataFrame:
+        """The rows of some shares, with the column ``share``."""
+        info = self.last_commit(layer, name)
+        shares = [s for s in shares if s in info["shares"]]
+        share = F.regexp_extract("_metadata.file_path", "/share=([^/]*)/", 1) if shares else F.lit("")
+        return self._open_shares(layer, name, info, shares).withColumn("share", share)
+
+    def merge_shares(self, incoming: DataFrame, layer: str, name: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame], **ids) -> None:
+        """Replace the shares that ``incoming`` names by ``merge`` of their stored
+        rows (None before the first write) and ``incoming``."""
+        touched = [r[0] for r in incoming.select("share").distinct().collect()]
+        stored = self.read_shares(layer, name, touched).drop("share") if self.exists(layer, name) else None
+        self.replace_shares(merge(stored, incoming.drop("share")), layer, name, touched, **ids)
+
+    def _open_shares(self, layer: str, name: str, info: dict, shares: list[str]) -> DataFrame:
+        schema = StructType.fromJson(json.loads(info["schema"]))
+        paths = [f"{self.version_path(layer, name, info['shares'][s])}/share={s}" for s in shares]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     # -- relations made of parts ----------------------------------------------
     # A part is written once per id (a streaming batch id, say): each attempt
     # goes to its own folder and the marker ``_parts/<id>`` names the one that

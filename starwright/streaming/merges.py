@@ -19,9 +19,8 @@ after the last compaction and the compacted table. A batch costs what the
 batch holds, not what the table holds; the parts are folded into one table,
 one row per customer id, at the end of a run and every ``FOLD_EVERY`` batches.
 
-The product history is small (a few versions per product number) and is
-rewritten as a new whole version per micro-batch, with the batch id in the
-commit marker. Structured Streaming replays the last uncommitted batch
+The product history lies in buckets by product number, of which a micro-batch
+rewrites those that it touches, with the batch id in the commit marker. Structured Streaming replays the last uncommitted batch
 with the same id after a restart; a part or version already committed for
 that id is not written again, so every batch takes effect exactly once.
 The fact append uses the file sink, whose own metadata log gives
@@ -36,9 +35,9 @@ from pyspark.sql import functions as F
 
 from starwright.functions import clean as C
 from starwright.operators.history import dedup_latest, next_start_end
-from starwright.operators.keys import lookup_key
+from starwright.plans import gold as G
 from starwright.plans import silver as S
-from starwright.sources.layers import TableStore
+from starwright.sources.layers import TableStore, bucket_of
 from starwright.sources.schemas import CRM_CUST_INFO, CRM_PRD_INFO, CRM_SALES_DETAILS
 
 CUSTOMER_STATE = ("stream", "customer_latest")
@@ -93,19 +92,6 @@ def compact_customers(store: TableStore) -> None:
     store.replace(latest_customers(store), *CUSTOMER_STATE, batch_id=parts[-1])
 
 
-def cleansed_customers(latest: DataFrame) -> DataFrame:
-    """The silver cleansing of latest customer records, without the load stamp."""
-    return latest.select(
-        "cst_id",
-        "cst_key",
-        "cst_create_date",
-        C.trim_blanks("cst_firstname").alias("cst_firstname"),
-        C.trim_blanks("cst_lastname").alias("cst_lastname"),
-        C.marital_status_label("cst_marital_status").alias("cst_marital_status"),
-        C.customer_gender_label("cst_gndr").alias("cst_gndr"),
-    )
-
-
 def customers_latest_upsert(
     spark: SparkSession, source: str, store: TableStore, checkpoint: str, files_per_batch: int = 1
 ) -> DataFrame:
@@ -114,7 +100,7 @@ def customers_latest_upsert(
     stream = spark.readStream.schema(CRM_CUST_INFO).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     _run(stream, lambda df, bid: merge_customer_batch(store, df, bid), checkpoint)
     compact_customers(store)
-    return cleansed_customers(latest_customers(store))
+    return latest_customers(store).select(*S.customer_columns())
 
 
 # -- products ----------------------------------------------------------------------
@@ -123,52 +109,31 @@ def customers_latest_upsert(
 def merge_product_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     """Merge one batch of raw product versions into the version history.
 
-    A version id already stored is replaced by its newest arrival. Only
-    the product numbers present in the batch are re-derived; their stored
-    versions are joined back in and the end dates recomputed by the
-    silver rule, the rest of the history is carried over untouched.
+    A version id already stored is replaced by its newest arrival. The
+    history lies in buckets by product number; those of the product numbers
+    in the batch, and of a version that leaves its product number, are read,
+    their end dates derived anew by the silver rule, and written back.
     """
     if _already_applied(store, PRODUCT_STATE, batch_id):
         return
-    cols = CRM_PRD_INFO.fieldNames()
-    incoming = batch.select(*cols, F.lit(batch_id).cast("long").alias("_arrival"))
+    bucket = bucket_of("product_number")
+    incoming = batch.select(*CRM_PRD_INFO.fieldNames(), F.lit(batch_id).cast("long").alias("_arrival"))
     # Newest arrival of a version id within the batch: the greatest row.
-    incoming = dedup_latest(incoming, ["prd_id"], "_arrival")
-    incoming = incoming.withColumn("product_number", C.product_number("prd_key"))
+    incoming = dedup_latest(incoming, ["prd_id"], "_arrival").withColumn("product_number", C.product_number("prd_key"))
+    touched = incoming.withColumn("share", bucket)
     if store.exists(*PRODUCT_STATE):
-        state = store.read(*PRODUCT_STATE)
-        # a version that moves to another product number reopens its old one too
-        moved_from = state.join(incoming.select("prd_id"), "prd_id", "left_semi").select("product_number")
-        touched = incoming.select("product_number").unionByName(moved_from).distinct()
-        # null product numbers form one group; match them with a null-safe key
-        key = F.coalesce(F.col("product_number"), F.lit("\u0000null"))
-        t = touched.select(key.alias("_pn"))
-        rest = state.join(t, key == F.col("_pn"), "left_anti")
-        reopened = state.join(t, key == F.col("_pn"), "left_semi").drop("valid_to")
-        replaced = reopened.join(incoming.select("prd_id"), "prd_id", "left_anti")
-        versions = replaced.unionByName(incoming)
-    else:
-        rest = None
-        versions = incoming
-    rederived = versions.withColumn(
-        "valid_to", next_start_end([F.col("product_number")], "prd_start_dt", ["prd_id"])
-    )
-    new_state = rederived if rest is None else rest.unionByName(rederived)
-    store.replace(new_state, *PRODUCT_STATE, batch_id=batch_id)
-
-
-def product_history_table(state: DataFrame) -> DataFrame:
-    """The history in the silver product shape, without the load stamp."""
-    return state.select(
-        "prd_id",
-        "prd_start_dt",
-        F.col("prd_nm").alias("prd_name"),
-        F.col("valid_to").alias("prd_end_dt"),
-        C.category_id("prd_key").alias("cat_id"),
-        F.col("product_number").alias("prd_key"),
-        F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
-        C.product_line_label("prd_line").alias("prd_line"),
-    )
+        known = store.read(*PRODUCT_STATE).drop("valid_to")
+        # the newest arrival counts, so a stored version may come in again
+        touched = touched.unionByName(known.join(incoming.select("prd_id"), "prd_id", "left_semi").withColumn("share", bucket))
+
+    def merge(stored: DataFrame | None, versions: DataFrame) -> DataFrame:
+        if stored is not None:
+            versions = versions.unionByName(stored.drop("valid_to"))
+        latest = dedup_latest(versions, ["prd_id"], "_arrival")
+        end = next_start_end([F.col("product_number")], "prd_start_dt", ["prd_id"])
+        return latest.withColumn("valid_to", end).withColumn("share", bucket)
+
+    store.merge_shares(touched, *PRODUCT_STATE, merge, batch_id=batch_id)
 
 
 def product_history_merge(
@@ -178,7 +143,7 @@ def product_history_merge(
     returns the history after the available files."""
     stream = spark.readStream.schema(CRM_PRD_INFO).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     _run(stream, lambda df, bid: merge_product_batch(store, df, bid), checkpoint)
-    return product_history_table(store.read(*PRODUCT_STATE))
+    return store.read(*PRODUCT_STATE).select(*S.product_columns())
 
 
 # -- sales -----------------------------------------------------------------------
@@ -206,19 +171,7 @@ def sales_stream_to_fact(
     """
     raw = spark.readStream.schema(CRM_SALES_DETAILS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     lines = S.stg_sales(raw).drop("dws_create_date")
-    f = lookup_key(lines, products_dim, "sls_prd_key", "product_number", "product_key", product_dim_rows)
-    f = lookup_key(f, customers_dim, "sls_cust_id", "customer_id", "customer_key", customer_dim_rows)
-    fact = f.select(
-        F.col("sls_ord_num").alias("order_number"),
-        "product_key",
-        "customer_key",
-        F.col("sls_order_dt").alias("order_date"),
-        F.col("sls_ship_dt").alias("shipping_date"),
-        F.col("sls_due_dt").alias("due_date"),
-        F.col("sls_sales").alias("sales_amount"),
-        F.col("sls_quantity").alias("quantity"),
-        F.col("sls_price").alias("price"),
-    )
+    fact = G.fact_sales(lines, customers_dim, products_dim, customer_dim_rows, product_dim_rows)
     query = (
         fact.writeStream.format("parquet")
         .option("path", sink)

@@ -64,7 +64,7 @@ def test_store_ignores_uncommitted_versions(spark, tmp_path):
     n = store.replace(spark.range(5), "silver", "t", run_id="r1")
     assert n == 5 and store.last_commit("silver", "t")["run_id"] == "r1"
     # a write that stopped before its commit leaves a folder readers ignore
-    spark.range(100).write.parquet(store.location("silver", "t") + "/v00000002")
+    spark.range(100).write.parquet(store.location("silver", "t") + "/version=2")
     assert store.read("silver", "t").count() == 5
     store.replace(spark.range(7), "silver", "t", run_id="r2")
     assert store.read("silver", "t").count() == 7

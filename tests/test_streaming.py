@@ -63,9 +63,9 @@ def test_customer_compaction_keeps_the_result(spark, odd, tmp_path):
         M.merge_customer_batch(store, part, i)
         if i == 1:
             M.compact_customers(store)
-    assert rows_of(M.cleansed_customers(M.latest_customers(store))) == expected
+    assert rows_of(M.latest_customers(store).select(*S.customer_columns())) == expected
     M.compact_customers(store)
-    assert rows_of(M.cleansed_customers(M.latest_customers(store))) == expected
+    assert rows_of(M.latest_customers(store).select(*S.customer_columns())) == expected
 
 
 def test_customer_stream_restart_resumes(spark, small, tmp_path):
@@ -105,7 +105,7 @@ def test_product_merge_closes_earlier_versions(spark, tmp_path):
     M.merge_product_batch(store, first, 0)
     later = spark.createDataFrame([(3, "AB-CD-P1", "n", 2, "M", dt.date(2021, 1, 1), None)], schema)
     M.merge_product_batch(store, later, 1)
-    got = {r.prd_id: r.prd_end_dt for r in M.product_history_table(store.read(*M.PRODUCT_STATE)).collect()}
+    got = {r.prd_id: r.prd_end_dt for r in store.read(*M.PRODUCT_STATE).select(*S.product_columns()).collect()}
     assert got == {1: dt.date(2020, 12, 31), 2: None, 3: None}
 
 
