@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starwright.operators.keys import left_join_spread
+
 
 def dedup_latest(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Keep one whole record per key: the one with the greatest ``order``
@@ -39,6 +41,26 @@ def dedup_latest(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     ).select(*df.columns)
 
 
+def as_of_lookup(rows: DataFrame, versions: DataFrame, key: str, at: str, start: str, tiebreak: str, columns: Sequence[str]) -> DataFrame:
+    """Left-join onto each row the version of its ``key`` that held at its date
+    ``at``: the last one with a ``start`` not after it, the greatest
+    ``tiebreak`` among equal starts.
+
+    Adds ``found`` and ``columns``, null without a version. Versions without
+    a start never hold. The versions of a key travel as one sorted array, so
+    the rows meet their key once and no range of dates is joined; a key
+    should have no more versions than fit in a value.
+    """
+    held = versions.filter(F.col(start).isNotNull())
+    version = F.struct(F.col(start).alias("_start"), F.col(tiebreak).alias("_tie"), *columns)
+    history = held.groupBy(key).agg(F.sort_array(F.collect_list(version)).alias("_history"))
+    # an array takes the space of its versions
+    joined = left_join_spread(rows, history, key, held.count() * (len(columns) + 2))
+    last = F.try_element_at(F.filter("_history", lambda v: v["_start"] <= F.col(at)), F.lit(-1))
+    joined = joined.withColumn("_version", last)
+    return joined.select(*rows.columns, F.col("_version").isNotNull().alias("found"), *[F.col(f"_version.{c}").alias(c) for c in columns])
+
+
 def next_start_end(
     partition: Sequence[Column | str], start: str, tiebreak: Sequence[str], null_starts_first: bool = False
 ) -> Column:

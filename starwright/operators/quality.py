@@ -41,16 +41,20 @@ def untrimmed_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.filter(cond)
 
 
-def count_rule_failures(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
-    """Rows failing each rule, all rules in one scan of ``df``.
+def count_rule_failures(df: DataFrame, rules: dict[str, Column], values: dict[str, Column] | None = None) -> DataFrame:
+    """Rows failing each rule and different failing values, all in one scan
+    of ``df``.
 
     ``rules`` maps a check name to a boolean Column that is true on a failing
-    row (null counts as passing). Returns (check_name, failures).
+    row (null counts as passing); ``values`` maps one to a Column whose different
+    non-null values are counted. Returns (check_name, failures).
     """
-    if not rules:
+    counts = {n: F.count_if(F.coalesce(rule, F.lit(False))) for n, rule in rules.items()}
+    counts |= {n: F.count_distinct(value) for n, value in (values or {}).items()}
+    if not counts:
         raise ValueError("no rules")
-    names = list(rules)
-    agg = df.agg(*[F.count_if(F.coalesce(rules[n], F.lit(False))).alias(f"_r{i}") for i, n in enumerate(names)])
+    names = list(counts)
+    agg = df.agg(*[counts[n].alias(f"_r{i}") for i, n in enumerate(names)])
     pairs = F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(f"_r{i}").alias("failures")) for i, n in enumerate(names)])
     return agg.select(F.inline(pairs))
 
@@ -83,17 +87,16 @@ def value_profile(df: DataFrame, column: str) -> DataFrame:
     return df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def missing_references(fact: DataFrame, dims: dict[str, tuple[DataFrame, str, str]], broadcast_max_rows: int) -> DataFrame:
-    """Fact rows whose reference into a dimension is null or unmatched.
+def mark_missing_references(fact: DataFrame, dims: dict[str, tuple[DataFrame, str, str]], broadcast_max_rows: int) -> DataFrame:
+    """Every fact row with ``missing``: which reference is null or unmatched.
 
     ``dims`` maps a label to (dimension, dimension key column, fact column).
     Each dimension contributes its distinct keys with a presence flag
     through a left join, so a fact row is never multiplied; a dimension is
     broadcast only when its distinct key count is at most
     ``broadcast_max_rows``, and beyond that null and heavy references are
-    spread over all tasks. Adds ``missing``: the label of the failed
-    reference, or 'both' when every reference fails; passing rows are
-    removed.
+    spread over all tasks. ``missing`` is the label of the failed
+    reference, 'both' when every reference fails, or null.
     """
     out = fact
     flags = []
@@ -103,11 +106,15 @@ def missing_references(fact: DataFrame, dims: dict[str, tuple[DataFrame, str, st
         keys = keys.withColumn(f"_mr_hit{i}", F.lit(True))
         out = left_join_spread(out, keys, fact_col, n if n <= broadcast_max_rows else None)
         flags.append((label, F.col(f"_mr_hit{i}").isNull()))
-    any_missing = all_missing = None
+    all_missing = None
     for _, miss in flags:
-        any_missing = miss if any_missing is None else any_missing | miss
         all_missing = miss if all_missing is None else all_missing & miss
     missing = F.when(all_missing, F.lit("both")) if len(flags) > 1 else None
     for label, miss in flags:
         missing = F.when(miss, F.lit(label)) if missing is None else missing.when(miss, F.lit(label))
-    return out.filter(any_missing).withColumn("missing", missing).drop(*[f"_mr_hit{i}" for i in range(len(flags))])
+    return out.withColumn("missing", missing).drop(*[f"_mr_hit{i}" for i in range(len(flags))])
+
+
+def missing_references(fact: DataFrame, dims: dict[str, tuple[DataFrame, str, str]], broadcast_max_rows: int) -> DataFrame:
+    """The rows that ``mark_missing_references`` marks."""
+    return mark_missing_references(fact, dims, broadcast_max_rows).filter(F.col("missing").isNotNull())

@@ -18,6 +18,7 @@ from starwright.operators.keys import BROADCAST_MAX_ROWS
 from starwright.operators.quality import (
     count_rule_failures,
     duplicate_value_counts,
+    mark_missing_references,
     missing_references,
     repeated_keys,
     untrimmed_rows,
@@ -280,16 +281,13 @@ def dq_unique_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _fact_references(customers: DataFrame, products: DataFrame) -> dict[str, tuple[DataFrame, str, str]]:
+    return {"customer": (customers, "customer_key", "customer_key"), "product": (products, "product_key", "product_key")}
+
+
 def fact_orphans(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Fact rows whose customer or product key is null or unmatched."""
-    out = missing_references(
-        fact,
-        {
-            "customer": (customers, "customer_key", "customer_key"),
-            "product": (products, "product_key", "product_key"),
-        },
-        BROADCAST_MAX_ROWS,
-    )
+    out = missing_references(fact, _fact_references(customers, products), BROADCAST_MAX_ROWS)
     return out.select(*G.FACT_COLUMNS, "missing")
 
 
@@ -367,18 +365,25 @@ def _count_rows(name: str, df: DataFrame, label: str = "check_name", value: str
     return df.agg(F.count(F.lit(1)).alias(value)).select(F.lit(name).alias(label), value)
 
 
-def _count_distinct_values(name: str, df: DataFrame, column: str) -> DataFrame:
-    """Distinct values of ``column``, null counted as one value."""
-    return _count_rows(name, df.select(column).distinct())
+def _inconsistent_amounts() -> Column:
+    """The amounts of a line that fails ``sales_inconsistent``, else null."""
+    return F.when(sales_inconsistent(), F.struct("sls_sales", "sls_quantity", "sls_price"))
 
 
 def silver_check_report(rel: dict[str, DataFrame], as_of=C.DEFAULT_AS_OF) -> DataFrame:
-    """Rows returned by each of the sixteen manual silver checks."""
-    cust, prd, sales = rel["stg_customers"], rel["stg_products"], rel["stg_sales"]
+    """Rows returned by each of the sixteen manual silver checks.
+
+    Each relation is read once for its row rules and its counts of different
+    values. The order lines are cleansed from the raw ones on the way, since
+    one check reads their raw due date.
+    """
+    cust, prd = rel["stg_customers"], rel["stg_products"]
+    sales = rel["crm_sales_details"].select(*S.sales_columns(), F.col("sls_due_dt").alias("_raw_due"))
+    each = lambda c: F.struct(c)  # a struct is never null, so a null value counts too
     demo, loc, cat = rel["stg_demographics"], rel["stg_locations"], rel["stg_categories"]
     row_rules = _union(
         [
-            count_rule_failures(cust, {"customer_key_untrimmed": C.is_untrimmed("cst_key")}),
+            count_rule_failures(cust, {"customer_key_untrimmed": C.is_untrimmed("cst_key")}, {"marital_values": each("cst_marital_status")}),
             count_rule_failures(
                 prd,
                 {
@@ -386,9 +391,15 @@ def silver_check_report(rel: dict[str, DataFrame], as_of=C.DEFAULT_AS_OF) -> Dat
                     "product_cost": negative_or_missing_cost("prd_cost"),
                     "product_dates": inverted_interval("prd_end_dt", "prd_start_dt"),
                 },
+                {"product_line_values": each("prd_line")},
             ),
-            count_rule_failures(rel["crm_sales_details"], {"due_date_format": C.int_date_is_malformed("sls_due_dt")}),
-            count_rule_failures(sales, {"sales_date_order": order_after_ship_or_due()}),
+            count_rule_failures(
+                sales,
+                {"due_date_format": C.int_date_is_malformed("_raw_due"), "sales_date_order": order_after_ship_or_due()},
+                {"sales_consistency": _inconsistent_amounts()},
+            ),
+            count_rule_failures(demo, {}, {"birthdate_range": F.when(birthdate_out_of_range("bdate", as_of), F.col("bdate")), "gender_values": each("gen")}),
+            count_rule_failures(loc, {}, {"country_values": each("cntry")}),
             count_rule_failures(
                 cat,
                 {
@@ -396,19 +407,13 @@ def silver_check_report(rel: dict[str, DataFrame], as_of=C.DEFAULT_AS_OF) -> Dat
                     | C.is_untrimmed("subcat")
                     | C.is_untrimmed("maintenance")
                 },
+                {"maintenance_values": each("maintenance")},
             ),
         ]
     ).select("check_name", F.col("failures").alias("result_rows"))
     grouped = [
         _count_rows("customer_pk", repeated_keys(cust, "cst_id")),
-        _count_distinct_values("marital_values", cust, "cst_marital_status"),
         _count_rows("product_pk", repeated_keys(prd, "prd_id")),
-        _count_distinct_values("product_line_values", prd, "prd_line"),
-        _count_rows("sales_consistency", sales.filter(sales_inconsistent()).select("sls_sales", "sls_quantity", "sls_price").distinct()),
-        _count_rows("birthdate_range", demo.select("bdate").filter(birthdate_out_of_range("bdate", as_of)).distinct()),
-        _count_distinct_values("gender_values", demo, "gen"),
-        _count_distinct_values("country_values", loc, "cntry"),
-        _count_distinct_values("maintenance_values", cat, "maintenance"),
     ]
     return _union([row_rules, *grouped])
 
@@ -443,8 +448,9 @@ def gold_check_script(spark: SparkSession, folder: str) -> DataFrame:
 def model_test_report(rel: dict[str, DataFrame], as_of=C.DEFAULT_AS_OF) -> DataFrame:
     """Failures and pass/fail of every declared model test (39 tests).
 
-    Row-level tests of a relation run in one scan: not-null, accepted
-    values (rows outside the list) and the singular row rules.
+    All tests of a relation but the uniqueness ones run in one scan: not-null,
+    accepted values (rows outside the list), singular rules, counts of
+    different failing values and, for the fact, missing dimension rows.
     """
     rules: dict[str, dict[str, Column]] = {}
     for r, c in NOT_NULL_TARGETS:
@@ -465,37 +471,18 @@ def model_test_report(rel: dict[str, DataFrame], as_of=C.DEFAULT_AS_OF) -> DataF
     }
     for r, extra in singular.items():
         rules.setdefault(r, {}).update(extra)
+    rules["fact_sales"]["fact_dim_connectivity"] = F.col("missing").isNotNull()
+    values = {
+        "stg_sales": {"sales_consistency": _inconsistent_amounts()},
+        "stg_demographics": {"erp_birthdates_valid": F.when(birthdate_out_of_range("bdate", as_of), F.col("bdate"))},
+    }
+    fact = mark_missing_references(rel["fact_sales"], _fact_references(rel["dim_customers"], rel["dim_products"]), BROADCAST_MAX_ROWS)
     parts = [
-        count_rule_failures(rel[r], rs).select(F.col("check_name").alias("test_name"), "failures")
+        count_rule_failures(fact if r == "fact_sales" else rel[r], rs, values.get(r)).select(F.col("check_name").alias("test_name"), "failures")
         for r, rs in rules.items()
     ]
     for r, c in UNIQUE_TARGETS:
         parts.append(duplicate_value_counts(rel[r], c).select(F.lit(f"unique:{r}.{c}").alias("test_name"), F.col("duplicate_values").alias("failures")))
-    sales = rel["stg_sales"]
-    parts.append(
-        _count_rows(
-            "sales_consistency",
-            sales.filter(sales_inconsistent()).select("sls_sales", "sls_quantity", "sls_price").distinct(),
-            "test_name",
-            "failures",
-        )
-    )
-    parts.append(
-        _count_rows(
-            "erp_birthdates_valid",
-            rel["stg_demographics"].select("bdate").filter(birthdate_out_of_range("bdate", as_of)).distinct(),
-            "test_name",
-            "failures",
-        )
-    )
-    parts.append(
-        _count_rows(
-            "fact_dim_connectivity",
-            fact_orphans(rel["fact_sales"], rel["dim_customers"], rel["dim_products"]),
-            "test_name",
-            "failures",
-        )
-    )
     return _union(parts).select(
         "test_name", "failures", F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status")
     )

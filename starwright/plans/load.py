@@ -251,19 +251,50 @@ def read_gold(store: TableStore) -> dict[str, DataFrame]:
     return store.read_group("gold", STAR)
 
 
+CURRENT = "current_build"  # the view that says which build the gold names show
+LAYER_RELATIONS = {"bronze": list(BRONZE_SCHEMAS), "silver": list(S.SILVER_RELATIONS), "gold": GOLD_RELATIONS}
+
+
 def create_views(store: TableStore) -> None:
-    """Let SQL read the written relations by name, as ``silver.stg_sales`` or
-    ``gold.fact_sales``.
+    """Let SQL read every written relation by name, as ``bronze.crm_cust_info``,
+    ``silver.stg_sales`` or ``gold.fact_sales``.
 
-    The views show the versions committed now; a call after the next load
-    moves them on, one view after the other.
+    The names show the versions committed now; a call after the next load
+    moves them on. The gold names move in one step: all three look up their
+    version in one view, and Spark resolves that view once in a query. So a
+    query that joins them never mixes two builds.
     """
-    versions = {("silver", n): store.last_commit("silver", n)["version"] for n in S.SILVER_RELATIONS}
-    versions |= {("gold", n): v for n, v in store.last_commit("gold", STAR)["versions"].items()}
-    for layer in ("silver", "gold"):
-        store.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION '{store.root}/{layer}'")
-    for (layer, name), version in versions.items():
-        store.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT * FROM parquet.`{store.version_path(layer, name, version)}`")
+    spark = store.spark
+    for layer in LAYER_RELATIONS:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION '{store.root}/{layer}'")
+    for layer in ("bronze", "silver"):
+        for name in LAYER_RELATIONS[layer]:
+            path = store.version_path(layer, name, store.last_commit(layer, name)["version"])
+            columns, loaded = "*", ""
+            if layer == "bronze":
+                columns, loaded = ", ".join(BRONZE_SCHEMAS[name].fieldNames()), f" WHERE {LOAD_STATUS} = 'loaded'"
+            spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT {columns} FROM parquet.`{path}`{loaded}")
+    versions = store.last_commit("gold", STAR)["versions"]
+    spark.sql(f"CREATE OR REPLACE VIEW gold.{CURRENT} AS SELECT " + ", ".join(f"{v} AS {n}" for n, v in versions.items()))
+    for name in GOLD_RELATIONS:
+        # the build is resolved before the files are listed, so they include its own
+        columns = ", ".join(f"r.{c}" for c in store.read("gold", name).columns)
+        text = f"SELECT {columns} FROM gold.{CURRENT} b JOIN parquet.`{store.location('gold', name)}` r ON r.version = b.{name}"
+        known = spark.catalog.tableExists(f"gold.{name}") and spark.sql(f"SHOW CREATE TABLE gold.{name}").first()[0]
+        if not known or not known.rstrip().endswith(text):
+            spark.sql(f"CREATE OR REPLACE VIEW gold.{name} AS {text}")
+
+
+def sql_catalog(spark: SparkSession) -> DataFrame:
+    """Every column of the relations that ``create_views`` names, with its
+    position, SQL type and the row count of its relation."""
+    rows = []
+    for layer, names in LAYER_RELATIONS.items():
+        for name in names:
+            table = spark.table(f"{layer}.{name}")
+            count = table.count()
+            rows += [(layer, name, f.name, k, f.dataType.simpleString(), count) for k, f in enumerate(table.schema.fields, 1)]
+    return spark.createDataFrame(rows, "layer string, relation string, column_name string, position int, data_type string, rows bigint")
 
 
 def run_model_tests(store: TableStore, as_of=C.DEFAULT_AS_OF, run_id: str = "") -> DataFrame:

@@ -82,21 +82,24 @@ def stg_products(prd: DataFrame, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
     return product_intervals(prd).select(*product_columns(), load_ts_col(load_ts))
 
 
-def stg_sales(sales: DataFrame, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
-    """Dates parsed, amounts and prices repaired, in one projection so the
-    price rule reads the raw amount."""
-    return sales.select(
-        "sls_ord_num",
-        "sls_prd_key",
-        "sls_cust_id",
-        "sls_quantity",
+def sales_columns() -> list[Column]:
+    """The cleansed columns of a raw order line; the price rule reads the raw amount."""
+    return [
+        F.col("sls_ord_num"),
+        F.col("sls_prd_key"),
+        F.col("sls_cust_id"),
+        F.col("sls_quantity"),
         C.parse_int_date("sls_order_dt").alias("sls_order_dt"),
         C.parse_int_date("sls_ship_dt").alias("sls_ship_dt"),
         C.parse_int_date("sls_due_dt").alias("sls_due_dt"),
         C.repair_sales("sls_sales", "sls_quantity", "sls_price").alias("sls_sales"),
         C.repair_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"),
-        load_ts_col(load_ts),
-    )
+    ]
+
+
+def stg_sales(sales: DataFrame, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
+    """Dates parsed, amounts and prices repaired, in one projection."""
+    return sales.select(*sales_columns(), load_ts_col(load_ts))
 
 
 def erp_demographics_key(c="cid"):
@@ -109,34 +112,38 @@ def erp_location_key(c="cid"):
     return C.remove_char(c, "-")
 
 
-def stg_demographics(az: DataFrame, as_of=C.DEFAULT_AS_OF, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
-    """Ids normalised, implausible birth dates nulled, gender mapped."""
-    return az.select(
+def demographics_columns(as_of=C.DEFAULT_AS_OF) -> list[Column]:
+    """The cleansed columns of a raw ERP demographics row."""
+    return [
         erp_demographics_key("cid").alias("cid"),
         C.null_outside("bdate", C.EARLIEST_BIRTHDATE, as_of).alias("bdate"),
         C.erp_gender_label("gen").alias("gen"),
-        load_ts_col(load_ts),
-    )
+    ]
+
+
+def stg_demographics(az: DataFrame, as_of=C.DEFAULT_AS_OF, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
+    """Ids normalised, implausible birth dates nulled, gender mapped."""
+    return az.select(*demographics_columns(as_of), load_ts_col(load_ts))
+
+
+def location_columns() -> list[Column]:
+    """The cleansed columns of a raw ERP location."""
+    return [erp_location_key("cid").alias("cid"), C.country_label("cntry").alias("cntry")]
 
 
 def stg_locations(loc: DataFrame, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
     """Ids without dashes, country codes and debris standardised."""
-    return loc.select(
-        erp_location_key("cid").alias("cid"),
-        C.country_label("cntry").alias("cntry"),
-        load_ts_col(load_ts),
-    )
+    return loc.select(*location_columns(), load_ts_col(load_ts))
+
+
+def category_columns() -> list[Column]:
+    """The cleansed columns of a raw product category."""
+    return [F.col("id"), F.col("cat"), F.col("subcat"), C.maintenance_label("maintenance").alias("maintenance")]
 
 
 def stg_categories(cat: DataFrame, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
     """Maintenance flag normalised to Yes/No, unknown values passed raw."""
-    return cat.select(
-        "id",
-        "cat",
-        "subcat",
-        C.maintenance_label("maintenance").alias("maintenance"),
-        load_ts_col(load_ts),
-    )
+    return cat.select(*category_columns(), load_ts_col(load_ts))
 
 
 def build_silver(raw: dict[str, DataFrame], as_of=C.DEFAULT_AS_OF, load_ts=DEFAULT_LOAD_TS) -> dict[str, DataFrame]:

@@ -11,11 +11,9 @@ from starwright.plans import checks, reports, standardise
 JOBS = [
     (standardise.split_product_key, standardise.SPLIT_PRODUCT_KEY_SQL),
     (standardise.parse_sales_dates, standardise.PARSE_SALES_DATES_SQL),
-    (standardise.repair_sales_amounts, standardise.REPAIR_SALES_AMOUNTS_SQL),
     (standardise.strip_line_breaks, standardise.STRIP_LINE_BREAKS_SQL),
     (standardise.normalise_erp_customer_key, standardise.NORMALISE_ERP_CUSTOMER_KEY_SQL),
     (standardise.birthdate_in_range, standardise.BIRTHDATE_IN_RANGE_SQL),
-    (standardise.preferred_gender, standardise.PREFERRED_GENDER_SQL),
     (standardise.latest_customer_record, standardise.LATEST_CUSTOMER_RECORD_SQL),
     (standardise.product_validity_intervals, standardise.PRODUCT_VALIDITY_INTERVALS_SQL),
     (standardise.current_product_versions, standardise.CURRENT_PRODUCT_VERSIONS_SQL),
@@ -83,3 +81,9 @@ def test_value_profile_is_sorted(spark, small):
 def test_model_suite_has_thirty_nine_tests(spark, small):
     names = [r.test_name for r in checks.model_test_suite(spark, small).collect()]
     assert len(names) == 39 and len(set(names)) == 39
+
+
+@pytest.mark.parametrize("job,most", [(checks.model_test_suite, 2), (checks.silver_check_script, 1)], ids=["suite", "script"])
+def test_suites_read_the_order_lines_few_times(spark, small, job, most):
+    plan = job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation [" in line and "sls_ord_num" in line for line in plan.splitlines()) == most

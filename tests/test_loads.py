@@ -142,6 +142,29 @@ def test_relations_are_read_by_name_and_stamped_with_the_start(spark, small, tmp
     assert store.run_started("run-v").timestamp() == stamps[0].timestamp()  # a restart keeps it
 
 
+def test_gold_names_switch_together(spark, small, tmp_path):
+    store = TableStore(spark, str(tmp_path / "wh"))
+    raw = read_raw(spark, small)
+    files = delimited_copy(spark, small, str(tmp_path / "extracts"))
+    L.warehouse_refresh(spark, files, store, "first")
+    L.create_views(store)
+    counts = lambda: [spark.table(f"gold.{n}").count() for n in L.GOLD_RELATIONS]
+    before = counts()
+    silver = S.build_silver(raw)
+    few = {**silver, "stg_customers": silver["stg_customers"].limit(3), "stg_products": silver["stg_products"].limit(2), "stg_sales": silver["stg_sales"].limit(5)}
+    L.gold_build(spark, few, store, "second")
+    assert counts() == before
+    # the one statement by which all three move
+    versions = store.last_commit("gold", L.STAR)["versions"]
+    spark.sql(f"CREATE OR REPLACE VIEW gold.{L.CURRENT} AS SELECT " + ", ".join(f"{v} AS {n}" for n, v in versions.items()))
+    assert counts() == [df.count() for df in L.read_gold(store).values()] != before
+    L.create_views(store)
+    rows = L.sql_catalog(spark).collect()
+    assert len({(r["layer"], r["relation"]) for r in rows}) == 15
+    assert {r["rows"] for r in rows if r["relation"] == "crm_sales_details"} == {raw["crm_sales_details"].count()}
+    assert [r["column_name"] for r in rows if r["relation"] == "crm_cust_info"] == raw["crm_cust_info"].columns
+
+
 def test_load_stamp_keeps_its_offset(spark):
     stamp = dt.datetime(2026, 1, 1, 12, tzinfo=dt.timezone(dt.timedelta(hours=2)))
     assert spark.range(1).select(S.load_ts_col(stamp).cast("long")).first()[0] == int(stamp.timestamp())
