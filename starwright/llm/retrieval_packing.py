@@ -1,18 +1,22 @@
 """Packing of documents into training sequences by lexical retrieval.
 
-A document not used yet seeds a sequence; its nearest unused neighbours by
-BM25 fill the window, the last of them cut where the window ends. Term
-statistics are those of the whole corpus. Its postings lie in shards, and
-every seed queries all of them: many seeds at a time in Spark, then each in
-its turn takes the nearest documents that those before it left.
+The tokens of a document are the terms of a BM25 index, whose statistics are
+those of the whole corpus. The index is sharded by content: a document goes
+where the tokens lie that weigh most in it, so documents that share their
+telling words meet in a shard, wherever they were stored. There a document not
+used yet seeds a sequence, and its nearest unused neighbours fill the window,
+the last of them cut where the window ends.
+
+Every document is tokenised once, shuffled once and packed in one pass; no
+task holds more than one shard, and the driver only the counts of the
+vocabulary.
 """
 
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +25,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .pieces import PieceCache
-from .tables import keep, passing
-from .text_arrays import LOWER_ASCII, prefix_hash, runs, slices, window_hash, word_spans
+from .tables import keep
+from .text_arrays import LOWER_ASCII, runs, slices, word_spans
 
 # Spark cuts a sequence number into the task's partition and a running number.
 _RUNNING_BITS = 33
-SHARD_BYTES = 4 << 20  # a shard has at most SLICE_ROWS documents, which 16 bits number
-SEEDS = 1 << 14  # looked up at a time, at most
-LOCAL_TOKENS = 1 << 20  # so few are packed without Spark
-_PIECES = 1 << 20  # held before they are written
-_TERM_RANGES = 64
-_QUERIES = 256  # scored at a time
+SHARD_TOKENS = 1 << 20
+PARTITION_TOKENS = 1 << 23
+_BATCH_BYTES = 8 << 20
+_ROWS = 1 << 10  # documents looked at together
+_JOINED = 1000  # words given to the tokenizer as one text
+K1, B = 1.2, 0.75
 
 _LETTERS, _STOPS = np.zeros((2, 256), bool)
 _LETTERS[ord("a") : ord("z") + 1] = True
@@ -46,352 +50,238 @@ def _encoder(definition: str) -> PieceCache:
 
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    vocabulary = tokenizer.get_vocab()
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def ids_of(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.uint32) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(pieces: list[bytes]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast([x.decode() for x in pieces], add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
+        texts = [x.decode() for x in pieces]
+        out: list[bytes | None] = [None] * len(texts)
+        # A word of letters is never cut before its tokens are chosen, so many can
+        # be encoded as one text and told apart by the tokens that end a word.
+        words = [i for i, x in enumerate(texts) if x.isalpha()]
+        parts = [words[i : i + _JOINED] for i in range(0, len(words), _JOINED)]
+        for part, ids in zip(parts, ids_of([" ".join(texts[i] for i in part) for part in parts])):
+            ends = 4 * (np.flatnonzero(ends_word[ids]) + 1)
+            if len(ends) == len(part):  # each word has one such token at least
+                raw = ids.tobytes()
+                for i, a, b in zip(part, [0, *ends.tolist()], ends.tolist()):
+                    out[i] = raw[a:b]
+        rest = [i for i, x in enumerate(out) if x is None]
+        for i, ids in zip(rest, ids_of([texts[i] for i in rest])):
+            out[i] = ids.tobytes()
+        return out
 
     return PieceCache(encode)
 
 
-def terms_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``word_spans`` with a stop after a letter as a term of its own. The
-    tokenizer cuts there too, and fewer terms differ."""
+def cut_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``word_spans`` with a stop after a letter as a piece of its own. The
+    tokenizer cuts there too, and fewer pieces differ."""
     starts, ends, _ = word_spans(data, offsets)
     cut = ends[(ends - starts > 1) & _STOPS[data[ends - 1]] & _LETTERS[data[ends - 2]]] - 1
     starts, ends = np.sort(np.append(starts, cut)), np.sort(np.append(ends, cut))
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-class Bm25Index:
-    """Postings of a shard: for each of its ``terms``, ascending, the ``held``
-    documents with it one after another, and the term's BM25 weight in each."""
+def term_counts(tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(document, term, times), by document and term, of the documents that
+    lie in ``tokens`` between ``bounds``."""
+    doc = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    pairs, times = np.unique(doc << 32 | tokens.astype(np.int64), return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, times
 
-    def __init__(self, terms: np.ndarray, held: np.ndarray, docs: np.ndarray, weights: np.ndarray, n_docs: int):
-        self.terms, self.held, self.docs, self.weights, self.n_docs = terms, held.astype(np.int64), docs.astype(np.int64), weights, n_docs
-        self.starts = np.cumsum(self.held) - self.held
 
-    def terms_in(self, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Place in ``docs`` and term, for all terms of these documents."""
-        place = np.full(self.n_docs, -1)
-        place[docs] = np.arange(len(docs))
-        place = place[self.docs]
-        return place[place >= 0], np.repeat(self.terms, self.held)[place >= 0]
-
-    def only(self, live: np.ndarray) -> Bm25Index:
-        """The postings of the documents marked ``live``, numbered anew."""
-        held = np.bincount(np.repeat(np.arange(len(self.terms)), self.held)[live[self.docs]], minlength=len(self.terms))
-        some = live[self.docs]
-        return Bm25Index(self.terms[held > 0], held[held > 0], (np.cumsum(live) - 1)[self.docs[some]], self.weights[some], int(live.sum()))
-
-    def scores(self, query: np.ndarray, terms: np.ndarray, n_queries: int) -> np.ndarray:
-        """Score of every document for every query, over all terms.
-
-        ``query`` and ``terms`` name the query and the term of each query
-        term. Terms that many queries and documents share are multiplied as
-        matrices, the others pair by pair.
-        """
-        out = np.zeros((n_queries, self.n_docs), np.float32)
-        if not len(self.terms) or not len(terms):
-            return out
-        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
-        found = self.terms[at] == terms
-        query, at = query[found], at[found]
-        pairs = np.bincount(at, minlength=len(self.terms)) * self.held
-        order = np.argsort(-pairs, kind="stable")
-        column = np.full(len(pairs), -1)
-        for first in range(0, len(order), 512):
-            part = order[first : first + 512]
-            if pairs[part].sum() < 2 * out.size:
-                break
-            column[:] = -1
-            column[part] = np.arange(len(part))
-            asked, held = np.zeros((n_queries, len(part)), np.float32), np.zeros((len(part), self.n_docs), np.float32)
-            some = column[at] >= 0
-            asked[query[some], column[at[some]]] = 1
-            hits = np.repeat(self.starts[part], self.held[part]) + runs(self.held[part])
-            held[np.repeat(np.arange(len(part)), self.held[part]), self.docs[hits]] = self.weights[hits]
-            out += asked @ held
-            pairs[part] = 0
-        some = pairs[at] > 0
-        query, at = query[some], at[some]
-        hits = np.repeat(self.starts[at], self.held[at]) + runs(self.held[at])
-        out += np.bincount(np.repeat(query, self.held[at]) * self.n_docs + self.docs[hits], self.weights[hits], out.size).reshape(out.shape)
-        return out
+class Statistics:
+    """What BM25 knows of the whole corpus: in how many of ``n_docs`` documents
+    each term lies (``held``), and their mean length."""
 
-    def neighbours(self, doc: int) -> np.ndarray:
-        """Documents by falling score for all terms of ``doc``."""
-        query, terms = self.terms_in(np.array([doc]))
-        scores = self.scores(query, terms, 1)[0]
-        found = np.flatnonzero(scores)
-        return found[np.argsort(-scores[found], kind="stable")]
+    def __init__(self, held: np.ndarray, n_docs: int, mean_length: float):
+        self.idf = np.log1p((n_docs - held + 0.5) / (held + 0.5))
+        # a term of one document links it with no other
+        self.idf[held < 2] = 0
+        self.mean_length = max(mean_length, 1)
 
+    def weights(self, doc: np.ndarray, term: np.ndarray, times: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        norm = K1 * (1 - B + B * lengths / self.mean_length)
+        return self.idf[term] * times * (K1 + 1) / (times + norm[doc])
 
-def postings(docs: np.ndarray, terms: np.ndarray, n_docs: int) -> tuple[np.ndarray, ...]:
-    """(terms, held, docs, times) from the document and the term of each word."""
-    terms, term = np.unique(terms, return_inverse=True)
-    pairs, times = np.unique(term * n_docs + docs, return_counts=True)
-    return terms, np.bincount(pairs // max(n_docs, 1), minlength=len(terms)), pairs % max(n_docs, 1), times
 
+class Bm25Index:
+    """An inverted index of the documents that lie in ``tokens`` between ``bounds``."""
+
+    def __init__(self, tokens: np.ndarray, bounds: np.ndarray, statistics: Statistics):
+        doc, term, times = term_counts(tokens, bounds)
+        weights = statistics.weights(doc, term, times, np.diff(bounds))
+        doc, term, weights = doc[weights > 0], term[weights > 0], weights[weights > 0]
+        self.n_docs = len(bounds) - 1
+        self.first = np.searchsorted(doc, np.arange(self.n_docs + 1))
+        _, self.terms, self.held = np.unique(term, return_inverse=True, return_counts=True)
+        self.starts = np.cumsum(self.held) - self.held
+        by_term = np.argsort(self.terms, kind="stable")
+        self.docs, self.weights = doc[by_term], weights[by_term]
 
-def weighed(terms, held, docs, times, lengths, df, n_docs: int, mean_length: float, k1: float = 1.2, b: float = 0.75) -> Bm25Index:
-    """The index of a shard, given how many of all ``n_docs`` documents hold
-    each term (``df``) and their mean length. Terms of one document link none."""
-    idf = np.log1p((n_docs - df + 0.5) / (df + 0.5))
-    norm = k1 * (1 - b + b * lengths / max(mean_length, 1))
-    weights = np.repeat(idf, held) * times * (k1 + 1) / (times + norm[docs])
-    shared = np.repeat(df > 1, held)
-    return Bm25Index(terms[df > 1], held[df > 1], docs[shared], weights[shared].astype(np.float32), len(lengths))
+    def neighbours(self, doc: int) -> np.ndarray:
+        """Documents by falling score for all terms of ``doc``, itself among them."""
+        terms = self.terms[self.first[doc] : self.first[doc + 1]]
+        hits = np.repeat(self.starts[terms], self.held[terms]) + runs(self.held[terms])
+        scores = np.bincount(self.docs[hits], self.weights[hits], self.n_docs)
+        found = np.flatnonzero(scores)
+        return found[np.argsort(-scores[found], kind="stable")]
 
 
-class Windows:
-    """Documents of ``sizes`` tokens laid into sequences one after another.
+class Sequences:
+    """Pieces of documents laid one after another into sequences of ``window``
+    tokens. What is left at the end fills sequences whose lengths are falling
+    powers of two, so none needs padding."""
+
+    def __init__(self, window: int, number: int):
+        self.window, self.room, self.number = window, window, number
+        self.open: list[tuple] = []  # (id, start, ids, document's tokens)
+        self.done: list[tuple] = []  # the same, with sequence and offset
+        self.size = 0  # bytes done
+
+    def add(self, name, start: int, ids: bytes, doc_tokens: int) -> None:
+        """A piece that fits the open sequence."""
+        self.open.append((name, start, ids, doc_tokens))
+        self.room -= len(ids) // 4
+        if not self.room:
+            self._close()
+            self.room = self.window
+
+    def _close(self) -> None:
+        offset = 0
+        for piece in self.open:
+            self.done.append((*piece, self.number, offset))
+            offset += len(piece[2]) // 4
+        self.size += 4 * offset
+        self.open, self.number = [], self.number + 1
+
+    def finish(self) -> None:
+        """Cut the open sequence into ones that are full."""
+        left, self.open = self.open, []
+        total = self.window - self.room
+        while total:
+            self.room = 1 << (total.bit_length() - 1)
+            total -= self.room
+            room = self.room
+            while room:
+                name, start, ids, doc_tokens = left.pop(0)
+                self.open.append((name, start, ids[: 4 * room], doc_tokens))
+                if len(ids) > 4 * room:
+                    left.insert(0, (name, start + room, ids[4 * room :], doc_tokens))
+                room -= len(self.open[-1][2]) // 4
+            self._close()
+
+    def take(self, kind: pa.DataType) -> pa.RecordBatch:
+        """The pieces of the sequences done since the last call."""
+        columns = list(zip(*self.done)) or [()] * 6
+        self.done, self.size = [], 0
+        names, starts, ids, doc_tokens, numbers, offsets = columns
+        lengths = [len(x) // 4 for x in ids]
+        arrays = [pa.array(names, kind), *(pa.array(x, pa.int64()) for x in (starts, lengths)), pa.array(ids, pa.binary()), *(pa.array(x, pa.int64()) for x in (doc_tokens, numbers, offsets))]
+        return pa.record_batch(arrays, ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+
+
+def pack_shard(names: list, tokens: list[np.ndarray], statistics: Statistics, out: Sequences) -> None:
+    """Lay all documents of a shard into ``out``, each seed with its neighbours."""
+    sizes = np.array([len(t) for t in tokens])
+    index = Bm25Index(np.concatenate(tokens), np.append(0, np.cumsum(sizes)), statistics)
+    rest = sizes.copy()
+
+    def place(doc: int) -> bool:
+        """Add what fits of a document; whether it ended the sequence."""
+        length = min(int(rest[doc]), out.room)
+        start = int(sizes[doc] - rest[doc])
+        rest[doc] -= length
+        ended = length == out.room
+        out.add(names[doc], start, tokens[doc][start : start + length].tobytes(), int(sizes[doc]))
+        return ended
 
-    All sequences hold exactly ``window`` tokens but those of the rest, whose
-    lengths are falling powers of two, so that none needs padding.
-    """
+    for seed in range(len(tokens)):
+        while rest[seed]:
+            if not place(seed):
+                near = index.neighbours(seed)
+                for doc in near[rest[near] > 0].tolist():
+                    if place(doc):
+                        break
 
-    def __init__(self, sizes: np.ndarray, window: int):
-        self.sizes, self.rest, self.window = sizes, sizes.copy(), window
-        self.left, self.sequence = int(sizes.sum()), 0
-        self.pieces: list[tuple[int, int, int, int, int]] = []  # document, start, length, sequence, offset
-        self._open()
-
-    def _open(self) -> None:
-        self.room = self.target = self.window if self.left >= self.window else 1 << (self.left.bit_length() - 1) if self.left else 0
-
-    def _place(self, doc: int) -> bool:
-        """Add a document; True if it ended a window. Of what is left of it
-        then, whole windows are filled; the rest stays for later."""
-        ended = False
-        while self.rest[doc] and (not ended or self.rest[doc] >= self.room):
-            length = min(int(self.rest[doc]), self.room)
-            self.pieces.append((doc, int(self.sizes[doc] - self.rest[doc]), length, self.sequence, self.target - self.room))
-            self.rest[doc] -= length
-            self.left -= length
-            self.room -= length
-            if not self.room:
-                ended = True
-                self.sequence += 1
-                self._open()
-        return ended
 
-    def fill(self, seed: int, near: np.ndarray, complete: bool = True) -> None:
-        """Fill the open window with ``seed`` and the unused documents of
-        ``near``. If these do not suffice, another seed goes on, or, where
-        ``near`` is not ``complete``, ``seed`` waits for a new search."""
-        if not self.rest[seed]:
-            return
-        near = near[(self.rest[near] > 0) & (near != seed)]
-        if not complete and self.rest[seed] + self.rest[near].sum() < self.room:
-            return
-        if not self._place(seed):
-            for doc in near.tolist():
-                if self._place(doc):
-                    break
-
-    def finish(self, docs: np.ndarray, index: Bm25Index) -> None:
-        """Pack all that is left; ``index`` holds ``docs`` in their order."""
-        for i, doc in enumerate(docs.tolist()):
-            while self.rest[doc]:
-                near = docs[index.neighbours(i)]
-                self.fill(doc, near)
-
-
-def _nearest(seed: np.ndarray, doc: np.ndarray, score: np.ndarray, rest: np.ndarray, reach: int) -> tuple[np.ndarray, ...]:
-    """Per seed its documents by falling score, until they have ``reach`` tokens."""
-    order = np.lexsort((doc, -score, seed))
-    seed, doc, score = seed[order], doc[order], score[order]
-    before = np.cumsum(rest[doc], dtype=np.int64) - rest[doc]
-    first = np.append(True, seed[1:] != seed[:-1])[: len(seed)]
-    near = before - np.repeat(before[first], np.diff(np.append(np.flatnonzero(first), len(seed)))) < reach
-    return seed[near], doc[near], score[near]
-
-
-def _planes(ids: np.ndarray) -> np.ndarray:
+def _planes(ids: np.ndarray) -> bytes:
     """The first bytes of all 32-bit numbers, then the second ones and so on;
     most of the higher bytes are zero and take no space once compressed."""
-    return ids.astype(np.uint32).view(np.uint8).reshape(-1, 4).T
+    return ids.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def _numbers(row: dict, **kinds: type) -> list[np.ndarray]:
-    return [np.frombuffer(row[c] or b"", kind) for c, kind in kinds.items()]
+def _from_planes(raw: bytes) -> np.ndarray:
+    return np.frombuffer(np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(4, -1).T), np.uint32)
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            yield batch.slice(i, 1).to_pylist()[0]
+def _tokenised(docs: DataFrame, definition, end_id: int) -> DataFrame:
+    """A row per document with its ``tokens`` and their number ``n``. The last row
+    of each task holds in ``held`` in how many of its documents each term lies."""
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cache, held = _encoder(definition.value), np.zeros(0, np.int64)
+        for batch in batches:
+            for rows, data, offsets in slices(batch, "text"):
+                data = LOWER_ASCII[data]  # the tokenizer ignores case
+                starts, ends, first = cut_words(data, offsets)
+                ids, counts, _ = cache.tokens(data, starts, ends)
+                bounds = np.append(0, np.cumsum(counts))[first]
+                ids = np.insert(ids, bounds[1:], end_id)
+                bounds = bounds + np.arange(len(bounds))
+                new = np.bincount(term_counts(ids, bounds)[1], minlength=len(held))
+                new[: len(held)] += held
+                held = new
+                tokens = [_planes(ids[a:b]) for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
+                yield pa.record_batch([rows.column("id"), pa.array(tokens, pa.binary()), np.diff(bounds), pa.nulls(len(tokens), pa.binary())], ["id", "tokens", "n", "held"])
+        if len(held):
+            yield pa.record_batch([pa.nulls(1, batch.schema.field("id").type), pa.nulls(1, pa.binary()), pa.nulls(1, pa.int64()), pa.array([held.tobytes()], pa.binary())], ["id", "tokens", "n", "held"])
 
-def _one(schema: pa.Schema, *values) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([v.tobytes() if isinstance(v, np.ndarray) else v], f.type) for v, f in zip(values, schema)], schema=schema)
+    kind = docs.schema["id"].dataType.simpleString()
+    return docs.mapInArrow(read, f"id {kind}, tokens binary, n long, held binary")
 
 
-_INDEX = pa.schema(
-    [("shard", pa.int64()), *((c, pa.binary()) for c in ("terms", "held", "docs", "times", "lengths", "df")), ("n_docs", pa.int64()), ("n_all", pa.int64()), ("mean_length", pa.float64())]
-)
-_LIVE = pa.schema([("shard", pa.int64()), *((c, pa.binary()) for c in ("terms", "docs", "weights")), ("n_docs", pa.int64())])
-_COUNTS = pa.schema([("part", pa.int32()), ("shard", pa.int64()), ("terms", pa.binary()), ("held", pa.binary())])
-_FOUND = pa.schema([("part", pa.int32()), ("seed", pa.binary()), ("doc", pa.binary()), ("score", pa.binary())])
+def _statistics(tokenised: DataFrame) -> tuple[Statistics, int]:
+    """Corpus statistics, and the number of all tokens. The driver gets one
+    number per term of the tokenizer's vocabulary."""
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for raw in batch.column(0).to_pylist():
+                held = np.frombuffer(raw, np.int64)
+                yield pa.record_batch([np.flatnonzero(held), held[held > 0]], ["term", "held"])
 
-def _index_of(row: dict) -> Bm25Index:
-    # weights take more space than what they follow from
-    parts = _numbers(row, terms=np.uint64, held=np.uint16, docs=np.uint16, times=np.int32, lengths=np.int64, df=np.uint32)
-    return weighed(*parts, row["n_all"], row["mean_length"])
+    counts = tokenised.where("held is not null").select("held").mapInArrow(cut, "term long, held long").groupBy("term").agg(F.sum("held")).collect()
+    n_docs, n_tokens = tokenised.where("n is not null").agg(F.count("n"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    held = np.zeros(max((r[0] for r in counts), default=0) + 1)
+    held[[r[0] for r in counts]] = [r[1] for r in counts]
+    return Statistics(held, n_docs, n_tokens / max(n_docs, 1)), n_tokens
 
 
-def _corpus_index(shards: DataFrame, n_docs: int, mean_length: float) -> DataFrame:
-    """The shards' postings with the term statistics of all of them."""
+def _by_content(tokenised: DataFrame, statistics) -> DataFrame:
+    """Add to each document ``telling``: its three terms of greatest BM25 weight."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            terms, held = _numbers(row, terms=np.uint64, held=np.uint16)
-            edges = np.searchsorted(terms, np.arange(1, _TERM_RANGES, dtype=np.uint64) * np.uint64((1 << 64) // _TERM_RANGES))
-            for part, (t, h) in enumerate(zip(np.split(terms, edges), np.split(held, edges))):
-                if len(t):
-                    yield _one(_COUNTS, part, row["shard"], t, h)
-
-    def count(table: pa.Table) -> pa.Table:
-        terms = [np.frombuffer(x, np.uint64) for x in table.column("terms").to_pylist()]
-        held = np.frombuffer(b"".join(table.column("held").to_pylist()), np.uint16)
-        _, same = np.unique(np.concatenate(terms), return_inverse=True)
-        df = np.bincount(same, held).astype(np.uint32)[same]
-        df = [x.tobytes() for x in np.split(df, np.cumsum([len(t) for t in terms])[:-1])]
-        return pa.table({"part": table.column("part"), "shard": table.column("shard"), "df": pa.array(df, pa.binary())})
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            terms, held, docs, times = _numbers(row, terms=np.uint64, held=np.uint16, docs=np.uint16, times=np.int32)
-            df = np.frombuffer(b"".join(row["df"] or []), np.uint32)
-            shared = np.repeat(df > 1, held)
-            kept = terms[df > 1], held[df > 1], docs[shared], times[shared]
-            yield _one(_INDEX, row["shard"], *kept, row["lengths"], df[df > 1], len(row["lengths"]) // 8, n_docs, mean_length)
-
-    counts = shards.select("shard", "terms", "held").mapInArrow(cut, "part int, shard long, terms binary, held binary")
-    df = counts.groupBy("part").applyInArrow(count, "part int, shard long, df binary")
-    df = df.groupBy("shard").agg(F.transform(F.sort_array(F.collect_list(F.struct("part", "df"))), lambda x: x["df"]).alias("df"))
-    rows = shards.select("shard", "terms", "held", "docs", "times", "lengths").join(df, "shard", "left")
-    return rows.mapInArrow(join, "shard long, terms binary, held binary, docs binary, times binary, lengths binary, df binary, n_docs long, n_all long, mean_length double")
-
-
-def _search(index: DataFrame, first: dict[int, int], rest: np.ndarray, seeds: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """(place in ``seeds``, document) by falling score, from all shards."""
-    context = index.sparkSession.sparkContext
-    wanted = context.broadcast((first, np.sort(seeds)))
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, seeds = wanted.value
-        for row in _rows(batches):
-            at = first[row["shard"]]
-            own = seeds[np.searchsorted(seeds, at) : np.searchsorted(seeds, at + row["n_docs"])]
-            if len(own):
-                place, terms = _index_of(row).terms_in(own - at)
-                yield _one(_FOUND, 0, own[place], terms, b"")
-
-    asked = index.mapInArrow(ask, "part int, seed binary, doc binary, score binary").select("seed", "doc").collect()
-    doc, terms = np.frombuffer(b"".join(r[0] for r in asked), np.int64), np.frombuffer(b"".join(r[1] for r in asked), np.uint64)
-    by_doc = np.argsort(seeds)
-    query = by_doc[np.searchsorted(seeds[by_doc], doc)]
-    order = np.argsort(query, kind="stable")
-    query, terms = query[order], terms[order]
-    shared = context.broadcast((first, rest, np.bincount(query, minlength=len(seeds)), terms))
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, rest, counts, terms = shared.value
-        n = len(counts)
-        query = np.repeat(np.arange(n), counts)
-        edges = np.searchsorted(query, np.arange(0, n + _QUERIES, _QUERIES))
-        best = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))] * (len(edges) - 1)
-        for row in _rows(batches):
-            own = rest[first[row["shard"]] : first[row["shard"]] + row["n_docs"]]
-            docs = np.flatnonzero(own)
-            if not len(docs):
-                continue
-            shard = _index_of(row).only(own > 0)
-            for part, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
-                scores = shard.scores(query[a:b] - part * _QUERIES, terms[a:b], min(_QUERIES, n - part * _QUERIES))
-                top = min(64, len(docs))
-                while True:
-                    near = np.argpartition(scores, len(docs) - top, axis=1)[:, len(docs) - top :]
-                    if top == len(docs) or (own[docs[near]].sum(axis=1) >= reach).all():
-                        break
-                    top = min(4 * top, len(docs))
-                score = np.take_along_axis(scores, near, axis=1)
-                seed, at = np.nonzero(score)
-                found = seed + part * _QUERIES, docs[near[seed, at]] + first[row["shard"]], score[seed, at]
-                best[part] = _nearest(*(np.concatenate(x) for x in zip(best[part], found)), rest, reach)
-        for part, found in enumerate(best):
-            if len(found[0]):
-                yield _one(_FOUND, part, *found)
-
-    def merge(table: pa.Table) -> pa.Table:
-        seed, doc, score = (np.frombuffer(b"".join(table.column(c).to_pylist()), k) for c, k in (("seed", np.int64), ("doc", np.int64), ("score", np.float32)))
-        return pa.Table.from_batches([_one(_FOUND, table.column("part")[0].as_py(), *_nearest(seed, doc, score, shared.value[1], reach))])
-
-    schema = "part int, seed binary, doc binary, score binary"
-    found = index.mapInArrow(look_up, schema).groupBy("part").applyInArrow(merge, schema).select("part", "seed", "doc").collect()
-    wanted.destroy()
-    shared.destroy()
-    found.sort()
-    return tuple(np.frombuffer(b"".join(r[c] for r in found), np.int64) for c in ("seed", "doc"))
-
-
-def _pieces(index: DataFrame, first: dict[int, int], sizes: np.ndarray, window: int) -> DataFrame:
-    """(shard, pieces): where the tokens of each shard's documents go."""
-    spark, rng = index.sparkSession, np.random.default_rng(0)
-    windows, written = Windows(sizes, window), []
-    shards = np.array(sorted(first), np.int64)
-    bases = np.array([first[s] for s in shards.tolist()], np.int64)
-
-    def write() -> None:
-        pieces = np.array(windows.pieces, np.int64).reshape(-1, 5)
-        windows.pieces.clear()
-        shard = np.searchsorted(bases, pieces[:, 0], "right") - 1
-        order = np.argsort(shard, kind="stable")
-        pieces[:, 0] -= bases[shard]
-        named, at = np.unique(shard[order], return_index=True)
-        rows = [x.tobytes() for x in np.split(pieces[order], at[1:])] if len(named) else []
-        table = pa.table({"shard": pa.array(shards[named]), "pieces": pa.array(rows, pa.binary())})
-        written.append(keep(spark.createDataFrame(table), "packed-pieces"))
-
-    while windows.left > LOCAL_TOKENS:
-        # half of the windows at a time, so that most neighbours found are still unused in their turn
-        n = min(max(windows.left // window // 2, 1), SEEDS)
-        seeds = np.unique(np.searchsorted(np.cumsum(windows.rest, dtype=np.int64), rng.integers(0, windows.left, n), "right"))
-        rng.shuffle(seeds)
-        reach = 4 * window
-        rest = windows.rest.copy()
-        seed, doc = _search(index, first, rest, seeds, reach)
-        edges = np.searchsorted(seed, np.arange(len(seeds) + 1))
-        for k, start in enumerate(seeds.tolist()):
-            near = doc[edges[k] : edges[k + 1]]
-            windows.fill(start, near, complete=int(rest[near].sum()) < reach)
-        if len(windows.pieces) > _PIECES:
-            write()
-    if windows.left:
-        state = spark.sparkContext.broadcast((first, windows.rest))
-
-        def live(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            first, rest = state.value
-            for row in _rows(batches):
-                some = rest[first[row["shard"]] : first[row["shard"]] + row["n_docs"]] > 0
-                if some.any():
-                    part = _index_of(row).only(some)
-                    yield _one(_LIVE, row["shard"], np.repeat(part.terms, part.held), part.docs, part.weights, part.n_docs)
-
-        rows = sorted(index.mapInArrow(live, "shard long, terms binary, docs binary, weights binary, n_docs long").collect(), key=lambda r: first[r["shard"]])
-        state.destroy()
-        base = np.cumsum([0] + [r["n_docs"] for r in rows])
-        terms = np.concatenate([np.frombuffer(r["terms"], np.uint64) for r in rows])
-        docs = np.concatenate([np.frombuffer(r["docs"], np.int64) + b for r, b in zip(rows, base)])
-        weights = np.concatenate([np.frombuffer(r["weights"], np.float32) for r in rows])
-        order = np.argsort(terms, kind="stable")
-        terms, held = np.unique(terms, return_counts=True)
-        windows.finish(np.flatnonzero(windows.rest), Bm25Index(terms, held, docs[order], weights[order], int(base[-1])))
-    write()
-    return reduce(DataFrame.union, written)
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, _ROWS):
+                rows = batch.slice(first, _ROWS)
+                tokens = [_from_planes(x) for x in rows.column("tokens").to_pylist()]
+                bounds = np.append(0, np.cumsum([len(t) for t in tokens]))
+                doc, term, times = term_counts(np.concatenate(tokens), bounds)
+                order = np.lexsort((term, -statistics.value.weights(doc, term, times, np.diff(bounds)), doc))
+                at = np.searchsorted(doc, np.arange(len(tokens)))
+                n_terms = np.diff(np.append(at, len(doc)))
+                telling = [term[order[at + np.minimum(k, n_terms - 1)]] for k in range(3)]
+                yield pa.record_batch([rows.column("id"), rows.column("tokens"), *telling], ["id", "tokens", "first", "second", "third"])
+
+    kind = tokenised.schema["id"].dataType.simpleString()
+    rows = tokenised.where("tokens is not null").select("id", "tokens")
+    return rows.mapInArrow(weigh, f"id {kind}, tokens binary, first long, second long, third long")
 
 
 def pack(
@@ -401,6 +291,7 @@ def pack(
     window: int = 4096,
     end_id: int = 2,
     tokenizer_path: str | None = None,
+    shard_tokens: int = SHARD_TOKENS,
 ) -> DataFrame:
     """Pack all documents into sequences of at most ``window`` tokens.
 
@@ -410,64 +301,43 @@ def pack(
     ``doc_tokens``, ``sequence_id`` and ``offset`` (tokens before it there).
     Every token lies in exactly one piece.
 
-    A seed finds its neighbours in the whole corpus, wherever they are stored.
-    The work therefore grows with the square of the corpus. All sequences are
-    full but at most a dozen, whose lengths are powers of two.
+    A seed finds its neighbours among the documents of its shard, of about
+    ``shard_tokens`` tokens, which share its telling terms. A term that more
+    documents share than a shard holds is told apart by the next ones. All
+    sequences are full but for the end of each task, where their lengths are
+    powers of two.
 
-    ``window`` is a power of two. A null or empty text is packed as
-    ``end_id`` alone. Repeated rows are packed each; other columns are not
-    read.
+    ``window`` is a power of two. A null or empty text is packed as ``end_id``
+    alone. Repeated rows are packed each; other columns are not read.
     """
     spark = docs.sparkSession
     with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         definition = spark.sparkContext.broadcast(f.read())
+    tokenised = keep(_tokenised(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), definition, end_id), "packing-tokens")
+    known, n_tokens = _statistics(tokenised)
+    statistics = spark.sparkContext.broadcast(known)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, shard = _encoder(definition.value), TaskContext.get().partitionId() << _RUNNING_BITS
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out, names, tokens, size = Sequences(window, TaskContext.get().partitionId() << _RUNNING_BITS), [], [], 0
         for batch in batches:
-            for rows, data, offsets in slices(batch, "text", SHARD_BYTES):
-                # the tokenizer ignores case
-                data = LOWER_ASCII[data]
-                starts, ends, first = terms_of(data, offsets)
-                ids, counts, _ = cache.tokens(data, starts, ends)
-                bounds = np.append(0, np.cumsum(counts))[first]
-                lengths = np.diff(first)
-                terms, held, docs, times = postings(np.repeat(np.arange(len(lengths)), lengths), window_hash(prefix_hash(data), starts, ends), len(lengths))
-                values = np.diff(bounds) + 1, _planes(np.insert(ids, bounds[1:], end_id)), lengths, terms, held.astype(np.uint16), docs.astype(np.uint16), times.astype(np.int32)
-                names = pa.ListArray.from_arrays(pa.array([0, rows.num_rows], pa.int32()), rows.column("id"))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([shard]), names, *(pa.array([x.tobytes()], pa.binary()) for x in values)],
-                    ["shard", "names", "sizes", "tokens", "lengths", "terms", "held", "docs", "times"],
-                )
-                shard += 1
-
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                names = batch.column("names").slice(i, 1).flatten()
-                raw = np.frombuffer(batch.column("tokens")[i].as_py(), np.uint8).reshape(4, -1).T.tobytes()
-                sizes = np.frombuffer(batch.column("sizes")[i].as_py(), np.int64)
-                doc, start, length, sequence, offset = np.frombuffer(b"".join(batch.column("pieces")[i].as_py()), np.int64).reshape(-1, 5).T
-                at = (np.cumsum(sizes) - sizes)[doc] + start
-                ids = pa.array([raw[4 * a : 4 * b] for a, b in zip(at.tolist(), (at + length).tolist())], pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [names.take(pa.array(doc)), *map(pa.array, (start, length)), ids, *map(pa.array, (sizes[doc], sequence, offset))],
-                    ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"],
-                )
-
+            kind = batch.schema.field("id").type
+            for name, raw in zip(batch.column("id").to_pylist(), batch.column("tokens").to_pylist()):
+                names.append(name)
+                tokens.append(_from_planes(raw))
+                size += len(tokens[-1])
+                if size >= shard_tokens:
+                    pack_shard(names, tokens, statistics.value, out)
+                    names, tokens, size = [], [], 0
+                    if out.size > _BATCH_BYTES:
+                        yield out.take(kind)
+        if tokens:
+            pack_shard(names, tokens, statistics.value, out)
+        if out.done or out.open:
+            out.finish()
+            yield out.take(kind)
+
+    order = ["first", "second", "third", F.xxhash64("id")]
+    shards = _by_content(tokenised, statistics).repartitionByRange(n_tokens // PARTITION_TOKENS + 1, *order).sortWithinPartitions(*order)
     kind = docs.schema[id_col].dataType.simpleString()
-    shards = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        read, f"shard long, names array<{kind}>, sizes binary, tokens binary, lengths binary, terms binary, held binary, docs binary, times binary"
-    )
-    shards = keep(shards, "packing-shards")
-    rows = sorted((r["shard"], np.frombuffer(r["sizes"], np.int64), int(np.frombuffer(r["lengths"], np.int64).sum())) for r in shards.select("shard", "sizes", "lengths").toLocalIterator())
-    sizes = np.concatenate([np.zeros(0, np.int64), *(r[1] for r in rows)])
-    first = dict(zip([r[0] for r in rows], np.cumsum([0] + [len(r[1]) for r in rows]).tolist()))
-    with passing(spark) as keep_here:
-        index = keep_here(_corpus_index(shards, len(sizes), sum(r[2] for r in rows) / max(len(sizes), 1)), "packing-index")
-        pieces = _pieces(index, first, sizes, window)
-    pieces = pieces.groupBy("shard").agg(F.collect_list("pieces").alias("pieces"))
-    out = shards.select("shard", "names", "sizes", "tokens").join(pieces, "shard").mapInArrow(
-        emit, f"id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-    )
+    out = shards.select("id", "tokens").mapInArrow(fill, f"id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
     return out.withColumnRenamed("id", id_col)

@@ -1,5 +1,6 @@
+import math
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -7,15 +8,43 @@ from llm.helpers import ODD_TEXTS, WORDS, prose
 from tokenizers import Tokenizer
 
 from starwright.llm import retrieval_packing
-from starwright.llm.retrieval_packing import Bm25Index, pack, postings, weighed
+from starwright.llm.retrieval_packing import Bm25Index, Statistics, pack, term_counts
 
 SCHEMA = "doc_id long, text string, start int"
 
 
 def index_of(docs: list[list[int]]) -> Bm25Index:
-    lengths = np.array([len(d) for d in docs])
-    terms, held, at, times = postings(np.repeat(np.arange(len(docs)), lengths), np.concatenate(docs).astype(np.uint64), len(docs))
-    return weighed(terms, held, at, times, lengths, held, len(docs), lengths.mean())
+    bounds = np.append(0, np.cumsum([len(d) for d in docs]))
+    tokens = np.concatenate(docs)
+    held = np.bincount(term_counts(tokens, bounds)[1]).astype(float)
+    return Bm25Index(tokens, bounds, Statistics(held, len(docs), len(tokens) / len(docs)))
+
+
+def test_neighbours_equal_brute_force():
+    rng = np.random.default_rng(5)
+    docs = [rng.zipf(1.5, rng.integers(3, 60)).clip(max=90).tolist() for _ in range(70)]
+    index, mean = index_of(docs), sum(map(len, docs)) / len(docs)
+    held = Counter(t for d in docs for t in set(d))
+    for seed in range(0, 70, 7):
+        scores = {}
+        for k, doc in enumerate(docs):
+            for t in set(docs[seed]) & set(doc):
+                if held[t] > 1:
+                    tf, idf = doc.count(t), math.log(1 + (len(docs) - held[t] + 0.5) / (held[t] + 0.5))
+                    scores[k] = scores.get(k, 0) + idf * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * len(doc) / mean))
+        found = index.neighbours(seed).tolist()
+        assert set(found) == set(scores)
+        assert [scores[k] for k in found] == pytest.approx(sorted(scores.values(), reverse=True))
+
+
+def test_words_encoded_together_equal_those_encoded_alone():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    tokenizer = Tokenizer.from_str(definition)
+    # made up: letters whose lower case or composed form is another sequence
+    words = ["river", "\u0130stanbul", "na\u00efve", "e\u0301a", "\u65e5\u672c\u8a9e", "\u01c5", "x" * 400, "it's", "a.b", "12", "\u2160"] + [prose(k, 1)[:-2] for k in range(50)]
+    got = retrieval_packing._encoder(definition).encode([w.encode() for w in words])
+    assert [np.frombuffer(x, np.uint32).tolist() for x in got] == [tokenizer.encode(w, add_special_tokens=False).ids for w in words]
 
 
 def test_every_token_lies_in_one_piece(spark):
@@ -57,13 +86,12 @@ def test_all_terms_of_a_document_count():
     assert set([d for d in index.neighbours(0) if d != 0][:4]) == {1, 22, 23, 24}
 
 
-@pytest.mark.parametrize("local_tokens", [1 << 20, 1000])
-def test_related_documents_meet_wherever_they_are_stored(spark, monkeypatch, local_tokens):
-    monkeypatch.setattr(retrieval_packing, "LOCAL_TOKENS", local_tokens)
+@pytest.mark.parametrize("shard_tokens", [1 << 20, 1000])
+def test_related_documents_meet_wherever_they_are_stored(spark, shard_tokens):
     # document k and k + 40 share their words with no other; they lie in different partitions
     texts = [" ".join(f"{w}{k % 40}x" for w in WORDS) for k in range(80)]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], SCHEMA).repartitionByRange(2, "doc_id")
-    rows = pack(docs, window=128).collect()
+    rows = pack(docs, window=128, shard_tokens=shard_tokens).collect()
     assert sum(r["length"] for r in rows) == sum({r["doc_id"]: r["doc_tokens"] for r in rows}.values())
     held = defaultdict(set)
     for r in rows:
