@@ -33,13 +33,13 @@ _RUNNING_BITS = 33
 SHARD_TOKENS = 1 << 20
 PARTITION_TOKENS = 1 << 23
 _BATCH_BYTES = 8 << 20
-_ROWS = 1 << 10  # documents looked at together
 _JOINED = 1000  # words given to the tokenizer as one text
 K1, B = 1.2, 0.75
 
-_LETTERS, _STOPS = np.zeros((2, 256), bool)
-_LETTERS[ord("a") : ord("z") + 1] = True
-_STOPS[[ord(c) for c in ".,;:!?"]] = True
+# 1: a letter, 2: a symbol next to which a word always ends (an apostrophe may go on)
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[[ord(c) for c in '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~']] = 2
+_KINDS[ord("a") : ord("z") + 1] = 1
 
 
 @lru_cache(maxsize=1)
@@ -79,10 +79,14 @@ def _encoder(definition: str) -> PieceCache:
 
 
 def cut_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``word_spans`` with a stop after a letter as a piece of its own. The
-    tokenizer cuts there too, and fewer pieces differ."""
+    """``word_spans`` cut between letters and symbols as well. The tokenizer cuts
+    there too, and fewer pieces differ."""
     starts, ends, _ = word_spans(data, offsets)
-    cut = ends[(ends - starts > 1) & _STOPS[data[ends - 1]] & _LETTERS[data[ends - 2]]] - 1
+    kinds = _KINDS[data]
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = kinds[1:] * kinds[:-1] == 2
+    cut[starts] = False  # where a document ends, a word has ended already
+    cut = np.flatnonzero(cut)
     starts, ends = np.sort(np.append(starts, cut)), np.sort(np.append(ends, cut))
     return starts, ends, np.searchsorted(starts, offsets)
 
@@ -95,6 +99,21 @@ def term_counts(tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
     return pairs >> 32, pairs & 0xFFFFFFFF, times
 
 
+def telling_terms(doc: np.ndarray, term: np.ndarray, times: np.ndarray, n: int = 3) -> list[np.ndarray]:
+    """The ``n`` terms of each document that tell most about it, from
+    ``term_counts``. A tokenizer numbers common terms first, so the number
+    stands for the rarity, which is not counted yet."""
+    first = np.flatnonzero(np.append(True, doc[1:] != doc[:-1]))
+    rated = np.log1p(term) * times * (K1 + 1) / (times + K1)
+    rated = (rated * 2**20).astype(np.int64) << 32 | term
+    out = []
+    for _ in range(n):
+        best = np.maximum.reduceat(rated, first)
+        out.append(best & 0xFFFFFFFF)
+        rated[rated == np.repeat(best, np.diff(np.append(first, len(doc))))] = 0
+    return out
+
+
 class Statistics:
     """What BM25 knows of the whole corpus: in how many of ``n_docs`` documents
     each term lies (``held``), and their mean length."""
@@ -221,8 +240,10 @@ def _from_planes(raw: bytes) -> np.ndarray:
 
 
 def _tokenised(docs: DataFrame, definition, end_id: int) -> DataFrame:
-    """A row per document with its ``tokens`` and their number ``n``. The last row
-    of each task holds in ``held`` in how many of its documents each term lies."""
+    """A row per document with its ``tokens``, their number ``n`` and its
+    ``telling_terms`` as ``first``, ``second`` and ``third``. The last row of each task holds in ``held`` in how many of its documents each term lies."""
+
+    names = ["id", "tokens", "n", "first", "second", "third", "held"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache, held = _encoder(definition.value), np.zeros(0, np.int64)
@@ -234,16 +255,19 @@ def _tokenised(docs: DataFrame, definition, end_id: int) -> DataFrame:
                 bounds = np.append(0, np.cumsum(counts))[first]
                 ids = np.insert(ids, bounds[1:], end_id)
                 bounds = bounds + np.arange(len(bounds))
-                new = np.bincount(term_counts(ids, bounds)[1], minlength=len(held))
+                doc, term, times = term_counts(ids, bounds)
+                new = np.bincount(term, minlength=len(held))
                 new[: len(held)] += held
                 held = new
                 tokens = [_planes(ids[a:b]) for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
-                yield pa.record_batch([rows.column("id"), pa.array(tokens, pa.binary()), np.diff(bounds), pa.nulls(len(tokens), pa.binary())], ["id", "tokens", "n", "held"])
+                columns = [rows.column("id"), pa.array(tokens, pa.binary()), np.diff(bounds), *telling_terms(doc, term, times), pa.nulls(len(tokens), pa.binary())]
+                yield pa.record_batch(columns, names)
         if len(held):
-            yield pa.record_batch([pa.nulls(1, batch.schema.field("id").type), pa.nulls(1, pa.binary()), pa.nulls(1, pa.int64()), pa.array([held.tobytes()], pa.binary())], ["id", "tokens", "n", "held"])
+            last = [pa.nulls(1, batch.schema.field("id").type), pa.nulls(1, pa.binary()), *[pa.nulls(1, pa.int64())] * 4, pa.array([held.tobytes()], pa.binary())]
+            yield pa.record_batch(last, names)
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(read, f"id {kind}, tokens binary, n long, held binary")
+    return docs.mapInArrow(read, f"id {kind}, tokens binary, n long, first long, second long, third long, held binary")
 
 
 def _statistics(tokenised: DataFrame) -> tuple[Statistics, int]:
@@ -263,27 +287,6 @@ def _statistics(tokenised: DataFrame) -> tuple[Statistics, int]:
     return Statistics(held, n_docs, n_tokens / max(n_docs, 1)), n_tokens
 
 
-def _by_content(tokenised: DataFrame, statistics) -> DataFrame:
-    """Add to each document ``telling``: its three terms of greatest BM25 weight."""
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, batch.num_rows, _ROWS):
-                rows = batch.slice(first, _ROWS)
-                tokens = [_from_planes(x) for x in rows.column("tokens").to_pylist()]
-                bounds = np.append(0, np.cumsum([len(t) for t in tokens]))
-                doc, term, times = term_counts(np.concatenate(tokens), bounds)
-                order = np.lexsort((term, -statistics.value.weights(doc, term, times, np.diff(bounds)), doc))
-                at = np.searchsorted(doc, np.arange(len(tokens)))
-                n_terms = np.diff(np.append(at, len(doc)))
-                telling = [term[order[at + np.minimum(k, n_terms - 1)]] for k in range(3)]
-                yield pa.record_batch([rows.column("id"), rows.column("tokens"), *telling], ["id", "tokens", "first", "second", "third"])
-
-    kind = tokenised.schema["id"].dataType.simpleString()
-    rows = tokenised.where("tokens is not null").select("id", "tokens")
-    return rows.mapInArrow(weigh, f"id {kind}, tokens binary, first long, second long, third long")
-
-
 def pack(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -337,7 +340,7 @@ def pack(
             yield out.take(kind)
 
     order = ["first", "second", "third", F.xxhash64("id")]
-    shards = _by_content(tokenised, statistics).repartitionByRange(n_tokens // PARTITION_TOKENS + 1, *order).sortWithinPartitions(*order)
+    shards = tokenised.where("tokens is not null").drop("n", "held").repartitionByRange(n_tokens // PARTITION_TOKENS + 1, *order).sortWithinPartitions(*order)
     kind = docs.schema[id_col].dataType.simpleString()
     out = shards.select("id", "tokens").mapInArrow(fill, f"id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
     return out.withColumnRenamed("id", id_col)

@@ -37,3 +37,16 @@ def test_ids_and_round_trip(spark):
 
 def test_empty_table(spark):
     assert decode(encode(spark.createDataFrame([], "doc_id long, text string"))).count() == 0
+
+
+def crafted_words(n: int = 1024) -> list[str]:
+    """Made up: a word of n letters and its mirror, which sums of powers modulo
+    a power of two cannot tell apart."""
+    bits = [bin(k).count("1") % 2 for k in range(n)]
+    return ["".join("ab"[b] for b in bits), "".join("ba"[b] for b in bits)]
+
+
+def test_crafted_words_get_their_own_tokens(spark):
+    texts = crafted_words()
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    assert {r["doc_id"]: r["decoded"].decode() for r in decode(encode(docs)).collect()} == dict(enumerate(texts))
