@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .tables import keep, passing
-from .text_arrays import LOWER_ASCII, mix, prefix_hash, runs, slices, window_hash, word_spans
+from .text_arrays import LOWER_ASCII, mix, runs, slices, word_hashes, word_spans
 
 # Per slice of documents, a set element is one number: the document's place in
 # the slice above _HASH_BITS bits of n-gram hash. Sorting it sorts each set.
@@ -38,7 +38,7 @@ def ngram_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarra
     """
     data = LOWER_ASCII[data]
     starts, ends, first = word_spans(data, offsets)
-    words = np.concatenate([window_hash(prefix_hash(data), starts, ends), np.zeros(n, np.uint64)])
+    words = np.concatenate([word_hashes(data, starts, ends), np.zeros(n, np.uint64)])
     n_words = np.diff(first)
     counts = np.where(n_words > 0, np.maximum(n_words - n + 1, 1), 0)
     at = np.repeat(first[:-1], counts) + runs(counts)

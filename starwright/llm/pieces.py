@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
 
-from .text_arrays import runs
+from .text_arrays import distinct_pieces, runs
 
 
 class PieceCache:
@@ -23,16 +22,7 @@ class PieceCache:
     def tokens(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of the pieces data[start:end]: all ids in a row, the number of ids
         of each piece, and a number per piece that equal pieces share."""
-        if not len(starts):
-            return np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        # what lies between the pieces is left out, so that each ends where the next begins
-        edges = np.zeros(len(data) + 1, np.int8)
-        edges[starts] += 1
-        edges[ends] -= 1
-        data = data[np.cumsum(edges[:-1], dtype=np.int8).view(bool)]
-        bounds = np.append(0, np.cumsum(ends - starts))
-        coded = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)]).dictionary_encode()
-        same, pieces = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+        same, pieces = distinct_pieces(data, starts, ends)
         if len(self.known) > self.limit:
             self.known.clear()
         new = [x for x in pieces if x not in self.known]

@@ -13,6 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 SLICE_BYTES = 4 << 20
 SLICE_ROWS = 1 << 13
@@ -106,6 +107,26 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets)
 
 
+def distinct_pieces(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """The different ones of the pieces data[start:end], which follow one
+    another, and for each piece its place among them. Bytes are compared."""
+    # what lies between the pieces is left out, so that each ends where the next begins
+    edges = np.zeros(len(data) + 1, np.int8)
+    edges[starts] += 1
+    edges[ends] -= 1
+    data = data[np.cumsum(edges[:-1], dtype=np.int8).view(bool)]
+    bounds = np.append(0, np.cumsum(ends - starts))
+    coded = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)]).dictionary_encode()
+    return coded.indices.to_numpy(), coded.dictionary.to_pylist()
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of pieces of any length. The sums behind ``window_hash`` are
+    for ranges of up to a few hundred bytes: crafted ones of a thousand collide."""
+    at, words = distinct_pieces(data, starts, ends)
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))[at]
+
+
 def runs(counts: np.ndarray) -> np.ndarray:
     """0..n-1 for each n of ``counts``, one after another."""
     total = int(counts.sum())

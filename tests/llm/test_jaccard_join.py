@@ -87,3 +87,10 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_empty_table(spark):
     assert similar_components(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_crafted_words_are_told_apart(spark):
+    # made up: a word and its mirror, equal under sums of powers modulo a power of two
+    bits = [bin(k).count("1") % 2 for k in range(1024)]
+    docs = spark.createDataFrame([(k, "".join(letters[b] for b in bits)) for k, letters in enumerate(["ab", "ba"])], "doc_id long, text string")
+    assert {r["component_id"] for r in similar_components(docs, n=4, similarity=85).collect()} == {0, 1}
