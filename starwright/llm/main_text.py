@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -21,6 +22,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section table tr ul".split()
 )
+# blocks that hold other blocks; an article is one of them, never a paragraph
+CONTAINERS = frozenset("#page html body main article section div center form fieldset details".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 header".split())
 # never part of an article's text
 DROPPED = frozenset("head script style noscript template iframe object svg canvas nav footer aside button select textarea input dialog menu".split())
@@ -41,15 +44,19 @@ class _Page(HTMLParser):
         self.tags, self.parents, self.dropped, self.open = ["#page"], [-1], [False], [0]
         self.doubtful = [False]  # furniture by name, unless the text is in it
         self.parts: list[tuple[int, str | None]] = []
+        self.depths: dict[str, list[int]] = defaultdict(list)  # of the open elements, by tag
+
+    def _deepest(self, names: Iterable[str]) -> int:
+        return max((d[-1] for n in names if (d := self.depths.get(n))), default=0)
 
     def _close(self, names: tuple[str, ...], barriers: frozenset[str] | tuple[str, ...] = ()) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            tag = self.tags[self.open[depth]]
-            if tag in names:
-                del self.open[depth:]
-                return
-            if tag in barriers:
-                return
+        """End the innermost open element of ``names``, and all inside it, unless
+        a barrier lies between."""
+        depth = self._deepest(names)
+        if depth > self._deepest(barriers):
+            for i in self.open[depth:]:
+                self.depths[self.tags[i]].pop()
+            del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -65,6 +72,7 @@ class _Page(HTMLParser):
         self.dropped.append(self.dropped[parent] or self._furniture(tag, attrs))
         self.doubtful.append(tag == "form" or (tag not in ("html", "body", "main", "article") and self._named(attrs)))
         if tag not in VOID:
+            self.depths[tag].append(len(self.open))
             self.open.append(len(self.tags) - 1)
 
     def _furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
@@ -72,7 +80,7 @@ class _Page(HTMLParser):
             return True
         if tag in ("html", "body", "main", "article"):
             return False
-        if tag == "header" and not any(self.tags[i] in ("article", "main") for i in self.open):
+        if tag == "header" and not self._deepest(("article", "main")):
             return True
         for name, value in attrs:
             if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "role" and value in DROPPED_ROLES):
@@ -146,21 +154,37 @@ def _densities(page: _Page) -> tuple[list[float], list[float]]:
     return density, total
 
 
+def _unlinked(page: _Page) -> list[bool]:
+    """Which elements hold text, and none of it in a link."""
+    n = len(page.tags)
+    text, link = [False] * n, [tag == "a" for tag in page.tags]
+    for node, part in page.parts:
+        text[node] = text[node] or bool(part and part.strip())
+    for i in range(n - 1, 0, -1):
+        if not page.dropped[i]:
+            text[page.parents[i]] |= text[i]
+            link[page.parents[i]] |= link[i]
+    return [t and not k for t, k in zip(text, link)]
+
+
 def _chosen(page: _Page) -> set[int]:
-    """The elements whose text is the article."""
+    """The elements whose text is the article: the container of the greatest
+    density sum, and blocks beside it. These pass the threshold, or they hold
+    no link and lie in the tagged article, if there is one, like its title."""
     density, total = _densities(page)
-    best = max(range(len(total)), key=total.__getitem__)
+    best = max((i for i, tag in enumerate(page.tags) if tag in CONTAINERS), key=total.__getitem__)
     path = [best]
     while path[-1] > 0:
         path.append(page.parents[path[-1]])
     threshold = min(density[i] for i in path)
-    # short headings of a tagged article belong to it whatever their density
     tagged = max((k for k, i in enumerate(path) if page.tags[i] in ("article", "main")), default=-1)
-    above, titled = set(path[1:]), set(path[1 : tagged + 1])
+    if tagged < 0 and not {"article", "main"}.intersection(page.tags):
+        tagged = len(path)
+    above, own, plain = set(path[1:]), set(path[1 : tagged + 1]), _unlinked(page)
     chosen = {best}
     for i, parent in enumerate(page.parents):
         if parent in above and i not in above and i != best and page.tags[i] in BLOCKS:
-            if density[i] >= threshold or (parent in titled and page.tags[i] in HEADINGS):
+            if density[i] >= threshold or (parent in own and (plain[i] or page.tags[i] in HEADINGS)):
                 chosen.add(i)
     return chosen
 

@@ -1,3 +1,5 @@
+import time
+
 from starwright.llm.main_text import extract_main_text, main_text
 
 # Invented pages.
@@ -29,6 +31,26 @@ def test_sections_beside_the_densest_one_stay():
     assert main_text(page) == f"{TEXT}\n\n{TEXT}\n\nLater the wheel was sold to a museum, where it turns again on Sundays and delights the children."
 
 
+def test_no_paragraph_is_lost_to_a_denser_one():
+    rich = "<p>" + " ".join(f"<b>The mill number {k} of the valley</b> <i>stood by the long river</i>" for k in range(12)) + "</p>"
+    rest = "<p>Short one.</p><p>Another short line with <a href='/m'>a link</a> in it.</p>"
+    want = " ".join(f"The mill number {k} of the valley stood by the long river" for k in range(12)) + "\n\nShort one.\n\nAnother short line with a link in it."
+    for tag in ("article", "div"):
+        assert main_text(f"<body>{MENU}<{tag}>{rich}{rest}</{tag}></body>") == want
+
+
+def test_untagged_page_keeps_title_and_closing_block():
+    assert main_text(f"<body>{MENU}<h1>The mill</h1><div>{ARTICLE}{ARTICLE}</div><div>The end.</div></body>") == f"The mill\n\n{TEXT}\n\n{TEXT}\n\nThe end."
+
+
+def test_deep_nesting_takes_linear_time():
+    page = "<p><button>" + "<div>" * 100_000 + "<p>The text lies deep." + "</div>" * 100_000 + "</button><p>Above."
+    began = time.perf_counter()
+    main_text(page)
+    main_text("<div>" * 100_000 + "<i>deep</i>" * 10)
+    assert time.perf_counter() - began < 20
+
+
 def test_density_selects_the_text_beside_a_tagged_teaser():
     teaser = "<article><a href='/t'>Ten more mills to see</a></article>"
     assert main_text(f"<body><main>{teaser}<div>{ARTICLE}</div></main></body>") == TEXT
