@@ -102,4 +102,5 @@ def judge_quality(docs: DataFrame, text_col: str = "text", sample_rows: int = 10
 
 def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents that no rule rejects, with their own columns."""
-    return judge_quality(docs, text_col).where("kept").select("row.*")
+    # as a filter the verdict would be computed twice, before and after the measures
+    return judge_quality(docs, text_col).select(F.inline(F.when(F.col("kept"), F.array("row"))))

@@ -20,6 +20,7 @@ COMMON_WORDS = (
 CHAIN = 2
 REACH = 8
 CLASS_BASE = 5
+_RANGES = 1 << 12  # of ids, at most
 
 
 def signatures(text: Column) -> Column:
@@ -60,19 +61,28 @@ def likeness(a: Column, b: Column) -> Column:
     )
 
 
+def _range_of(value: Column, cuts: list[int]) -> Column:
+    """How many of the ascending ``cuts``, fewer than ``_RANGES``, are not above
+    ``value``, by halving."""
+    padded = F.from_json(F.lit(str(cuts)), "array<bigint>")
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(_RANGES.bit_length() - 1))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(F.get(padded, at + step - 1) <= value, step).otherwise(0))
+
+
 def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rows_per_group: int = 1000) -> DataFrame:
     """(id, text, spots, next_text, next_spots): each document beside the next
     one by falling id; the first one follows the last.
 
-    Ids are cut into ranges, each sorted on its own. The first document of
+    Ids are cut into ranges of about as many rows, each sorted on its own. The first document of
     the next range is added to the end of each, so no range waits for another.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    bounds = docs.agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n")).first()
-    low, high = bounds["low"] or 0, bounds["high"] or 0
-    width = max((high - low + 1) * rows_per_group // max(bounds["n"], 1), 1)
-    place = F.coalesce("id", F.lit(low - 1))
-    docs = docs.withColumn("place", place).withColumn("range", F.floor((F.col("place") - low) / width))
+    low, n = docs.agg(F.min("id"), F.count("*")).first()
+    low = max((low or 0) - 1, -(1 << 63))
+    docs = docs.withColumn("place", F.coalesce("id", F.lit(low)))
+    shares = [k / _RANGES for k in range(1, _RANGES)][:: max(_RANGES * rows_per_group // max(n, 1), 1)]
+    cuts = docs.agg(F.percentile_approx("place", shares, 10 * _RANGES)).first()[0] or []
+    docs = docs.withColumn("range", _range_of(F.col("place"), sorted(set(cuts))))
     top = docs.groupBy("range").agg(F.max("place").alias("place"))
     falling = Window.orderBy(F.desc("range"))  # one row per range
     whole = falling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

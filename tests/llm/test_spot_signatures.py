@@ -2,7 +2,7 @@ import hashlib
 
 from llm.helpers import ODD_TEXTS, WORDS, prose
 
-from starwright.llm.spot_signatures import fingerprints
+from starwright.llm.spot_signatures import fingerprints, with_next
 
 SCHEMA = "doc_id long, text string, spots string"
 
@@ -37,6 +37,13 @@ def test_only_texts_without_words_have_no_signature(spark):
     assert out[n] == out[n + 1] == ""
 
 
+def test_ids_spread_over_all_longs(spark):
+    # made up: most ids close together, a few at the ends of the range
+    ids = [-(2**63), -9 * 10**18, *range(5000), 9 * 10**18, 2**63 - 1]
+    docs = with_next(spark.createDataFrame([(i, f"text {i}", "") for i in ids], SCHEMA), rows_per_group=100)
+    assert {r["id"]: r["next_text"] for r in docs.collect()} == {i: f"text {j}" for i, j in zip(ids, ids[-1:] + ids[:-1])}
+
+
 def test_missing_and_repeated_ids(spark):
     assert fingerprints(spark.createDataFrame([(None, "a b", ""), (1, "a b", ""), (1, "a b", "")], SCHEMA)).count() == 3
 
