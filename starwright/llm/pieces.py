@@ -13,7 +13,8 @@ class PieceCache:
     """Token ids of byte strings, remembered as packed 32-bit integers.
 
     ``encode`` turns a list of byte strings into a list of packed id strings.
-    The memory holds at most ``limit`` pieces and starts anew when full.
+    Once it holds more than ``limit`` pieces, the memory keeps only those of
+    the text at hand.
     """
 
     def __init__(self, encode: Callable[[list[bytes]], list[bytes]], limit: int = 1 << 18):
@@ -24,7 +25,8 @@ class PieceCache:
         of each piece, and a number per piece that equal pieces share."""
         same, pieces = distinct_pieces(data, starts, ends)
         if len(self.known) > self.limit:
-            self.known.clear()
+            # common pieces are among those met now
+            self.known = {x: self.known[x] for x in pieces if x in self.known}
         new = [x for x in pieces if x not in self.known]
         self.known.update(zip(new, self.encode(new)))
         packed = [self.known[x] for x in pieces]

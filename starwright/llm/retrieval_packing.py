@@ -33,6 +33,8 @@ _RUNNING_BITS = 33
 SHARD_TOKENS = 1 << 20
 PARTITION_TOKENS = 1 << 23
 _BATCH_BYTES = 8 << 20
+_NEAREST = 32
+_ROWS = 1 << 8  # documents turned into arrays at a time
 _JOINED = 1000  # words given to the tokenizer as one text
 K1, B = 1.2, 0.75
 
@@ -143,13 +145,21 @@ class Bm25Index:
         by_term = np.argsort(self.terms, kind="stable")
         self.docs, self.weights = doc[by_term], weights[by_term]
 
-    def neighbours(self, doc: int) -> np.ndarray:
-        """Documents by falling score for all terms of ``doc``, itself among them."""
+    def neighbours(self, doc: int, rest: np.ndarray | None = None, reach: float = np.inf) -> np.ndarray:
+        """Documents by falling score for all terms of ``doc``, itself among them.
+        With ``rest``, their unused tokens, only those with some, and no more
+        than needed for ``reach`` tokens."""
         terms = self.terms[self.first[doc] : self.first[doc + 1]]
         hits = np.repeat(self.starts[terms], self.held[terms]) + runs(self.held[terms])
         scores = np.bincount(self.docs[hits], self.weights[hits], self.n_docs)
-        found = np.flatnonzero(scores)
-        return found[np.argsort(-scores[found], kind="stable")]
+        found = np.flatnonzero(scores if rest is None else scores * (rest > 0))
+        scores = -scores[found]
+        if rest is not None and len(found) > _NEAREST:
+            # the nearest few mostly suffice, and take no sorting of all
+            few = np.argpartition(scores, _NEAREST)[:_NEAREST]
+            if rest[found[few]].sum() >= reach:
+                found, scores = found[few], scores[few]
+        return found[np.lexsort((found, scores))]
 
 
 class Sequences:
@@ -223,8 +233,7 @@ def pack_shard(names: list, tokens: list[np.ndarray], statistics: Statistics, ou
     for seed in range(len(tokens)):
         while rest[seed]:
             if not place(seed):
-                near = index.neighbours(seed)
-                for doc in near[rest[near] > 0].tolist():
+                for doc in index.neighbours(seed, rest, out.room).tolist():
                     if place(doc):
                         break
 
@@ -322,7 +331,7 @@ def pack(
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, names, tokens, size = Sequences(window, TaskContext.get().partitionId() << _RUNNING_BITS), [], [], 0
-        for batch in batches:
+        for batch in (b.slice(i, _ROWS) for b in batches for i in range(0, b.num_rows, _ROWS)):
             kind = batch.schema.field("id").type
             for name, raw in zip(batch.column("id").to_pylist(), batch.column("tokens").to_pylist()):
                 names.append(name)
