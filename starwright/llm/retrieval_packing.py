@@ -45,7 +45,8 @@ _KINDS[ord("a") : ord("z") + 1] = 1
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> PieceCache:
+def _encoder(definition: str) -> tuple[PieceCache, int]:
+    """The tokenizer behind a memory of words, and its greatest id."""
     # Spark runs a task per core already; threads of the library would only wait
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -77,7 +78,7 @@ def _encoder(definition: str) -> PieceCache:
             out[i] = ids.tobytes()
         return out
 
-    return PieceCache(encode)
+    return PieceCache(encode), len(ends_word) - 1
 
 
 def cut_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -238,14 +239,9 @@ def pack_shard(names: list, tokens: list[np.ndarray], statistics: Statistics, ou
                         break
 
 
-def _planes(ids: np.ndarray) -> bytes:
-    """The first bytes of all 32-bit numbers, then the second ones and so on;
-    most of the higher bytes are zero and take no space once compressed."""
-    return ids.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
-
-
-def _from_planes(raw: bytes) -> np.ndarray:
-    return np.frombuffer(np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(4, -1).T), np.uint32)
+def _unpacked(raw: bytes, n: int) -> np.ndarray:
+    """The ``n`` ids of ``raw``, of two or four bytes each."""
+    return np.frombuffer(raw, f"<u{len(raw) // n}").astype(np.uint32)
 
 
 def _tokenised(docs: DataFrame, definition, end_id: int) -> DataFrame:
@@ -255,7 +251,8 @@ def _tokenised(docs: DataFrame, definition, end_id: int) -> DataFrame:
     names = ["id", "tokens", "n", "first", "second", "third", "held"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, held = _encoder(definition.value), np.zeros(0, np.int64)
+        cache, known_ids = _encoder(definition.value)
+        held = np.zeros(0, np.int64)
         for batch in batches:
             for rows, data, offsets in slices(batch, "text"):
                 data = LOWER_ASCII[data]  # the tokenizer ignores case
@@ -268,7 +265,9 @@ def _tokenised(docs: DataFrame, definition, end_id: int) -> DataFrame:
                 new = np.bincount(term, minlength=len(held))
                 new[: len(held)] += held
                 held = new
-                tokens = [_planes(ids[a:b]) for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
+                packed = ids.astype("<u2" if max(known_ids, end_id) < 1 << 16 else "<u4")
+                raw, at = packed.tobytes(), (bounds * packed.itemsize).tolist()
+                tokens = [raw[a:b] for a, b in zip(at, at[1:])]
                 columns = [rows.column("id"), pa.array(tokens, pa.binary()), np.diff(bounds), *telling_terms(doc, term, times), pa.nulls(len(tokens), pa.binary())]
                 yield pa.record_batch(columns, names)
         if len(held):
@@ -333,9 +332,9 @@ def pack(
         out, names, tokens, size = Sequences(window, TaskContext.get().partitionId() << _RUNNING_BITS), [], [], 0
         for batch in (b.slice(i, _ROWS) for b in batches for i in range(0, b.num_rows, _ROWS)):
             kind = batch.schema.field("id").type
-            for name, raw in zip(batch.column("id").to_pylist(), batch.column("tokens").to_pylist()):
+            for name, raw, n in zip(*(batch.column(c).to_pylist() for c in ("id", "tokens", "n"))):
                 names.append(name)
-                tokens.append(_from_planes(raw))
+                tokens.append(_unpacked(raw, n))
                 size += len(tokens[-1])
                 if size >= shard_tokens:
                     pack_shard(names, tokens, statistics.value, out)
@@ -349,7 +348,7 @@ def pack(
             yield out.take(kind)
 
     order = ["first", "second", "third", F.xxhash64("id")]
-    shards = tokenised.where("tokens is not null").drop("n", "held").repartitionByRange(n_tokens // PARTITION_TOKENS + 1, *order).sortWithinPartitions(*order)
+    shards = tokenised.where("tokens is not null").drop("held").repartitionByRange(n_tokens // PARTITION_TOKENS + 1, *order).sortWithinPartitions(*order)
     kind = docs.schema[id_col].dataType.simpleString()
-    out = shards.select("id", "tokens").mapInArrow(fill, f"id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+    out = shards.select("id", "tokens", "n").mapInArrow(fill, f"id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
     return out.withColumnRenamed("id", id_col)

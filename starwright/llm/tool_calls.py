@@ -74,13 +74,14 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str,
     fit the schema of the tool), ``answered`` and ``json``: one object without
     blanks, keys in order at every depth.
 
-    Of several results with one id the smallest text counts; repeated calls
-    are each linked. Ids that are null or that no call has link with nothing;
+    Several different results with one id are joined, a line each, by their
+    text; repeated calls are each linked. Ids that are null or that no call has link with nothing;
     results without a call are left out. Arguments that are no JSON are
     reported as a problem and written as null. No conversation is gathered in
     one place, so its length does not matter.
     """
-    answers = results.where("call_id is not null").groupBy(*CALL).agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
+    answers = results.where("call_id is not null").groupBy(*CALL).agg(F.sort_array(F.collect_set("content")).alias("content"), F.lit(True).alias("answered"))
+    answers = answers.withColumn("content", F.when(F.size("content") > 0, F.array_join("content", "\n")))
     rows = calls.select(*CALL, "name", F.try_parse_json("arguments").alias("arguments"))
     rows = rows.join(answers, CALL, "left").join(call_levels(calls), CALL, "left")
     # fields in the order of their names

@@ -43,7 +43,7 @@ def test_words_encoded_together_equal_those_encoded_alone():
     tokenizer = Tokenizer.from_str(definition)
     # made up: letters whose lower case or composed form is another sequence
     words = ["river", "\u0130stanbul", "na\u00efve", "e\u0301a", "\u65e5\u672c\u8a9e", "\u01c5", "x" * 400, "it's", "a.b", "12", "\u2160"] + [prose(k, 1)[:-2] for k in range(50)]
-    got = retrieval_packing._encoder(definition).encode([w.encode() for w in words])
+    got = retrieval_packing._encoder(definition)[0].encode([w.encode() for w in words])
     assert [np.frombuffer(x, np.uint32).tolist() for x in got] == [tokenizer.encode(w, add_special_tokens=False).ids for w in words]
 
 

@@ -35,6 +35,7 @@ def test_links_levels_and_problems(spark):
         (2, None): (None, "not an object", False),
     }
     assert out[1, "b"]["json"] == json.dumps({"arguments": {"a": 2.5, "b": 1}, "id": "b", "name": "add", "result": None}, separators=(",", ":"))
+    assert json.loads(out[1, "a"]["json"])["result"] == "found\nlater"
 
 
 def test_empty_tables(spark):
