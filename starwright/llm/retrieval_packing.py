@@ -78,7 +78,7 @@ def _encoder(definition: str) -> tuple[PieceCache, int]:
             out[i] = ids.tobytes()
         return out
 
-    return PieceCache(encode), len(ends_word) - 1
+    return PieceCache(encode, limit=1 << 19), len(ends_word) - 1
 
 
 def cut_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
