@@ -256,7 +256,7 @@ LAYER_RELATIONS = {"bronze": list(BRONZE_SCHEMAS), "silver": list(S.SILVER_RELAT
 
 
 def create_views(store: TableStore) -> None:
-    """Let SQL read every written relation by name, as ``bronze.crm_cust_info``,
+    """Let SQL read every relation that is written by name, as ``bronze.crm_cust_info``,
     ``silver.stg_sales`` or ``gold.fact_sales``.
 
     The names show the versions committed now; a call after the next load
@@ -269,6 +269,8 @@ def create_views(store: TableStore) -> None:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION '{store.root}/{layer}'")
     for layer in ("bronze", "silver"):
         for name in LAYER_RELATIONS[layer]:
+            if not store.exists(layer, name):
+                continue
             path = store.version_path(layer, name, store.last_commit(layer, name)["version"])
             columns, loaded = "*", ""
             if layer == "bronze":
