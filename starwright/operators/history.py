@@ -47,13 +47,14 @@ def as_of_lookup(rows: DataFrame, versions: DataFrame, key: str, at: str, start:
     ``tiebreak`` among equal starts.
 
     Adds ``found`` and ``columns``, null without a version. Versions without
-    a start never hold. The versions of a key travel as one sorted array, so
-    the rows meet their key once and no range of dates is joined; a key
-    should have no more versions than fit in a value.
+    a start or a key never hold. The versions of a key, one for each date, travel
+    as one sorted array, so the rows meet their key once and no range of dates
+    is joined. The calendar bounds its length, however often a key repeats.
     """
-    held = versions.filter(F.col(start).isNotNull())
+    held = versions.filter(F.col(start).isNotNull() & F.col(key).isNotNull())
     version = F.struct(F.col(start).alias("_start"), F.col(tiebreak).alias("_tie"), *columns)
-    history = held.groupBy(key).agg(F.sort_array(F.collect_list(version)).alias("_history"))
+    daily = held.groupBy(key, start).agg(F.max(version).alias("_last"))
+    history = daily.groupBy(key).agg(F.sort_array(F.collect_list("_last")).alias("_history"))
     # an array takes the space of its versions
     joined = left_join_spread(rows, history, key, held.count() * (len(columns) + 2))
     last = F.try_element_at(F.filter("_history", lambda v: v["_start"] <= F.col(at)), F.lit(-1))
