@@ -164,7 +164,8 @@ def bronze_load(spark: SparkSession, files: dict[str, str], store: TableStore, r
     return spark.createDataFrame(report, "table_name string, rows_loaded bigint, rows_rejected bigint, status string")
 
 
-def _bronze_lines(store: TableStore, name: str) -> DataFrame:
+def bronze_lines(store: TableStore, name: str) -> DataFrame:
+    """All lines of an extract with their file, text and load status."""
     # by the declared schema: an empty extract leaves no file to take it from
     text = [StructField(c, StringType()) for c in ("_source_file", "_line", LOAD_STATUS)]
     return store.read("bronze", name, StructType([*BRONZE_SCHEMAS[name].fields, *text]))
@@ -172,12 +173,12 @@ def _bronze_lines(store: TableStore, name: str) -> DataFrame:
 
 def read_bronze_table(store: TableStore, name: str) -> DataFrame:
     """The loaded lines of a bronze relation, in its declared columns."""
-    return _bronze_lines(store, name).filter(F.col(LOAD_STATUS) == "loaded").select(*BRONZE_SCHEMAS[name].fieldNames())
+    return bronze_lines(store, name).filter(F.col(LOAD_STATUS) == "loaded").select(*BRONZE_SCHEMAS[name].fieldNames())
 
 
 def bronze_rejects(store: TableStore, name: str) -> DataFrame:
     """Lines of an extract that did not parse: file name and text."""
-    return _bronze_lines(store, name).filter(F.col(LOAD_STATUS) == "rejected").select("_source_file", "_line")
+    return bronze_lines(store, name).filter(F.col(LOAD_STATUS) == "rejected").select("_source_file", "_line")
 
 
 def read_bronze(store: TableStore) -> dict[str, DataFrame]:
@@ -265,6 +266,8 @@ def create_views(store: TableStore) -> None:
     query that joins them never mixes two builds.
     """
     spark = store.spark
+    if dealt := [n for layer, names in LAYER_RELATIONS.items() for n in names if "shares" in (store.last_commit(layer, n) or {})]:
+        raise ValueError(f"relations stored in shares have no single folder to name: {', '.join(dealt)}; read them through the store")
     for layer in LAYER_RELATIONS:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION '{store.root}/{layer}'")
     for layer in ("bronze", "silver"):
