@@ -158,6 +158,10 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return out
 
 
+# several arrays with a position of 8 bytes for each byte live at once
+SLICE_BYTES = 1 << 20
+
+
 @lru_cache(maxsize=1)
 def _vocabulary(ranks_file: bytes) -> tuple[PieceCache, np.ndarray, np.ndarray]:
     """Of a rank file: the encoder, all tokens' bytes in a row, their ends by id."""
@@ -194,7 +198,7 @@ def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rank
         cache, _, ends = _vocabulary(ranks.value)
         lengths = np.diff(ends)
         for batch in batches:
-            for rows, data, offsets in slices(batch, "text"):
+            for rows, data, offsets in slices(batch, "text", SLICE_BYTES):
                 starts = piece_starts(data, offsets)
                 ids, counts, _ = cache.tokens(data, starts, np.append(starts[1:], len(data))) if len(starts) else (np.zeros(0, np.uint32), np.zeros(0, np.int64), None)
                 bounds = np.append(0, np.cumsum(counts))[np.searchsorted(starts, offsets)]
@@ -217,7 +221,7 @@ def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
         _, text, ends = _vocabulary(ranks.value)
         lengths = np.diff(ends)
         for batch in batches:
-            for rows, raw, offsets in slices(batch, "ids"):
+            for rows, raw, offsets in slices(batch, "ids", SLICE_BYTES):
                 ids, bounds = np.frombuffer(raw.tobytes(), np.uint32), offsets // 4
                 starts = np.frombuffer(b"".join(x or b"" for x in rows.column("starts").to_pylist()), np.uint32).astype(np.int64)
                 sizes = lengths[ids]
