@@ -3,6 +3,7 @@ import re
 
 from llm.helpers import ODD_TEXTS, prose
 
+from starwright.llm import components, tables
 from starwright.llm.jaccard_join import drop_near_duplicates, similar_components
 
 SCHEMA = "doc_id long, text string, component long"
@@ -94,3 +95,12 @@ def test_crafted_words_are_told_apart(spark):
     bits = [bin(k).count("1") % 2 for k in range(1024)]
     docs = spark.createDataFrame([(k, "".join(letters[b] for b in bits)) for k, letters in enumerate(["ab", "ba"])], "doc_id long, text string")
     assert {r["component_id"] for r in similar_components(docs, n=4, similarity=85).collect()} == {0, 1}
+
+
+def test_components_broadcast_nothing(spark, monkeypatch):
+    plans, written = [], tables._written
+    monkeypatch.setattr(tables, "_written", lambda df, path: plans.append(df._jdf.queryExecution().executedPlan().toString()) or written(df, path))
+    edges = spark.createDataFrame([(1, 2), (3, 2), (4, 3), (5, 6)], "a long, b long")
+    groups = {r.node: r.component for r in components.connected_components(edges).collect()}
+    assert len({groups[n] for n in (1, 2, 3, 4)}) == 1 and groups[5] == groups[6] != groups[1]
+    assert plans and not any("Broadcast" in p for p in plans)
