@@ -122,5 +122,6 @@ def test_heavy_and_null_keys_are_spread(spark, monkeypatch):
 def test_broadcast_is_bounded_by_bytes(spark):
     keys = spark.createDataFrame([], "a long, b long")
     texts = spark.createDataFrame([], "a long, b string, c string, d string, e string")
-    assert small_enough(keys, 2_000_000) and not small_enough(texts, 2_000_000)
+    assert small_enough(keys, 500_000) and not small_enough(texts, 500_000)
     assert not small_enough(keys, None)
+    assert not small_enough(keys, 2_000_000)  # as a hash table, hundreds of MB in the driver
