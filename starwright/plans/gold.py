@@ -119,7 +119,7 @@ def fact_sales(
     columns of the lines named in ``carry`` are kept as they are.
     """
     f = lookup_key(sales, products_dim, "sls_prd_key", "product_number", "product_key", product_dim_rows)
-    f = lookup_key(f, customers_dim, "sls_cust_id", "customer_id", "customer_key", customer_dim_rows)
+    f = lookup_key(f, customers_dim, "sls_cust_id", "customer_id", "customer_key", customer_dim_rows, counted=sales)
     return f.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

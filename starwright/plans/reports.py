@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright.functions import clean as C
-from starwright.operators.keys import small_enough
+from starwright.operators.keys import deal_rows, small_enough
 from starwright.plans import gold as G
 from starwright.plans.star import build_star
 
@@ -73,10 +73,11 @@ def gold_sales_wide(spark: SparkSession, folder: str) -> DataFrame:
 # -- per order / per customer / per product -------------------------------------------
 
 
-def orders_rollup(fact: DataFrame) -> DataFrame:
+def orders_rollup(fact: DataFrame, rows: int = 0) -> DataFrame:
     """One row per order number: lines, distinct products, units, amount,
-    smallest customer key, order date, last ship date and days to ship."""
-    g = fact.groupBy("order_number").agg(
+    smallest customer key, order date, last ship date and days to ship.
+    The number of ``rows``, if given, keeps the tasks of a large fact small."""
+    g = deal_rows(fact, rows, "order_number").groupBy("order_number").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("product_key").alias("products"),
         _long_sum("quantity").alias("quantity"),
@@ -93,7 +94,8 @@ def orders_rollup(fact: DataFrame) -> DataFrame:
 
 def order_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact rolled up to one row per order number."""
-    return orders_rollup(build_star(spark, folder)["fact_sales"])
+    star = build_star(spark, folder)
+    return orders_rollup(star["fact_sales"], star["stg_sales"].count())
 
 
 def customer_rollup(fact: DataFrame, customers: DataFrame, as_of=C.DEFAULT_AS_OF) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -125,3 +126,20 @@ def test_broadcast_is_bounded_by_bytes(spark):
     assert small_enough(keys, 500_000) and not small_enough(texts, 500_000)
     assert not small_enough(keys, None)
     assert not small_enough(keys, 2_000_000)  # as a hash table, hundreds of MB in the driver
+
+
+def test_tasks_of_a_large_table_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(keys, "TASK_ROWS", 100)
+    monkeypatch.setattr(keys, "BROADCAST_MAX_BYTES", 64)
+    fact = spark.range(2000).select(F.when(F.col("id") >= 1000, F.col("id")).alias("id"), F.col("id").alias("v"))
+    dim = spark.range(0, 2000, 2).withColumn("name", F.col("id"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = left_join_spread(fact, dim, "id", 1000).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(out) == 2000 and sum(r["name"] is not None for r in out) == 500
+    # half of the rows have no key; the session would deal over 4 tasks
+    assert max(Counter(r["task"] for r in out).values()) < 250
+    assert keys.deal_rows(fact, 399, "id") is fact
