@@ -41,7 +41,7 @@ def dedup_latest(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     ).select(*df.columns)
 
 
-def as_of_lookup(rows: DataFrame, versions: DataFrame, key: str, at: str, start: str, tiebreak: str, columns: Sequence[str]) -> DataFrame:
+def as_of_lookup(rows: DataFrame, versions: DataFrame, key: str, at: str, start: str, tiebreak: str, columns: Sequence[str], counted: DataFrame | None = None) -> DataFrame:
     """Left-join onto each row the version of its ``key`` that held at its date
     ``at``: the last one with a ``start`` not after it, the greatest
     ``tiebreak`` among equal starts.
@@ -50,13 +50,14 @@ def as_of_lookup(rows: DataFrame, versions: DataFrame, key: str, at: str, start:
     a start or a key never hold. The versions of a key, one for each date, travel
     as one sorted array, so the rows meet their key once and no range of dates
     is joined. The calendar bounds its length, however often a key repeats.
+    ``counted`` is that of ``left_join_spread``.
     """
     held = versions.filter(F.col(start).isNotNull() & F.col(key).isNotNull())
     version = F.struct(F.col(start).alias("_start"), F.col(tiebreak).alias("_tie"), *columns)
     daily = held.groupBy(key, start).agg(F.max(version).alias("_last"))
     history = daily.groupBy(key).agg(F.sort_array(F.collect_list("_last")).alias("_history"))
     # an array takes the space of its versions
-    joined = left_join_spread(rows, history, key, held.count() * (len(columns) + 2))
+    joined = left_join_spread(rows, history, key, held.count() * (len(columns) + 2), counted)
     last = F.try_element_at(F.filter("_history", lambda v: v["_start"] <= F.col(at)), F.lit(-1))
     joined = joined.withColumn("_version", last)
     return joined.select(*rows.columns, F.col("_version").isNotNull().alias("found"), *[F.col(f"_version.{c}").alias(c) for c in columns])

@@ -63,9 +63,9 @@ def sales_as_they_were(sales: DataFrame, products: DataFrame, customers: DataFra
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_sales").alias("sales_amount"),
     )
-    lines = as_of_lookup(lines, products, "product_number", "order_date", "valid_from", "product_id", ["product_id", "product_line"]).drop("found")
+    linked = as_of_lookup(lines, products, "product_number", "order_date", "valid_from", "product_id", ["product_id", "product_line"]).drop("found")
     labels = ["record_key", "record_date", "marital_status", "gender"]
-    return as_of_lookup(lines, customers, "customer_id", "order_date", "record_date", "record_key", labels).drop("found")
+    return as_of_lookup(linked, customers, "customer_id", "order_date", "record_date", "record_key", labels, lines).drop("found")
 
 
 def build_history_star(store: TableStore, sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
