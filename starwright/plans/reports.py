@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright.functions import clean as C
-from starwright.operators.keys import deal_rows, small_enough
+from starwright.operators.keys import deal_rows, left_join_spread, small_enough
 from starwright.plans import gold as G
 from starwright.plans.star import build_star
 
@@ -307,10 +307,11 @@ def sales_by_product_line_year(spark: SparkSession, folder: str) -> DataFrame:
     return sales_by_line_and_year(s["fact_sales"], s["dim_products"], s.rows("dim_products"))
 
 
-def sales_by_country_and_year(fact: DataFrame, customers: DataFrame, customer_rows: int | None = None) -> DataFrame:
-    """Lines, orders, units and sales by customer country and order year."""
-    f = attach(fact, customers, "customer_key", ["country"], customer_rows).withColumn("order_year", F.year("order_date"))
-    per_order = f.groupBy("country", "order_year", "order_number").agg(
+def sales_by_country_and_year(fact: DataFrame, customers: DataFrame, customer_rows: int | None = None, rows: int = 0) -> DataFrame:
+    """Lines, orders, units and sales by customer country and order year.
+    The number of ``rows``, if given, keeps the tasks of a large fact small."""
+    f = left_join_spread(fact, customers.select("customer_key", "country"), "customer_key", customer_rows).withColumn("order_year", F.year("order_date"))
+    per_order = deal_rows(f, rows, "order_number").groupBy("country", "order_year", "order_number").agg(
         F.count(F.lit(1)).alias("_lines"),
         F.sum(F.col("quantity").cast("long")).alias("_qty"),
         F.sum(F.col("sales_amount").cast("long")).alias("_sales"),
@@ -326,7 +327,7 @@ def sales_by_country_and_year(fact: DataFrame, customers: DataFrame, customer_ro
 def sales_by_country_year(spark: SparkSession, folder: str) -> DataFrame:
     """Sales by customer country and order year."""
     s = build_star(spark, folder)
-    return sales_by_country_and_year(s["fact_sales"], s["dim_customers"], s.rows("dim_customers"))
+    return sales_by_country_and_year(s["fact_sales"], s["dim_customers"], s.rows("dim_customers"), s["stg_sales"].count())
 
 
 def sales_by_category_and_month(fact: DataFrame, products: DataFrame, product_rows: int | None = None) -> DataFrame:
