@@ -104,7 +104,7 @@ def mark_missing_references(fact: DataFrame, dims: dict[str, tuple[DataFrame, st
         keys = dim.select(F.col(dim_key).alias(fact_col)).filter(F.col(fact_col).isNotNull()).distinct()
         n = keys.count()
         keys = keys.withColumn(f"_mr_hit{i}", F.lit(True))
-        out = left_join_spread(out, keys, fact_col, n if n <= broadcast_max_rows else None)
+        out = left_join_spread(out, keys, fact_col, n if n <= broadcast_max_rows else None, counted=fact)
         flags.append((label, F.col(f"_mr_hit{i}").isNull()))
     all_missing = None
     for _, miss in flags:
