@@ -10,6 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.operators.keys import deal_rows
 from starwright.plans import silver as S
 from starwright.sources.tables import read_table
 
@@ -22,7 +23,8 @@ def customer_periods(sales: DataFrame, starts: list[dt.date]) -> DataFrame:
     """Per customer and period start: habits known on that day, and whether the
     customer ``ordered`` in the half-year from it. Customers without an order
     before the start are left out."""
-    orders = sales.filter("sls_order_dt is not null").select(F.col("sls_cust_id").alias("customer_id"), "sls_ord_num", F.col("sls_order_dt").alias("day")).distinct()
+    lines = sales.filter("sls_order_dt is not null").select(F.col("sls_cust_id").alias("customer_id"), "sls_ord_num", F.col("sls_order_dt").alias("day"))
+    orders = deal_rows(lines, sales.count(), "customer_id").distinct()
     start, day = F.col("start"), F.col("day")
     past = day < start
 

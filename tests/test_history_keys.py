@@ -11,6 +11,13 @@ from pyspark.sql import functions as F
 from starwright.operators.history import dedup_latest, next_start_end
 from starwright.operators import keys
 from starwright.operators.keys import left_join_spread, lookup_key, number_rows, small_enough
+from starwright.plans.propensity import customer_periods
+from starwright.plans.reports import orders_rollup, sales_by_country_and_year
+from starwright.plans.silver import stg_sales
+from starwright.plans.star import build_star
+from starwright.sources.tables import read_table
+
+from conftest import rows_of
 
 
 def test_dedup_latest_null_dates_rank_lowest(spark):
@@ -143,3 +150,20 @@ def test_tasks_of_a_large_table_stay_small(spark, monkeypatch):
     # half of the rows have no key; the session would deal over 4 tasks
     assert max(Counter(r["task"] for r in out).values()) < 250
     assert keys.deal_rows(fact, 399, "id") is fact
+
+
+def test_reports_over_dealt_rows_are_the_same(spark, small, monkeypatch):
+    star = build_star(spark, small)
+    fact, customers = star["fact_sales"].checkpoint(), star["dim_customers"]
+    lines = read_table(spark, small, "crm_sales_details")
+    reports = {
+        "orders": lambda n: orders_rollup(fact, n),
+        "countries": lambda n: sales_by_country_and_year(fact, customers, None, n),
+        "periods": lambda n: customer_periods(stg_sales(lines), [dt.date(2024, 1, 1)]),
+    }
+    whole = {name: rows_of(report(0)) for name, report in reports.items()}
+    monkeypatch.setattr(keys, "TASK_ROWS", 100)
+    for name, report in reports.items():
+        dealt = report(fact.count())
+        assert rows_of(dealt) == whole[name]
+        assert "REPARTITION_BY_NUM" in dealt._jdf.queryExecution().executedPlan().toString()
