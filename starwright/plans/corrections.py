@@ -2,16 +2,16 @@
 
 When a source sends a year again, only that year's lines are written anew, in
 bronze, silver and gold; the stored files of all other years stay as they are.
-For that the three sales relations lie in shares by order year
-(``deal_by_year``, once after a full load).
+For that the three sales relations count as dealt by order year
+(``deal_by_year``, once after a full load); a year that was replaced is left
+out when the files of the full load are read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions import clean as C
 from starwright.plans import gold as G
 from starwright.plans import silver as S
 from starwright.plans.load import GOLD_RELATIONS, LOAD_STATUS, STAR, bronze_lines
@@ -20,18 +20,22 @@ from starwright.sources.schemas import BRONZE_SCHEMAS
 
 RAW, SILVER, FACT = ("bronze", "crm_sales_details"), ("silver", "stg_sales"), ("gold", "fact_sales")
 
-
-def _share(order_date: Column) -> Column:
-    return F.coalesce(F.year(order_date).cast("string"), F.lit("none"))
+# The order year of a stored line, by the rule of ``clean.parse_int_date`` for raw lines.
+YEAR_SHARE = {
+    RAW: """CASE WHEN sls_order_dt BETWEEN 10000000 AND 99999999 AND sls_order_dt DIV 100 % 100 BETWEEN 1 AND 12 THEN
+        CASE WHEN sls_order_dt % 100 BETWEEN 1 AND day(last_day(make_date(int(sls_order_dt DIV 10000), int(sls_order_dt DIV 100 % 100), 1)))
+        THEN string(sls_order_dt DIV 10000) ELSE 'none' END ELSE 'none' END""",
+    SILVER: "coalesce(string(year(sls_order_dt)), 'none')",
+    FACT: "coalesce(string(year(order_date)), 'none')",
+}
 
 
 def deal_by_year(store: TableStore, run_id: str = "") -> None:
-    """Store the order lines of all three layers in shares by order year."""
-    lines = bronze_lines(store, RAW[1])
-    read = {RAW: (lines, C.parse_int_date("sls_order_dt")), SILVER: (store.read(*SILVER), F.col("sls_order_dt")), FACT: (store.read_group("gold", STAR)[FACT[1]], F.col("order_date"))}
-    for relation, (df, date) in read.items():
+    """Let single order years be replaced in all three layers. No line is moved."""
+    read = {RAW: bronze_lines(store, RAW[1]), SILVER: store.read(*SILVER), FACT: store.read_group("gold", STAR)[FACT[1]]}
+    for relation, df in read.items():
         if "shares" not in store.last_commit(*relation):
-            store.replace_shares(df.withColumn("share", _share(date)), *relation, run_id=run_id)
+            store.deal_shares(df, *relation, YEAR_SHARE[relation], run_id=run_id)
     store.publish("gold", STAR, GOLD_RELATIONS, run_id)
 
 
@@ -45,13 +49,13 @@ def correct_year(store: TableStore, year: int, lines: DataFrame, run_id: str) ->
     or without an order date, are refused.
     """
     share = str(year)
-    lines = lines.select(*BRONZE_SCHEMAS[RAW[1]].fieldNames()).withColumn("share", _share(C.parse_int_date("sls_order_dt")))
+    lines = lines.select(*BRONZE_SCHEMAS[RAW[1]].fieldNames()).withColumn("share", F.expr(YEAR_SHARE[RAW]))
     if not lines.filter(F.col("share") != share).isEmpty():
         raise ValueError(f"the lines are not all of {year}")
 
     def replace(relation: tuple[str, str], build) -> None:
         if store.last_commit(*relation)["run_id"] != run_id:
-            store.replace_shares(build(), *relation, [share], run_id=run_id)
+            store.replace_shares(build(), *relation, [share], run_id=run_id, mixed=True)
 
     def fact() -> DataFrame:
         dims, known = store.read_group("gold", STAR), store.group_commits("gold", STAR)

@@ -20,10 +20,11 @@ import datetime as _dt
 import json
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 BUCKETS = 64  # shares of a relation that is dealt by key
@@ -198,28 +199,50 @@ class TableStore:
     # -- relations replaced share by share -------------------------------------
     # The rows of a relation are dealt into shares by the value of a column. A
     # write holds some shares only; its marker says which version has each
-    # share now, so the others stay where they are.
-
-    def replace_shares(self, df: DataFrame, layer: str, name: str, shares: list[str] = (), run_id: str = "", batch_id: int | None = None) -> None:
+    # share now, so the others stay where they are. A version keeps its shares
+    # in folders of their own, or mixed in the same files: then the marker holds,
+    # under ``mixed``, the SQL expression that names a row's share and how many
+    # shares the version was written with.
+
+    def replace_shares(
+        self, df: DataFrame, layer: str, name: str, shares: list[str] = (), run_id: str = "", batch_id: int | None = None, mixed: bool = False
+    ) -> None:
         """Write the shares in ``df``, named by its text column ``share``, in
         place of those of the same names. ``shares`` names those that end
-        empty where ``df`` has no row for them."""
-        old = (self.last_commit(layer, name) or {}).get("shares", {})
+        empty where ``df`` has no row for them.
+
+        ``mixed`` writes the rows as they come, with no shuffle: for large
+        writes of which mostly all shares are read together."""
+        old = self.last_commit(layer, name) or {}
         version = self._next_version(layer, name)
-        # shares of any size get files of even size
-        df.hint("rebalance", "share").write.mode("errorifexists").partitionBy("share").parquet(self.version_path(layer, name, version))
-        written = [n[6:] for n in self._list_names(layer, name, f"version={version}") if n.startswith("share=")]
-        kept = {s: v for s, v in old.items() if s not in shares}
-        schema = df.drop("share").schema.json()
-        info = {"run_id": run_id, "batch_id": batch_id, "schema": schema, "shares": kept | dict.fromkeys(written, version)}
-        self._commit(layer, name, version, info)
+        path = self.version_path(layer, name, version)
+        kept = {s: v for s, v in old.get("shares", {}).items() if s not in shares}
+        how = old.get("mixed", {})
+        if mixed:
+            seen = Observation(f"shares_{layer}_{name}_{version}")
+            df.observe(seen, F.collect_set("share").alias("shares")).write.mode("errorifexists").parquet(path)
+            written = list(seen.get["shares"])
+            how = how | {str(version): ["share", len(written)]}
+        else:
+            # shares of any size get files of even size
+            df.hint("rebalance", "share").write.mode("errorifexists").partitionBy("share").parquet(path)
+            written = [n[6:] for n in self._list_names(layer, name, f"version={version}") if n.startswith("share=")]
+        info = {"run_id": run_id, "batch_id": batch_id, "schema": df.drop("share").schema.json(), "shares": kept | dict.fromkeys(written, version)}
+        self._commit(layer, name, version, info | {"mixed": how})
+
+    def deal_shares(self, df: DataFrame, layer: str, name: str, share: str, run_id: str = "") -> None:
+        """Let single shares of a relation be replaced that was written whole,
+        and that ``df`` reads. The SQL expression ``share`` names a row's share.
+        The stored rows stay as they are."""
+        whole = self.last_commit(layer, name)["version"]
+        shares = [r[0] for r in df.select(F.expr(share)).distinct().collect()]
+        info = {"run_id": run_id, "batch_id": None, "schema": df.schema.json(), "shares": dict.fromkeys(shares, whole)}
+        self._commit(layer, name, self._next_version(layer, name), info | {"mixed": {str(whole): [share, len(shares)]}})
 
     def read_shares(self, layer: str, name: str, shares: list[str]) -> DataFrame:
         """The rows of some shares, with the column ``share``."""
         info = self.last_commit(layer, name)
-        shares = [s for s in shares if s in info["shares"]]
-        share = F.regexp_extract("_metadata.file_path", "/share=([^/]*)/", 1) if shares else F.lit("")
-        return self._open_shares(layer, name, info, shares).withColumn("share", share)
+        return self._open_shares(layer, name, info, [s for s in shares if s in info["shares"]], named=True)
 
     def merge_shares(self, incoming: DataFrame, layer: str, name: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame], **ids) -> None:
         """Replace the shares that ``incoming`` names by ``merge`` of their stored
@@ -228,10 +251,30 @@ class TableStore:
         stored = self.read_shares(layer, name, touched).drop("share") if self.exists(layer, name) else None
         self.replace_shares(merge(stored, incoming.drop("share")), layer, name, touched, **ids)
 
-    def _open_shares(self, layer: str, name: str, info: dict, shares: list[str]) -> DataFrame:
+    def _open_shares(self, layer: str, name: str, info: dict, shares: list[str], named: bool = False) -> DataFrame:
         schema = StructType.fromJson(json.loads(info["schema"]))
-        paths = [f"{self.version_path(layer, name, info['shares'][s])}/share={s}" for s in shares]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        columns = [*schema.fieldNames(), *(["share"] if named else [])]
+        mixed, folders, parts = {}, [], []
+        for s in shares:
+            version = info["shares"][s]
+            if str(version) in info.get("mixed", {}):
+                mixed.setdefault(version, []).append(s)
+            else:
+                folders.append(f"{self.version_path(layer, name, version)}/share={s}")
+        if folders:
+            share = F.regexp_extract("_metadata.file_path", "/share=([^/]*)/", 1)
+            rows = self.spark.read.schema(schema).parquet(*folders)
+            parts.append(rows.withColumn("share", share) if named else rows)
+        for version, held in mixed.items():
+            share, of = info["mixed"][str(version)]
+            stored = StructType([*schema, StructField("share", StringType())]) if share == "share" else schema
+            rows = self.spark.read.schema(stored).parquet(self.version_path(layer, name, version)).withColumn("share", F.expr(share))
+            if len(held) < of:
+                rows = rows.filter(F.col("share").isin(held))
+            parts.append(rows.select(*columns))
+        if not parts:
+            return self.spark.createDataFrame([], StructType([*schema, StructField("share", StringType())]) if named else schema)
+        return reduce(DataFrame.unionByName, parts)
 
     # -- relations made of parts ----------------------------------------------
     # A part is written once per id (a streaming batch id, say): each attempt

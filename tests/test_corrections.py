@@ -11,6 +11,7 @@ from starwright.plans import corrections as K
 from starwright.plans import load as L
 from starwright.plans.gold import build_gold
 from starwright.plans.silver import build_silver
+from starwright.sources.layers import TableStore
 from starwright.sources.tables import read_raw
 
 
@@ -45,3 +46,22 @@ def test_corrected_year_equals_a_full_load(spark, small):
 
     K.correct_year(store, 2022, sent.limit(0), "withdrawn")
     assert L.read_gold(store)["fact_sales"].filter(F.year("order_date") == 2022).isEmpty()
+
+
+def test_dealing_by_year_moves_no_line(spark, small, tmp_path):
+    store = TableStore(spark, str(tmp_path / "wh"))
+    L.gold_build(spark, build_silver(read_raw(spark, small)), store)
+    store.replace(build_silver(read_raw(spark, small))["stg_sales"], *K.SILVER)
+    text = F.lit(None).cast("string")
+    store.replace(read_raw(spark, small)["crm_sales_details"].withColumns({"_source_file": text, "_line": text, L.LOAD_STATUS: F.lit("loaded")}), *K.RAW)
+    before = {r: store.read(*r).inputFiles() for r in K.YEAR_SHARE}
+    K.deal_by_year(store)
+    assert {r: store.read(*r).inputFiles() for r in K.YEAR_SHARE} == before
+
+
+def test_raw_lines_get_the_year_of_their_parsed_date(spark):
+    # made-up dates, many of them impossible
+    dates = [None, 0, -1234567, 1234567, 123456789, 10000101, 99991231, 20230230, 20240229, 20230229, 20231301, 20230001, 20230100, 20230132, 20221231]
+    df = spark.createDataFrame([(d,) for d in dates], "sls_order_dt int")
+    want = F.coalesce(F.year(parse_int_date("sls_order_dt")).cast("string"), F.lit("none"))
+    assert df.filter(~F.expr(K.YEAR_SHARE[K.RAW]).eqNullSafe(want)).collect() == []
