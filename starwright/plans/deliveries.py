@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions import clean as C
 from starwright.operators.history import dedup_latest
-from starwright.operators.keys import carry_keys, small_enough
+from starwright.operators.keys import carry_keys, small_enough, surrogate_key
 from starwright.plans import gold as G
 from starwright.plans import silver as S
 from starwright.plans.load import GOLD_RELATIONS, STAR
@@ -58,7 +58,7 @@ def _merge_silver(store: TableStore, extracts: dict[str, DataFrame], delivery: s
         return extracts[name].select(*columns) if name in extracts else store.spark.createDataFrame([], BRONZE_SCHEMAS[name])
 
     def added(df: DataFrame):
-        return lambda name: store.replace_shares(df.withColumn("share", F.lit(number)), "silver", name, run_id=delivery)
+        return lambda name: store.replace_shares(df.withColumn("share", F.lit(number)), "silver", name, run_id=delivery, mixed=True)
 
     numbered = raw("crm_prd_info").withColumn("product_number", C.product_number("prd_key"))
     lines = S.stg_sales(raw("crm_sales_details"), load_ts)
@@ -70,7 +70,9 @@ def _merge_silver(store: TableStore, extracts: dict[str, DataFrame], delivery: s
         "stg_products": lambda name: store.merge_shares(
             numbered.withColumn("share", bucket_of("product_number")).drop("product_number"), "silver", name, products, run_id=delivery
         ),
-        "stg_sales": lambda name: store.replace_shares(lines.withColumn("share", F.concat(F.lit(f"{number}-"), year)), "silver", name, run_id=delivery),
+        "stg_sales": lambda name: store.replace_shares(
+            lines.withColumn("share", F.concat(F.lit(f"{number}-"), year)), "silver", name, run_id=delivery, mixed=True
+        ),
         "stg_demographics": added(S.stg_demographics(raw("erp_cust_az12"), as_of, load_ts)),
         "stg_locations": added(S.stg_locations(raw("erp_loc_a101"), load_ts)),
         "stg_categories": added(S.stg_categories(raw("erp_px_cat_g1v2"), load_ts)),
@@ -92,8 +94,10 @@ def _merge_dimension(store: TableStore, name: str, rows: DataFrame, delivery: st
         id_col, key = DIMENSION_KEYS[name]
         before = store.group_commits("gold", STAR).get(name)
         last = before["last_key"] if before else 0
-        known = store.read_group("gold", STAR)[name] if before else store.spark.createDataFrame([], rows.select(id_col).withColumn(key, F.lit(0).cast("long")).schema)
-        keyed = carry_keys(rows, known, id_col, key, last).select(key, *rows.columns)
+        if before:
+            keyed = carry_keys(rows, store.read_group("gold", STAR)[name], id_col, key, last).select(key, *rows.columns)
+        else:
+            keyed = surrogate_key(rows, [F.col(c).asc_nulls_first() for c in rows.columns], key)
         # keys of rows that are gone are not given again
         done = store.replace_observed(keyed, "gold", name, {"last_key": F.greatest(F.max(key), F.lit(last))}, run_id=delivery)
     return int(done["rows"])
@@ -141,7 +145,7 @@ def apply_delivery(store: TableStore, delivery: str, extracts: dict[str, DataFra
         lines = store.read_shares("silver", "stg_sales", sorted(due))
         dims = (store.read("gold", n) for n in DIMENSION_KEYS)
         fact = G.fact_sales(lines, *dims, n_customers, n_products, carry=("share",))
-        store.replace_shares(fact, "gold", "fact_sales", sorted(due), run_id=delivery)
+        store.replace_shares(fact, "gold", "fact_sales", sorted(due), run_id=delivery, mixed=True)
     store.publish("gold", STAR, GOLD_RELATIONS, run_id=delivery, deliveries=[*applied, delivery])
     return True
 

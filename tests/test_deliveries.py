@@ -99,3 +99,16 @@ def test_only_touched_shares_are_written(spark, small, tmp_path):
     shares = store.last_commit("silver", "stg_customers")["shares"]
     assert Counter(shares.values())[max(shares.values())] == 1
     assert set(store.last_commit("gold", "fact_sales")["shares"].values()) == {1}
+
+
+def test_order_lines_are_written_without_moving_them(spark, small, tmp_path):
+    lines = read_raw(spark, small)["crm_sales_details"].limit(400).coalesce(1)
+    store = TableStore(spark, str(tmp_path / "wh"))
+    D.apply_delivery(store, "first", {"crm_sales_details": lines})
+    info = store.last_commit("silver", "stg_sales")
+    assert len(info["shares"]) > 1 and len(store.read("silver", "stg_sales").inputFiles()) == 1
+    one = sorted(info["shares"])[0]
+    year = F.coalesce(F.year("sls_order_dt").cast("string"), F.lit("none"))
+    held = store.read_shares("silver", "stg_sales", [one])
+    assert {r[0] for r in held.select(year).distinct().collect()} == {one.split("-")[1]}
+    assert held.count() == store.read("silver", "stg_sales").filter(year == one.split("-")[1]).count()
